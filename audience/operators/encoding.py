@@ -254,12 +254,6 @@ def fit_encoding(training: DataFrame, task: Task, max_levels: int = DEFAULT_MAX_
     """
     if "viewtime_min" not in training.columns:
         training = prepared_rows(training)
-    stats = training.agg(
-        F.min("viewtime_min").alias("lo"), F.max("viewtime_min").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or stats["n"] == 0:
-        raise ValueError(f"the {task.name} task has no training rows")
-
     entries = []
     for block in task.blocks:
         key = block.key()
@@ -270,8 +264,16 @@ def fit_encoding(training: DataFrame, task: Task, max_levels: int = DEFAULT_MAX_
                 (key if block.kind == NUMBER else F.lit(None).cast("bigint")).alias("number"),
             )
         )
-    pairs = training.select(F.explode(F.array(*entries)).alias("p")).select("p.*").distinct()
+    # One pass: distinct levels of every block, each carrying the viewing-time range
+    # and row count of its rows, so that the bin range comes from the same job.
+    pairs = (
+        training.select(F.explode(F.array(*entries)).alias("p"), "viewtime_min")
+        .groupBy("p.block", "p.text", "p.number")
+        .agg(F.min("viewtime_min").alias("lo"), F.max("viewtime_min").alias("hi"), F.count(F.lit(1)).alias("n"))
+    )
     found = pairs.limit(max_levels + 1).collect()
+    if not found:
+        raise ValueError(f"the {task.name} task has no training rows")
     if len(found) > max_levels:
         raise ValueError(
             f"the {task.name} task has more than {max_levels} category levels; "
@@ -279,19 +281,24 @@ def fit_encoding(training: DataFrame, task: Task, max_levels: int = DEFAULT_MAX_
         )
     levels: dict = {b.name: [] for b in task.blocks}
     kinds = {b.name: b.kind for b in task.blocks}
+    first_block = task.blocks[0].name
+    rows_seen = 0
     for row in found:
         value = row["text"] if kinds[row["block"]] == TEXT else row["number"]
         if value is not None:
             levels[row["block"]].append(value)
+        if row["block"] == first_block:
+            rows_seen += row["n"]
     # Text sorts by code point, which is the byte order of UTF-8 (so "10" < "2" and
     # the blank level "" first); numbers sort numerically.
     sorted_levels = {name: tuple(sorted(values)) for name, values in levels.items()}
-    lo, hi = int(stats["lo"]), int(stats["hi"])
+    lo = int(min(r["lo"] for r in found))
+    hi = int(max(r["hi"] for r in found))
     return Encoding(
         task=task,
         lo=lo,
         hi=hi,
         edges=bin_edges(lo, hi),
         levels=sorted_levels,
-        training_rows=int(stats["n"]),
+        training_rows=int(rows_seen),
     )
