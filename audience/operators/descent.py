@@ -63,9 +63,9 @@ def gradient_sums(vectors: DataFrame, encoding: Encoding, weights, loss: str) ->
     """Sum over rows of each slot's gradient contribution at ``weights``."""
     r = residual(loss, encoding.margin(weights), F.col("label"))
     sums = (
-        vectors.select(F.explode(encoding.slot_values(r)).alias("e"))
-        .groupBy(F.col("e.slot").alias("slot"))
-        .agg(F.sum("e.value").alias("total"))
+        encoding.exploded_slots(vectors, scale=r)
+        .groupBy("slot")
+        .agg(F.sum("value").alias("total"))
         .collect()
     )
     return {row["slot"]: float(row["total"]) for row in sums}

@@ -185,13 +185,15 @@ class Encoding:
         w = [float(x) for x in weights]
         if len(w) != self.width:
             raise ValueError(f"expected {self.width} weights, got {len(w)}")
+        # Every weight is read from one array literal, which generated code holds as a
+        # reference: successive weight vectors then reuse the same compiled code.
         array = F.lit(w)
-        terms = [F.lit(w[slot]) * value for slot, value in self.value_terms()]
+        terms = [F.get(array, F.lit(slot)) * value for slot, value in self.value_terms()]
         terms += [F.coalesce(F.get(array, F.col(c)), F.lit(0.0)) for c in self.slot_columns]
         return reduce(lambda a, b: a + b, terms)
 
     def slot_values(self, scale: Column | None = None) -> Column:
-        """Array of ``(slot, value)`` structs of a slot-form row's non-zero entries.
+        """Array of ``(slot, value)`` structs of a slot-form row; unseen levels have a NULL slot.
 
         With ``scale`` every value is multiplied by it, which turns a per-row
         residual into that row's gradient contributions.
@@ -206,7 +208,26 @@ class Encoding:
         entries += [
             F.struct(F.col(c).alias("slot"), times(F.lit(1.0)).alias("value")) for c in self.slot_columns
         ]
-        return F.filter(F.array(*entries), lambda e: e["slot"].isNotNull())
+        return F.array(*entries)
+
+    def exploded_slots(self, vectors: DataFrame, scale: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+        """One row per non-zero ``(slot, value)`` entry of each slot-form row.
+
+        ``scale`` is evaluated once per row, in a projection below the explode, so
+        an expensive per-row factor (such as a residual) is not repeated per entry.
+        """
+        cols = [F.col(c) for c in keep] + [F.col(c) for c in self.task.value_columns] + [
+            F.col(c) for c in self.slot_columns
+        ]
+        if scale is not None:
+            cols.append(scale.alias("__scale"))
+        projected = vectors.select(*cols)
+        entries = self.slot_values(F.col("__scale") if scale is not None else None)
+        return (
+            projected.select(*[F.col(c) for c in keep], F.explode(entries).alias("e"))
+            .where(F.col("e.slot").isNotNull())
+            .select(*[F.col(c) for c in keep], F.col("e.slot").alias("slot"), F.col("e.value").alias("value"))
+        )
 
     def indicator_names(self) -> list[str]:
         """Wide-table column names, ``block#level`` for each slot after the value slots."""

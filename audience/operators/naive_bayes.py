@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,9 +58,9 @@ class NaiveBayesModel:
 def slot_sums(vectors: DataFrame, encoding: Encoding) -> DataFrame:
     """``(label, slot, total)``: the sum of each slot's values per class label."""
     return (
-        vectors.select("label", F.explode(encoding.slot_values()).alias("e"))
-        .groupBy("label", F.col("e.slot").alias("slot"))
-        .agg(F.sum("e.value").alias("total"))
+        encoding.exploded_slots(vectors, keep=("label",))
+        .groupBy("label", "slot")
+        .agg(F.sum("value").alias("total"))
     )
 
 
@@ -109,6 +108,3 @@ def fit_naive_bayes(
         log_likelihood=tuple(thetas),
     )
 
-
-def score_sum(terms: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a + b, terms)
