@@ -22,7 +22,8 @@ from audience.operators.logistic import fit_logistic_lbfgs, ml_vectors
 from audience.operators.metrics import error_summary, misclassified
 from audience.operators.persist import reusable
 from audience.schema import LOG_COLUMNS
-from audience.sources.predictions import write_predictions
+from audience.session import job_folder
+from audience.sources.predictions import read_predictions, write_predictions
 from audience.sources.tables import age_log
 from audience.tasks import AGE_TASK
 
@@ -105,11 +106,16 @@ def fit_age_multinomial(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def impute_age_lbfgs(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing age filled in by multinomial logistic regression."""
+def age_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lazy ``(record_id, age)`` predictions, with no files written."""
     return train_age_model(spark, folder).predictions()
 
 
+def impute_age_lbfgs(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing age filled in by multinomial logistic regression (the complete job, read back)."""
+    return run_age_imputation(spark, folder, job_folder(spark, "impute-age")).predictions
+
+
 def misclassified_age_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows whose predicted age differs from the stored one."""
     return misclassified(train_age_model(spark, folder).training_pairs(), "age", "predicted_age")
@@ -121,20 +127,48 @@ def age_error_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_age_in_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The completed age log: valid rows, missing age filled by the age model."""
-    return train_age_model(spark, folder).completed_log()
+    """The completed age log, with rejected rows quarantined, in a new run folder."""
+    return fill_age_in_log_to(spark, folder, job_folder(spark, "filled-age-log"))
 
 
-def run_age_imputation(spark: SparkSession, folder: str, output: str) -> dict:
-    """The complete job: quarantine, train, report the error, write predictions."""
+def fill_age_in_log_to(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Write ``target/quarantine`` and ``target/completed``; return the completed log."""
+    fitted = train_age_model(spark, folder)
+    rows.rejected_rows(fitted.log, AGE_TASK).write.mode("overwrite").parquet(f"{target}/quarantine")
+    fitted.completed_log().write.mode("overwrite").parquet(f"{target}/completed")
+    return spark.read.parquet(f"{target}/completed")
+
+
+@dataclass
+class AgeRun:
+    """What an age imputation run reports and the predictions it wrote, read back."""
+
+    report: dict
+    predictions: DataFrame
+
+
+def run_age_imputation(spark: SparkSession, folder: str, output: str) -> AgeRun:
+    """The complete job: quarantine, train, report the error, write predictions.
+
+    Writes ``output/quarantine``, ``output/report`` (training rows, mse, legacy
+    score, classes, width) and ``output/predictions`` (CSV headed ``INDEX,AGE``).
+    """
     fitted = train_age_model(spark, folder)
     rows.rejected_rows(fitted.log, AGE_TASK).write.mode("overwrite").parquet(f"{output}/quarantine")
-    report = error_summary(fitted.training_pairs(), "age", "predicted_age").first()
-    write_predictions(fitted.predictions(), f"{output}/predictions", "AGE")
-    return {
-        "training_rows": int(report["training_rows"]),
-        "mse": float(report["mse"]),
-        "legacy_score": None if report["legacy_score"] is None else float(report["legacy_score"]),
+    summary = error_summary(fitted.training_pairs(), "age", "predicted_age").first()
+    report = {
+        "training_rows": int(summary["training_rows"]),
+        "mse": float(summary["mse"]),
+        "legacy_score": None if summary["legacy_score"] is None else float(summary["legacy_score"]),
         "classes": len(fitted.ages),
         "width": fitted.encoding.width,
     }
+    spark.createDataFrame(
+        [report], "training_rows bigint, mse double, legacy_score double, classes int, width int"
+    ).write.mode("overwrite").parquet(f"{output}/report")
+    write_predictions(fitted.predictions(), f"{output}/predictions", "AGE")
+    written = read_predictions(spark, f"{output}/predictions", "AGE")
+    return AgeRun(
+        report=report,
+        predictions=written.select(F.col("INDEX").alias("record_id"), F.col("AGE").alias("age")),
+    )

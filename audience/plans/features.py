@@ -211,9 +211,13 @@ _BLOCK_KEYS = {
 }
 
 
-def task_sql_prefix(task: Task) -> str:
+def task_sql_prefix(task: Task, scoring_sql: str | None = None) -> str:
     """DuckDB CTEs: ``base``, ``train``, ``score``, ``levels``, ``offsets``, ``total``,
-    ``edges``, ``tlong`` and ``slong`` (training and scoring vectors in long form)."""
+    ``edges``, ``tlong`` and ``slong`` (training and scoring vectors in long form).
+
+    ``scoring_sql`` replaces the rows to score (by default the log's valid rows
+    with the target missing); it must yield ``record_id`` and the log columns.
+    """
     valid = VALID_GENDER_ROWS_SQL if task is GENDER_TASK else VALID_AGE_ROWS_SQL
     label = "(gender - 1)::DOUBLE" if task is GENDER_TASK else "age::DOUBLE"
     blocks = list(task.blocks)
@@ -231,6 +235,13 @@ def task_sql_prefix(task: Task) -> str:
         for b in blocks
     )
     first = 1 + len(task.value_columns)
+    if scoring_sql is None:
+        score = f"SELECT * FROM base WHERE {task.target} IS NULL"
+    else:
+        score = (
+            f"SELECT *, row_number() OVER () AS rid, NULL::DOUBLE AS label, trunc(viewtime)::BIGINT AS v,\n"
+            f"       {keys}\n  FROM ({scoring_sql})"
+        )
     value_rows = "".join(
         f"\n  UNION ALL SELECT rid, record_id, {{lab}}, {i}, {c}::DOUBLE FROM {{src}}"
         for i, c in enumerate(task.value_columns, start=1)
@@ -255,7 +266,7 @@ WITH base AS (
   FROM ({valid})
 ),
 train AS (SELECT * FROM base WHERE {task.target} IS NOT NULL),
-score AS (SELECT * FROM base WHERE {task.target} IS NULL),
+score AS ({score}),
 levels AS (
   SELECT block, ord, key, num, (row_number() OVER (PARTITION BY block ORDER BY num, key) - 1)::INTEGER AS pos
   FROM (

@@ -178,13 +178,19 @@ def gender_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return confusion_matrix(pairs, "gender", "predicted", (1, 2))
 
 
-def _impute(spark: SparkSession, folder: str, trainer: str) -> DataFrame:
+def naive_bayes_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lazy ``(record_id, gender)`` Naive Bayes predictions, with no files written."""
     data = load_gender(spark, folder)
-    return predictions(data, train(data, trainer))
+    return predictions(data, train(data, NAIVE_BAYES))
+
+
+def _impute(spark: SparkSession, folder: str, trainer: str) -> DataFrame:
+    target = job_folder(spark, f"impute-gender-{trainer.replace('_', '-')}")
+    return run_gender_imputation(spark, folder, target, trainer).predictions
 
 
 def impute_gender_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing gender filled in by multinomial Naive Bayes."""
+    """Missing gender filled in by multinomial Naive Bayes (the complete job, read back)."""
     return _impute(spark, folder, NAIVE_BAYES)
 
 
@@ -244,9 +250,21 @@ def compare_gender_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_gender_in_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The completed gender log: valid rows, missing gender filled by Naive Bayes."""
+    """The completed gender log: valid rows, missing gender filled by Naive Bayes.
+
+    Rejected rows are written to a quarantine table and the completed log to
+    Parquet, both in a new folder under the checkpoint folder; the completed log
+    is read back.
+    """
+    return fill_gender_in_log_to(spark, folder, job_folder(spark, "filled-gender-log"))
+
+
+def fill_gender_in_log_to(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Write ``target/quarantine`` and ``target/completed``; return the completed log."""
     data = load_gender(spark, folder)
-    return completed_log(data, train(data, NAIVE_BAYES))
+    rows.rejected_rows(data.log, GENDER_TASK).write.mode("overwrite").parquet(f"{target}/quarantine")
+    completed_log(data, train(data, NAIVE_BAYES)).write.mode("overwrite").parquet(f"{target}/completed")
+    return spark.read.parquet(f"{target}/completed")
 
 
 def imputation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,35 +294,53 @@ def write_gender_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return write_gender_predictions_to(spark, folder, job_folder(spark, "gender-predictions"))
 
 
-def run_gender_imputation(spark: SparkSession, folder: str, output: str, trainer: str = NAIVE_BAYES) -> dict:
+@dataclass
+class ImputationRun:
+    """What an imputation run reports and the predictions it wrote, read back."""
+
+    report: dict
+    predictions: DataFrame
+
+
+def run_gender_imputation(spark: SparkSession, folder: str, output: str, trainer: str = NAIVE_BAYES) -> ImputationRun:
     """The complete job: quarantine, train, report accuracy, write predictions.
 
-    Writes ``output/quarantine`` (rejected rows with reason, Parquet) and
-    ``output/predictions`` (CSV headed ``INDEX,GENDER``) and returns the report.
+    Writes ``output/quarantine`` (rejected rows with all columns and reason),
+    ``output/report`` (one row: trainer, training rows, accuracy, width) and
+    ``output/predictions`` (CSV headed ``INDEX,GENDER``).
     """
     data = load_gender(spark, folder)
-    rejected = rows.rejected_rows(data.log, GENDER_TASK)
-    rejected.write.mode("overwrite").parquet(f"{output}/quarantine")
+    rows.rejected_rows(data.log, GENDER_TASK).write.mode("overwrite").parquet(f"{output}/quarantine")
     vectors = reusable(data.training_vectors(), checkpoint=trainer != NAIVE_BAYES)
     try:
         model = train(data, trainer, vectors=vectors)
         fit = accuracy(vectors.select("label", model.predicted_label().alias("p")), "label", "p").first()
     finally:
         vectors.unpersist()
-    write_predictions(predictions(data, model), f"{output}/predictions", "GENDER")
-    return {
+    report = {
         "trainer": trainer,
         "training_rows": int(fit["training_rows"]),
         "training_accuracy": float(fit["accuracy"]),
         "width": data.encoding.width,
     }
+    spark.createDataFrame([report], "trainer string, training_rows bigint, training_accuracy double, width int") \
+        .write.mode("overwrite").parquet(f"{output}/report")
+    write_predictions(predictions(data, model), f"{output}/predictions", "GENDER")
+    written = read_predictions(spark, f"{output}/predictions", "GENDER")
+    return ImputationRun(
+        report=report,
+        predictions=written.select(F.col("INDEX").alias("record_id"), F.col("GENDER").alias("gender")),
+    )
 
 
 # ----- DuckDB statements ------------------------------------------------------------
 
-_NB = (
-    task_sql_prefix(GENDER_TASK).rstrip()
-    + """,
+def naive_bayes_sql(prefix: str) -> str:
+    """Naive Bayes CTEs over a task prefix: ``nb``, ``tscore``, ``sscore``, ``tpairs``, ``spred``."""
+    return prefix.rstrip() + _NB_CTES
+
+
+_NB_CTES = """,
 sums AS (SELECT label, slot, sum(value) AS s FROM tlong GROUP BY label, slot),
 classes AS (SELECT * FROM (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) c(label)),
 cnt AS (SELECT c.label, (SELECT count(*) FROM train t WHERE t.label = c.label) AS n FROM classes c),
@@ -332,7 +368,8 @@ sscore AS (
 tpairs AS (SELECT rid, record_id, (label + 1)::INTEGER AS gender, CASE WHEN s1 > s0 THEN 2 ELSE 1 END AS predicted FROM tscore),
 spred AS (SELECT rid, record_id, CASE WHEN s1 > s0 THEN 2 ELSE 1 END AS gender FROM sscore)
 """
-)
+
+_NB = naive_bayes_sql(task_sql_prefix(GENDER_TASK))
 
 FIT_NAIVE_BAYES_SQL = _NB + "SELECT (label + 1)::INTEGER AS gender, slot, log_prior, log_likelihood FROM nb"
 

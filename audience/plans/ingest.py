@@ -30,6 +30,11 @@ def write_viewing_log(spark: SparkSession, folder: str, target: str) -> DataFram
     return spark.read.parquet(f"{target}/fields")
 
 
+def split_viewing_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Named fields written with ragged lines set aside, in a new run folder; fields read back."""
+    return write_viewing_log(spark, folder, job_folder(spark, "viewing-log-fields"))
+
+
 def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every line except those whose first field is exactly ``INDEX``."""
     return log_lines(spark, folder).where(~L.is_header()).select("source_file", "line_no", "line")
@@ -205,3 +210,5 @@ SELECT source_file, count(*) AS lines,
        max(CASE WHEN len(f) = 17 AND f[1] <> 'INDEX' THEN {_day("f[2]")} END) AS max_view_date
 FROM ({_SPLIT}) GROUP BY source_file
 """
+
+ACCEPTED_LINES_SQL = f"SELECT * FROM ({_CLASSIFIED}) WHERE NOT skipped AND reason IS NULL"

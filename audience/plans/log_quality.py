@@ -15,6 +15,7 @@ from audience.functions.genre import genre_levels
 from audience.functions.numbers import truncate_toward_zero
 from audience.operators import profiles, rows
 from audience.schema import LOG_COLUMNS
+from audience.session import job_folder
 from audience.sources.tables import age_log, gender_log
 from audience.tasks import AGE_TASK, GENDER_TASK
 
@@ -175,6 +176,12 @@ def write_rejected_rows(spark: SparkSession, folder: str, target: str) -> DataFr
     return spark.read.parquet(target)
 
 
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows written to a quarantine table in a new run folder; ``(record_id, reason)`` read back."""
+    written = write_rejected_rows(spark, folder, job_folder(spark, "gender-quarantine"))
+    return written.select("record_id", "reason")
+
+
 def distinct_log_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Verbatim re-sent gender-log rows collapsed, with their number of copies."""
     return profiles.distinct_log_rows(gender_log(spark, folder))
