@@ -1,10 +1,10 @@
 """The fitted feature encoder of a task: level lists and viewing-time bins.
 
-Fitting runs two small aggregations over the training rows: the least and
-greatest truncated viewing time, and the distinct levels of every block (a
-map-side partial ``distinct``, so each task ships at most its own distinct
-levels). Only these parameters reach the driver, and their number is checked
-before they are collected.
+Fitting is one aggregation over the training rows: the distinct levels of every
+block (grouped with map-side partial aggregation, so each task ships at most its
+own distinct levels), each carrying the least and greatest truncated viewing time
+and the row count of its rows. Only these parameters reach the driver, and their
+number is checked before they are collected.
 
 Encoded rows are held in *slot form*: for every block, the global 0-based slot of
 the row's level (NULL when the level was not seen in training), plus the numeric
@@ -25,7 +25,6 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from audience.operators.rows import prepared_rows
 from audience.schema import VIEWTIME_BINS
@@ -65,6 +64,17 @@ def bin_number(value: Column, edges: Sequence[float]) -> Column:
     return reduce(lambda a, b: a + b, terms).cast("int")
 
 
+def one_hot_array(position: Column, width: int) -> Column:
+    """``array<double>`` of ``width`` zeros with a one at ``position`` (all zeros if NULL)."""
+    zeros = F.array_repeat(F.lit(0.0), width)
+    hot = F.concat(
+        F.array_repeat(F.lit(0.0), position),
+        F.array(F.lit(1.0)),
+        F.array_repeat(F.lit(0.0), F.lit(width - 1) - position),
+    )
+    return F.when(position.isNull(), zeros).otherwise(hot)
+
+
 @dataclass(frozen=True)
 class Encoding:
     """Levels and bin edges of a task, fitted on its training rows."""
@@ -168,17 +178,18 @@ class Encoding:
     # ----- projections of the slot form ---------------------------------------
 
     def dense_features(self) -> Column:
-        """The full feature vector as ``array<double>`` of width ``self.width``."""
-        slots = F.array(*[F.col(c) for c in self.slot_columns])
-        values = self.value_terms()
-
-        def element(i: Column) -> Column:
-            expr = None
-            for slot, value in values:
-                expr = F.when(i == slot, value) if expr is None else expr.when(i == slot, value)
-            return expr.when(F.array_contains(slots, i), F.lit(1.0)).otherwise(F.lit(0.0))
+        """The full feature vector as ``array<double>`` of width ``self.width``.
 
-        return F.transform(F.sequence(F.lit(0), F.lit(self.width - 1)), element)
+        Built as the concatenation of the value slots and one one-hot array per
+        block (zeros, a one, zeros; all zeros for an unseen level), with no
+        per-element lambda, so it stays inside generated code.
+        """
+        parts = [F.array(*[value for _, value in self.value_terms()])]
+        for name, first, size in self.layout():
+            if name == CONSTANT or name in self.task.value_columns:
+                continue
+            parts.append(one_hot_array(F.col(f"slot_{name}") - F.lit(first), size))
+        return F.concat(*parts)
 
     def margin(self, weights: Sequence[float]) -> Column:
         """``w · x`` of a slot-form row, with the weights as a literal array."""
