@@ -50,9 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         written = ingest.ingest_log_files_to(spark, args.tables, args.output)
         print(json.dumps({"accepted_rows": written.count()}))
     elif args.command == "ingest-stream":
-        queries = streaming.start_ingest_stream(spark, args.source, args.output, once=not args.continuous)
-        for q in queries:
-            q.awaitTermination()
+        streaming.start_ingest_stream(spark, args.source, args.output, once=not args.continuous).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -106,9 +106,7 @@ def _target(i: int, own: Column, low: int, high: int) -> tuple[Column, Column]:
     return value, allowed
 
 
-def classified_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``status`` (skipped, accepted or rejected), ``reason`` and typed fields."""
-    split = with_fields(lines)
+def _parse(split: DataFrame, with_status: bool) -> DataFrame:
     idx = {name: i for i, name in enumerate(LINE_FIELDS)}
     task = task_of_file()
     ints = {name: integer_number(field(idx[name])) for name in INTEGER_FIELDS}
@@ -127,7 +125,6 @@ def classified_lines(lines: DataFrame) -> DataFrame:
         .when(day.isNull(), F.lit("bad_date"))
         .when(~(gender_ok & age_ok), F.lit("bad_target"))
     )
-    status = F.when(skipped, F.lit("skipped")).when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     typed = [
         task.alias("task"),
         ints["index"].alias("record_id"),
@@ -148,7 +145,34 @@ def classified_lines(lines: DataFrame) -> DataFrame:
         ints["genre"].alias("genre"),
         F.nullif(field(idx["program_type"]), F.lit("")).alias("program_type"),
     ]
-    return split.select("source_file", "line_no", "line", status.alias("status"), reason.alias("reason"), *typed)
+    cols = ["source_file", "line_no", "line"]
+    if with_status:
+        status = (
+            F.when(skipped, F.lit("skipped")).when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+        )
+        cols.append(status.alias("status"))
+    return split.select(*cols, reason.alias("reason"), *typed)
+
+
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``status`` (skipped, accepted or rejected), ``reason`` and typed fields."""
+    return _parse(with_fields(lines), with_status=True)
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are not skipped, with ``status`` (accepted or rejected), ``reason``
+    and typed fields.
+
+    Blank and header lines are dropped first with a cheap filter. The parse is then
+    evaluated once per line: it runs inside a one-element generator, which a later
+    filter on ``status`` cannot be pushed below (a pushed-down filter would parse
+    every line a second time).
+    """
+    kept = with_fields(lines.where(~(is_blank() | is_header())))
+    parsed = _parse(kept, with_status=False)
+    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    row = F.struct(*[F.col(c) for c in parsed.columns], status.alias("status"))
+    return parsed.select(F.inline(F.array(row)))
 
 
 TYPED_COLUMNS = (
@@ -177,15 +201,26 @@ TYPED_COLUMNS = (
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of accepted lines, keyed by ``(source_file, line_no)``."""
-    return classified_lines(lines).where(F.col("status") == "accepted").select(*TYPED_COLUMNS)
+    return parsed_lines(lines).where(F.col("status") == "accepted").select(*TYPED_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor accepted, with file, line number and reason."""
-    return (
-        classified_lines(lines)
-        .where(F.col("status") == "rejected")
-        .select("source_file", "line_no", "reason", "line")
+    return parsed_lines(lines).where(F.col("status") == "rejected").select("source_file", "line_no", "reason", "line")
+
+
+def ingestion_rows(lines: DataFrame) -> DataFrame:
+    """One row per line that is not skipped, ready to be written partitioned by
+    ``status`` and ``task``: typed fields for accepted lines, reason and raw text
+    for rejected ones."""
+    parsed = parsed_lines(lines)
+    rejected = F.col("status") == "rejected"
+    return parsed.select(
+        *[c for c in TYPED_COLUMNS if c != "task"],
+        "reason",
+        F.when(rejected, F.col("line")).alias("line"),
+        "status",
+        "task",
     )
 
 

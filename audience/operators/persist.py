@@ -1,4 +1,4 @@
-"""Materialising a DataFrame that several jobs (or many training steps) read."""
+"""Partitioning and materialising DataFrames that much work (or many passes) reads."""
 
 from __future__ import annotations
 
@@ -8,6 +8,23 @@ from pyspark.sql import DataFrame
 from audience.session import checkpoint_folder
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer partitions than cores.
+
+    A small table stored as a single Parquet row group arrives as one partition,
+    which would run every per-row step in a single task. Large inputs already have
+    at least one partition per core and are returned unchanged, so their plans keep
+    every pushed-down filter and no shuffle is added. Streaming inputs are returned
+    unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def reusable(df: DataFrame, checkpoint: bool = False) -> DataFrame:
     """Cache ``df``; with ``checkpoint`` first write it to the shared checkpoint folder.
 
@@ -17,11 +34,8 @@ def reusable(df: DataFrame, checkpoint: bool = False) -> DataFrame:
     so that every pass over them (a training step, say) uses every core; larger
     inputs keep their partitioning.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    df = spread(df)
     if checkpoint:
-        checkpoint_folder(spark)
+        checkpoint_folder(df.sparkSession)
         df = df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,8 +1,9 @@
 """Jobs over delivered log lines: splitting, validation, typing and delivery reports.
 
-``ingest_log_files_to`` is the complete batch ingestion: accepted lines become a
-typed Parquet table split by task, rejected lines go to a quarantine table with
-file, line number and reason, and a rerun replaces both outputs.
+``ingest_log_files_to`` is the complete batch ingestion: every line is parsed
+once and written to one Parquet dataset partitioned by status and task, whose
+accepted partitions are the typed table split by task and whose rejected
+partition is the quarantine (file, line number, reason); a rerun replaces it.
 """
 
 from __future__ import annotations
@@ -51,13 +52,25 @@ def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_log_files_to(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Write ``target/accepted`` (Parquet partitioned by task) and ``target/quarantine``."""
-    classified = L.classified_lines(log_lines(spark, folder))
-    accepted = classified.where(F.col("status") == "accepted").select(*L.TYPED_COLUMNS)
-    rejected = classified.where(F.col("status") == "rejected").select("source_file", "line_no", "reason", "line")
-    accepted.write.mode("overwrite").partitionBy("task").parquet(f"{target}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/accepted").select(*L.TYPED_COLUMNS)
+    """Parse every line once and write one Parquet dataset partitioned by ``status``
+    and ``task``: ``target/status=accepted/task=...`` is the typed table split by
+    task, ``target/status=rejected`` the quarantine (file, line number, reason and
+    text). A rerun replaces the dataset. Returns the accepted rows read back.
+    """
+    rows = L.ingestion_rows(log_lines(spark, folder))
+    rows.write.mode("overwrite").partitionBy("status", "task").parquet(target)
+    return read_accepted(spark, target)
+
+
+def read_accepted(spark: SparkSession, target: str) -> DataFrame:
+    """The typed table of an ingestion output (partition-pruned to accepted lines)."""
+    return spark.read.parquet(target).where(F.col("status") == "accepted").select(*L.TYPED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantined lines of an ingestion output, with reason."""
+    quarantined = spark.read.parquet(target).where(F.col("status") == "rejected")
+    return quarantined.select("source_file", "line_no", "reason", "line")
 
 
 def ingest_log_files_written(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,19 +40,25 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, read from ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode (a single machine, as
-    in tests), a fresh temporary folder is made and recorded in the session. On a
-    cluster an absent setting is an error, because a machine-local folder is not
-    visible to other executors.
+    Without that setting, the folder already given to the Spark context is used.
+    When neither exists and Spark runs in local mode (a single machine, as in
+    tests), a fresh temporary folder is made and given to the context. On a cluster
+    a missing setting is an error, because a machine-local folder is not visible
+    to other executors.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="audience-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    sc = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if folder:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        return folder
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if not _is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
+    folder = tempfile.mkdtemp(prefix="audience-checkpoints-")
+    sc.setCheckpointDir(folder)
     return folder
 
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from audience.operators.persist import spread
 from audience.schema import LINES_SCHEMA, LOG_SCHEMA
 
 GENDER_LOG = "gender_log"
@@ -37,4 +38,6 @@ def age_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LOG_LINES)
+    """Delivered lines; every line is parsed with several patterns, so small inputs
+    are spread over all cores first."""
+    return spread(read_table(spark, folder, LOG_LINES))

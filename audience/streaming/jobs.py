@@ -3,8 +3,9 @@
 Every query keeps its progress in a checkpoint folder, so a stopped query
 restarts where it left off:
 
-* ingestion appends accepted rows (split by task) and quarantined lines to
-  Parquet file sinks, whose commit log makes output exactly-once;
+* ingestion appends every parsed line to one Parquet file sink partitioned by
+  status and task (accepted rows form the typed table, rejected ones the
+  quarantine); the sink's commit log makes output exactly-once;
 * label coverage keeps running counts per task and viewing day in the state
   store (no watermark: a late line updates its day however late) and appends each
   batch's updated counts, tagged with the batch id, to an update log. The current
@@ -25,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from audience.operators import lines as L
 from audience.plans.features import task_sql_prefix
 from audience.plans.gender import NAIVE_BAYES, load_gender, naive_bayes_sql, train
-from audience.plans.ingest import ACCEPTED_LINES_SQL, INGEST_LOG_FILES_SQL
-from audience.tasks import GENDER_TASK
+from audience.plans.ingest import ACCEPTED_LINES_SQL, INGEST_LOG_FILES_SQL, read_accepted, read_quarantine
 from audience.session import job_folder
 from audience.sources.tables import LOG_LINES
 from audience.streaming.sources import line_stream
+from audience.tasks import GENDER_TASK
 
 TABLE_FILES = f"{LOG_LINES}.parquet"
 
@@ -49,20 +50,23 @@ def start_ingest_stream(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
-) -> list[StreamingQuery]:
-    """Start ingestion into ``target/accepted`` and ``target/quarantine``."""
+) -> StreamingQuery:
+    """Start ingestion into ``target/lines``, partitioned by status and task.
+
+    Each line is parsed once; accepted partitions form the typed table split by
+    task and the rejected partition the quarantine, as in batch ingestion.
+    """
     lines = line_stream(spark, source, file_pattern, max_files_per_trigger)
-    classified = L.classified_lines(lines)
-    accepted = classified.where(F.col("status") == "accepted").select(*L.TYPED_COLUMNS)
-    rejected = classified.where(F.col("status") == "rejected").select("source_file", "line_no", "reason", "line")
-    return [
-        _start(accepted, f"{target}/accepted", f"{target}/_checkpoints/accepted", once, partition_by=["task"]),
-        _start(rejected, f"{target}/quarantine", f"{target}/_checkpoints/quarantine", once),
-    ]
+    rows = L.ingestion_rows(lines)
+    return _start(rows, f"{target}/lines", f"{target}/_checkpoints/lines", once, partition_by=["status", "task"])
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/accepted").select(*L.TYPED_COLUMNS)
+    return read_accepted(spark, f"{target}/lines")
+
+
+def read_stream_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    return read_quarantine(spark, f"{target}/lines")
 
 
 def _coverage_counts(lines: DataFrame) -> DataFrame:

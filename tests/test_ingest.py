@@ -91,4 +91,4 @@ def test_rerun_replaces_output(spark, tmp_path):
     first = Q.ingest_log_files_to(spark, folder, target).count()
     second = Q.ingest_log_files_to(spark, folder, target).count()
     assert first == second == 1
-    assert spark.read.parquet(f"{target}/quarantine").count() == 0
+    assert Q.read_quarantine(spark, target).count() == 0
