@@ -30,11 +30,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def gender_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, GENDER_LOG)
+    """The typed gender log, spread over all cores when it is small."""
+    return spread(read_table(spark, folder, GENDER_LOG))
 
 
 def age_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, AGE_LOG)
+    """The typed age log, spread over all cores when it is small."""
+    return spread(read_table(spark, folder, AGE_LOG))
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:

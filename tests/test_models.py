@@ -51,7 +51,8 @@ def descent_reference(x: np.ndarray, y: np.ndarray, loss: str, steps: int, reg=0
         eta = 1.0 / math.sqrt(t)
         m = x @ w
         if loss == LOGISTIC:
-            r = 1.0 / (1.0 + np.exp(-m)) - y
+            with np.errstate(over="ignore"):
+                r = 1.0 / (1.0 + np.exp(-m)) - y
         else:
             z = 2.0 * y - 1.0
             r = np.where(z * m < 1.0, -z, 0.0)
