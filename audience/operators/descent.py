@@ -61,14 +61,20 @@ def residual(loss: str, margin: Column, label: Column) -> Column:
 
 def gradient_sums(vectors: DataFrame, encoding: Encoding, weights, loss: str) -> dict[int, float]:
     """Sum over rows of each slot's gradient contribution at ``weights``."""
-    r = residual(loss, encoding.margin(weights), F.col("label"))
+    return gradient_sums_many(vectors, encoding, [(weights, loss)])[0]
+
+
+def gradient_sums_many(vectors: DataFrame, encoding: Encoding, models) -> list[dict[int, float]]:
+    """Gradient sums of several ``(weights, loss)`` models in one pass over ``vectors``."""
+    residuals = [residual(loss, encoding.margin(w), F.col("label")) for w, loss in models]
+    names = [f"value_{i}" for i in range(len(models))]
     sums = (
-        encoding.exploded_slots(vectors, scale=r)
+        encoding.exploded_slots(vectors, scales=residuals)
         .groupBy("slot")
-        .agg(F.sum("value").alias("total"))
+        .agg(*[F.sum(n).alias(n) for n in names])
         .collect()
     )
-    return {row["slot"]: float(row["total"]) for row in sums}
+    return [{row["slot"]: float(row[n]) for row in sums} for n in names]
 
 
 def fit_descent(
@@ -82,19 +88,42 @@ def fit_descent(
     rows: int | None = None,
 ) -> LinearModel:
     """Train on slot-form ``vectors`` (with ``label`` 0/1); cache them beforehand."""
+    return fit_descents(vectors, encoding, [loss], max_steps, step_size, reg, tol, rows)[0]
+
+
+def fit_descents(
+    vectors: DataFrame,
+    encoding: Encoding,
+    losses,
+    max_steps: int = 100,
+    step_size: float = 1.0,
+    reg: float = 0.01,
+    tol: float = 0.001,
+    rows: int | None = None,
+) -> list[LinearModel]:
+    """Train one model per loss in lockstep: each step is one pass computing every
+    unfinished model's gradient; each model stops by its own convergence rule."""
     n = rows if rows is not None else vectors.count()
     if n == 0:
         raise ValueError("no training rows")
     width = encoding.width
-    w = [0.0] * width
-    step = 0
+    weights = [[0.0] * width for _ in losses]
+    done = [0] * len(losses)
     for step in range(1, max_steps + 1):
+        active = [i for i, finished in enumerate(done) if not finished]
+        if not active:
+            break
         eta = step_size / math.sqrt(step)
-        sums = gradient_sums(vectors, encoding, w, loss)
         shrink = 1.0 - reg * eta
-        new = [shrink * w[j] - eta * (sums.get(j, 0.0) / n) for j in range(width)]
-        change = _norm([a - b for a, b in zip(new, w)])
-        w = new
-        if step >= 2 and change < tol * max(_norm(w), 1.0):
-            break
-    return LinearModel(loss=loss, weights=tuple(w), steps=step)
+        all_sums = gradient_sums_many(vectors, encoding, [(weights[i], losses[i]) for i in active])
+        for i, sums in zip(active, all_sums):
+            w = weights[i]
+            new = [shrink * w[j] - eta * (sums.get(j, 0.0) / n) for j in range(width)]
+            change = _norm([a - b for a, b in zip(new, w)])
+            weights[i] = new
+            if step >= 2 and change < tol * max(_norm(new), 1.0):
+                done[i] = step
+        for i in active:
+            if not done[i] and step == max_steps:
+                done[i] = step
+    return [LinearModel(loss=loss, weights=tuple(w), steps=done[i] or max_steps) for i, (loss, w) in enumerate(zip(losses, weights))]

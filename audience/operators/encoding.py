@@ -221,23 +221,41 @@ class Encoding:
         ]
         return F.array(*entries)
 
-    def exploded_slots(self, vectors: DataFrame, scale: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    def exploded_slots(
+        self,
+        vectors: DataFrame,
+        scale: Column | None = None,
+        keep: tuple[str, ...] = (),
+        scales: Sequence[Column] = (),
+    ) -> DataFrame:
         """One row per non-zero ``(slot, value)`` entry of each slot-form row.
 
-        ``scale`` is evaluated once per row, in a projection below the explode, so
-        an expensive per-row factor (such as a residual) is not repeated per entry.
+        ``scale`` multiplies every value (column ``value``); ``scales`` gives several
+        factors at once (columns ``value_0``, ``value_1``, ...). Factors are evaluated
+        once per row, in a projection below the explode, so an expensive per-row
+        factor (such as a residual) is not repeated per entry.
         """
+        factors = list(scales) if scales else ([scale] if scale is not None else [])
         cols = [F.col(c) for c in keep] + [F.col(c) for c in self.task.value_columns] + [
             F.col(c) for c in self.slot_columns
         ]
-        if scale is not None:
-            cols.append(scale.alias("__scale"))
+        cols += [f.alias(f"__scale_{i}") for i, f in enumerate(factors)]
         projected = vectors.select(*cols)
-        entries = self.slot_values(F.col("__scale") if scale is not None else None)
+        names = [f"value_{i}" for i in range(len(factors))] if scales else ["value"]
+        base = [(slot, value) for slot, value in self.value_terms()]
+        base += [(F.col(c), F.lit(1.0)) for c in self.slot_columns]
+        entries = []
+        for slot, value in base:
+            fields = [(slot if isinstance(slot, Column) else F.lit(slot)).cast("int").alias("slot")]
+            if factors:
+                fields += [(value * F.col(f"__scale_{i}")).alias(name) for i, name in enumerate(names)]
+            else:
+                fields.append(value.alias("value"))
+            entries.append(F.struct(*fields))
         return (
-            projected.select(*[F.col(c) for c in keep], F.explode(entries).alias("e"))
+            projected.select(*[F.col(c) for c in keep], F.explode(F.array(*entries)).alias("e"))
             .where(F.col("e.slot").isNotNull())
-            .select(*[F.col(c) for c in keep], F.col("e.slot").alias("slot"), F.col("e.value").alias("value"))
+            .select(*[F.col(c) for c in keep], F.col("e.slot").alias("slot"), *[F.col(f"e.{n}").alias(n) for n in names])
         )
 
     def indicator_names(self) -> list[str]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience.operators import rows
-from audience.operators.descent import HINGE, LOGISTIC, LinearModel, fit_descent
+from audience.operators.descent import HINGE, LOGISTIC, LinearModel, fit_descent, fit_descents
 from audience.operators.encoding import Encoding, fit_encoding
 from audience.operators.logistic import fit_logistic_lbfgs as fit_lbfgs_model
 from audience.operators.logistic import ml_vectors
@@ -233,17 +233,29 @@ def fit_logistic_lbfgs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_gender_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Training accuracy of the four trainers on the same training rows."""
+    """Training accuracy of the four trainers on the same training rows.
+
+    The two descent trainers run in lockstep (one pass per step for both), and the
+    four accuracies come from one aggregation.
+    """
     data = load_gender(spark, folder)
     vectors = reusable(data.training_vectors(), checkpoint=True)
     try:
-        results = []
-        for trainer in TRAINERS:
-            model = train(data, trainer, vectors=vectors)
-            row = accuracy(
-                vectors.select(F.col("label"), model.predicted_label().alias("p")), "label", "p"
-            ).first()
-            results.append((trainer, int(row["training_rows"]), int(row["correct"]), float(row["accuracy"])))
+        enc = data.encoding
+        descents = fit_descents(vectors, enc, [LOGISTIC, HINGE], max_steps=DESCENT_STEPS, rows=enc.training_rows)
+        models = {
+            NAIVE_BAYES: train(data, NAIVE_BAYES, vectors=vectors),
+            GRADIENT_DESCENT: GenderModel(GRADIENT_DESCENT, enc, linear=descents[0]),
+            SVM: GenderModel(SVM, enc, linear=descents[1]),
+            LBFGS: train(data, LBFGS, vectors=vectors),
+        }
+        counts = vectors.agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count_if(F.col("label") == models[t].predicted_label()).alias(t) for t in TRAINERS],
+        ).first()
+        results = [
+            (t, int(counts["rows"]), int(counts[t]), counts[t] / counts["rows"]) for t in TRAINERS
+        ]
     finally:
         vectors.unpersist()
     return spark.createDataFrame(results, "model string, training_rows bigint, correct bigint, accuracy double")

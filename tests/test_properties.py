@@ -1,5 +1,5 @@
-"""Property checks: the line classifier against a plain-Python version, and plans
-free of Python evaluation."""
+"""Property checks: the line classifier against a plain-Python version, the
+viewing-time bins against pandas.cut, and plans free of Python evaluation."""
 
 from __future__ import annotations
 
@@ -114,3 +114,23 @@ def test_plans_have_no_python_evaluation(spark, small_folder, module, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    lo=st.integers(min_value=-500, max_value=2000),
+    span=st.one_of(st.just(0), st.integers(min_value=1, max_value=5000)),
+    picks=st.lists(st.floats(min_value=0.0, max_value=1.0), min_size=5, max_size=40),
+)
+def test_bins_match_pandas_cut(spark, lo, span, picks):
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from audience.operators.encoding import bin_edges, bin_number
+
+    hi = lo + span
+    values = [lo, hi] + [lo + int(p * span) for p in picks]
+    expected = pd.cut(pd.Series(values, dtype="int64"), 24, labels=False).tolist()
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = [r[0] for r in df.select(bin_number(F.col("v"), bin_edges(lo, hi))).collect()]
+    assert got == expected
