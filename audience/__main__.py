@@ -5,6 +5,7 @@ Commands:
 * ``impute-gender --tables DIR --output DIR [--trainer naive_bayes|gradient_descent|svm|lbfgs]``
 * ``impute-age --tables DIR --output DIR``
 * ``ingest --tables DIR --output DIR`` (batch ingestion of ``log_lines``)
+* ``ingest-files --landing DIR --output DIR`` (batch ingestion of delivered ``task/*.csv`` files)
 * ``ingest-stream --source DIR --output DIR [--continuous]`` (Parquet line files arriving in DIR)
 
 Pass Spark settings (master, ``spark.checkpoint.dir``) through ``spark-submit``
@@ -34,6 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     i = commands.add_parser("ingest", help="validate and type delivered lines")
     i.add_argument("--tables", required=True)
     i.add_argument("--output", required=True)
+    d = commands.add_parser("ingest-files", help="validate and type delivered text files")
+    d.add_argument("--landing", required=True)
+    d.add_argument("--output", required=True)
     s = commands.add_parser("ingest-stream", help="ingest line files as they arrive")
     s.add_argument("--source", required=True)
     s.add_argument("--output", required=True)
@@ -49,6 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "ingest":
         written = ingest.ingest_log_files_to(spark, args.tables, args.output)
         print(json.dumps({"accepted_rows": written.count()}))
+    elif args.command == "ingest-files":
+        written = ingest.ingest_delivered_files_to(spark, args.landing, args.output)
+        print(json.dumps({"accepted_rows": written.count()}))
     elif args.command == "ingest-stream":
         streaming.start_ingest_stream(spark, args.source, args.output, once=not args.continuous).awaitTermination()
 

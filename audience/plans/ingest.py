@@ -16,6 +16,7 @@ from audience.operators import lines as L
 from audience.schema import LINE_FIELDS
 from audience.session import job_folder
 from audience.sources.tables import log_lines
+from audience.sources.text_files import read_delivered_files
 
 
 def read_viewing_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +63,14 @@ def ingest_log_files_to(spark: SparkSession, folder: str, target: str) -> DataFr
     return read_accepted(spark, target)
 
 
+def ingest_delivered_files_to(spark: SparkSession, landing: str, target: str) -> DataFrame:
+    """Batch ingestion straight from delivered text files under ``landing``
+    (``<task>/<yyyyMMdd>_b<NNN>.csv``), written as ``ingest_log_files_to`` writes."""
+    rows = L.ingestion_rows(read_delivered_files(spark, landing))
+    rows.write.mode("overwrite").partitionBy("status", "task").parquet(target)
+    return read_accepted(spark, target)
+
+
 def read_accepted(spark: SparkSession, target: str) -> DataFrame:
     """The typed table of an ingestion output (partition-pruned to accepted lines)."""
     return spark.read.parquet(target).where(F.col("status") == "accepted").select(*L.TYPED_COLUMNS)

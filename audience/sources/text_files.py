@@ -1,41 +1,52 @@
 """Delivered log files as text: one row per physical line, with its file and number.
 
-Files are named ``<task>/<yyyyMMdd>_b<NNN>.csv`` under a landing folder. Each file
-is read whole and split into lines inside one task, so line numbers are exact;
-delivery batches are bounded in size, and files are spread over all executors.
-The file's modification time stands for the arrival time of its lines.
+Files are named ``<task>/<yyyyMMdd>_b<NNN>.csv`` under a landing folder. They are
+read as splittable text, so a large file is spread over many tasks like any other
+input. Line numbers are exact: every split's lines keep their order within the
+split, a small aggregation counts the lines of each split, and a running sum over
+each file's splits (ordered by their byte offset) gives the number of lines
+before the split. The per-split table has one row per split and is broadcast when
+its checked size allows. The file's modification time stands for the arrival time
+of its lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from audience.session import checkpoint_folder
+
+# Per-split offset tables with at most this many rows are broadcast to the lines.
+BROADCAST_SPLITS = 2_000_000
+
 
 def read_delivered_files(spark: SparkSession, folder: str, pattern: str = "*/*.csv") -> DataFrame:
     """``(source_file, line_no, arrived_at, line)`` for every line of the files in ``folder``.
 
-    ``source_file`` is the path relative to ``folder`` (``task/file.csv``), line
-    numbers start at 1, a final line break does not make an extra empty line, a
-    carriage return before a line break is dropped, and an empty file has no lines.
+    ``source_file`` is the path relative to ``folder`` (``task/file.csv``); lines
+    end at line feeds, a carriage return before a line feed is dropped, a final
+    line feed does not make an extra empty line, and an empty file has no lines.
     """
-    files = (
-        spark.read.text(f"{folder.rstrip('/')}/{pattern}", wholetext=True)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-        )
+    raw = spark.read.text(f"{folder.rstrip('/')}/{pattern}", lineSep="\n").select(
+        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("seq"),
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = files.where(F.col("value") != "").select(
+    splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_folder(spark)
+    offsets = splits.select(
+        "path", "block", "first_seq", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")
+    ).checkpoint(eager=True)
+    if offsets.count() <= BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["path", "block"])
+    return numbered.select(
         F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1).alias("source_file"),
-        "arrived_at",
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"),
-    )
-    return lines.select(
-        "source_file",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        (F.col("before") + F.col("seq") - F.col("first_seq") + F.lit(1)).cast("bigint").alias("line_no"),
         "arrived_at",
         "line",
     )

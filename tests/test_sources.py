@@ -62,3 +62,38 @@ def test_empty_predictions_leave_a_header(spark, tmp_path):
     texts = [open(os.path.join(target, n)).read() for n in os.listdir(target) if n.endswith(".csv")]
     assert texts and all(t == "INDEX,GENDER\n" for t in texts)
     assert read_predictions(spark, target, "GENDER").count() == 0
+
+
+def test_line_numbers_are_exact_across_splits(spark, tmp_path):
+    # A made-up delivery large enough to be cut into several splits.
+    (tmp_path / "age").mkdir()
+    texts = [f"{i},{'x' * (i % 50)}" for i in range(60000)]
+    (tmp_path / "age" / "20160107_b001.csv").write_text("\n".join(texts) + "\n", encoding="utf-8")
+    (tmp_path / "age" / "20160108_b000.csv").write_text("a\nb\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        read = read_delivered_files(spark, str(tmp_path))
+        got = {(r["source_file"], r["line_no"]): r["line"] for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == 60002
+    assert all(got[("age/20160107_b001.csv", i + 1)] == t for i, t in enumerate(texts))
+    assert got[("age/20160108_b000.csv", 2)] == "b"
+
+
+def test_ingesting_files_equals_ingesting_the_table(spark, small_folder, tmp_path):
+    from audience.plans import ingest
+    from tests.compare import assert_same_rows
+
+    table = pq.read_table(os.path.join(small_folder, "log_lines.parquet")).to_pylist()
+    by_file: dict[str, list] = {}
+    for row in table:
+        by_file.setdefault(row["source_file"], []).append((row["line_no"], row["line"]))
+    landing = tmp_path / "landing"
+    for name, numbered in by_file.items():
+        path = landing / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(line for _, line in sorted(numbered)) + "\n", encoding="utf-8")
+    written = ingest.ingest_delivered_files_to(spark, str(landing), str(tmp_path / "out"))
+    assert_same_rows(written, small_folder, ingest.INGEST_LOG_FILES_SQL)
