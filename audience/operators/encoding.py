@@ -196,8 +196,8 @@ class Encoding:
         w = [float(x) for x in weights]
         if len(w) != self.width:
             raise ValueError(f"expected {self.width} weights, got {len(w)}")
-        # Every weight is read from one array literal, which generated code holds as a
-        # reference: successive weight vectors then reuse the same compiled code.
+        # Every weight is read from one array literal, which generated code keeps as
+        # a single object: successive weight vectors then reuse the same compiled code.
         array = F.lit(w)
         terms = [F.get(array, F.lit(slot)) * value for slot, value in self.value_terms()]
         terms += [F.coalesce(F.get(array, F.col(c)), F.lit(0.0)) for c in self.slot_columns]
@@ -258,18 +258,6 @@ class Encoding:
             .select(*[F.col(c) for c in keep], F.col("e.slot").alias("slot"), *[F.col(f"e.{n}").alias(n) for n in names])
         )
 
-    def indicator_names(self) -> list[str]:
-        """Wide-table column names, ``block#level`` for each slot after the value slots."""
-        names = []
-        for name, first, size in self.layout():
-            if name == CONSTANT or name in self.task.value_columns:
-                continue
-            if name == VIEWTIME:
-                names += [f"{VIEWTIME}#{k}" for k in range(size)]
-            else:
-                names += [f"{name}#{level}" for level in self.levels[name]]
-        return names
-
     def wide_indicators(self) -> list[Column]:
         """One 0/1 column per indicator slot, named ``block#level``."""
         cols = []

@@ -29,7 +29,6 @@ REASONS = ("field_count", "bad_number", "bad_date", "bad_target")
 
 INTEGER_FIELDS = ("index", "channel", "channel_start", "channel_end", "prog_start", "prog_end", "genre")
 NUMBER_FIELDS = ("viewtime",)
-TEXT_FIELDS = ("region", "occupation", "education", "income", "prog_code", "program_type")
 
 
 def fields() -> Column:

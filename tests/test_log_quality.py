@@ -58,6 +58,7 @@ def _row(record_id, view_date="20160104", gender=1, age=34, viewtime=45.9, genre
 
 
 def test_rules_on_edge_rows(spark):
+    from audience.functions.rules import GENDER_TASK_REASONS
     from audience.operators import rows
     from audience.tasks import GENDER_TASK
 
@@ -76,6 +77,7 @@ def test_rules_on_edge_rows(spark):
         ],
     )
     reasons = {r["record_id"]: r["reason"] for r in rows.rejected_rows(log, GENDER_TASK).collect()}
+    assert set(reasons.values()) <= set(GENDER_TASK_REASONS)
     assert reasons == {2: "bad_date", 3: "bad_date", 4: "bad_date", 5: "no_viewtime", 6: "no_genre",
                        7: "bad_gender", 9: "bad_date"}
     assert [r["record_id"] for r in rows.labeled_rows(log, GENDER_TASK).collect()] == [1]
@@ -96,3 +98,28 @@ def test_worked_row_transforms(spark):
     assert out[0] == (dt.date(2016, 1, 4), 0, 1, 20, 30, 45)
     assert out[1] == (None, None, 12, 30, 40, -12)
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_age_rules_on_edge_rows(spark):
+    from audience.functions.rules import AGE_TASK_REASONS
+    from audience.operators import rows
+    from audience.tasks import AGE_TASK
+
+    log = _log(
+        spark,
+        [
+            _row(1, age=30),
+            _row(2, age=None),
+            _row(3, age=120),
+            _row(4, age=-1),
+            _row(5, gender=None, age=30),
+            _row(6, gender=3, age=None),
+            _row(7, age=0),
+            _row(8, age=99),
+        ],
+    )
+    reasons = {r["record_id"]: r["reason"] for r in rows.rejected_rows(log, AGE_TASK).collect()}
+    assert set(reasons.values()) <= set(AGE_TASK_REASONS)
+    assert reasons == {3: "bad_age", 4: "bad_age", 5: "bad_gender", 6: "bad_gender"}
+    assert sorted(r["record_id"] for r in rows.labeled_rows(log, AGE_TASK).collect()) == [1, 7, 8]
+    assert [r["record_id"] for r in rows.unlabeled_rows(log, AGE_TASK).collect()] == [2]

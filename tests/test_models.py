@@ -44,7 +44,7 @@ def test_naive_bayes_matches_sql_medium(spark, medium_folder):
 # ----- gradient descent ----------------------------------------------------------------
 
 
-def descent_reference(x: np.ndarray, y: np.ndarray, loss: str, steps: int, reg=0.01, tol=0.001) -> np.ndarray:
+def descent_by_numpy(x: np.ndarray, y: np.ndarray, loss: str, steps: int, reg=0.01, tol=0.001) -> np.ndarray:
     """Plain NumPy version of the full-batch recurrence, for comparison."""
     w = np.zeros(x.shape[1])
     for t in range(1, steps + 1):
@@ -65,15 +65,15 @@ def descent_reference(x: np.ndarray, y: np.ndarray, loss: str, steps: int, reg=0
     return w
 
 
-def test_reference_recurrence_one_step():
+def test_numpy_recurrence_one_step():
     x = np.array([[1.0, 2.0, 0.0], [1.0, 1.0, 0.0], [1.0, 0.0, 3.0]])
     y = np.array([0.0, 0.0, 1.0])
-    assert np.allclose(descent_reference(x, y, LOGISTIC, 1), [-1 / 6, -1 / 2, 1 / 2])
-    assert np.allclose(descent_reference(x, y, HINGE, 1), [-1 / 3, -1, 1])
+    assert np.allclose(descent_by_numpy(x, y, LOGISTIC, 1), [-1 / 6, -1 / 2, 1 / 2])
+    assert np.allclose(descent_by_numpy(x, y, HINGE, 1), [-1 / 3, -1, 1])
 
 
 @pytest.mark.parametrize("loss", [LOGISTIC, HINGE])
-def test_descent_matches_reference(spark, small_folder, loss):
+def test_descent_matches_numpy(spark, small_folder, loss):
     data = G.load_gender(spark, small_folder)
     enc = data.encoding
     vectors = reusable(data.training_vectors(), checkpoint=True)
@@ -85,7 +85,7 @@ def test_descent_matches_reference(spark, small_folder, loss):
         model = fit_descent(vectors, enc, loss, max_steps=steps, rows=enc.training_rows)
     finally:
         vectors.unpersist()
-    expected = descent_reference(x, y, loss, steps)
+    expected = descent_by_numpy(x, y, loss, steps)
     assert np.allclose(np.array(model.weights), expected, rtol=1e-9, atol=1e-12)
 
 

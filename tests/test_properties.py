@@ -39,7 +39,7 @@ def _target_ok(raw: str, own: bool, low: int, high: int) -> bool:
     return low <= int(re.match(r"[+-]?[0-9]+", s).group()) <= high
 
 
-def reference_status(source_file: str, line: str) -> tuple[str, str | None]:
+def plain_status(source_file: str, line: str) -> tuple[str, str | None]:
     """Plain-Python statement of the acceptance rules."""
     if _strip(line) == "" or line.split(",", 1)[0] == "INDEX":
         return "skipped", None
@@ -94,7 +94,7 @@ def test_classifier_matches_plain_python(spark, batch):
     df = spark.createDataFrame(rows, "source_file string, line_no long, arrived_at timestamp, line string")
     got = {r["line_no"]: (r["status"], r["reason"]) for r in L.classified_lines(df).collect()}
     for source, line_no, _, text in rows:
-        assert got[line_no] == reference_status(source, text), text
+        assert got[line_no] == plain_status(source, text), text
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from audience.operators import lines as L
 from audience.plans import ingest
 from audience.streaming import jobs as S
 from tests.compare import assert_same_rows
@@ -54,6 +55,11 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark, small_folder, arr
     assert result.count() > first
     assert result.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
     assert_same_rows(result, small_folder, ingest.INGEST_LOG_FILES_SQL)
+    quarantined = S.read_stream_quarantine(spark, out)
+    assert {r["reason"] for r in quarantined.select("reason").distinct().collect()} <= set(L.REASONS)
+    lines = spark.read.parquet(f"{small_folder}/log_lines.parquet")
+    kept = lines.where(~(L.is_blank() | L.is_header())).count()
+    assert result.count() + quarantined.count() == kept
 
 
 def test_coverage_stream_restarts_without_loss_or_doubling(spark, small_folder, arriving):
