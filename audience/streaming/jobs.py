@@ -29,10 +29,9 @@ from audience.plans.gender import NAIVE_BAYES, load_gender, naive_bayes_sql, tra
 from audience.plans.ingest import ACCEPTED_LINES_SQL, INGEST_LOG_FILES_SQL, read_accepted, read_quarantine
 from audience.session import job_folder
 from audience.sources.tables import LOG_LINES
-from audience.streaming.sources import line_stream
+from audience.streaming.sources import line_stream, table_stream_source
 from audience.tasks import GENDER_TASK
 
-TABLE_FILES = f"{LOG_LINES}.parquet"
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, once: bool, partition_by=None) -> StreamingQuery:
@@ -148,21 +147,24 @@ def _await(queries) -> None:
 def ingest_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's log lines through ingestion to completion; read the result."""
     target = job_folder(spark, "ingest-stream")
-    _await(start_ingest_stream(spark, folder, target, file_pattern=TABLE_FILES))
+    source, pattern = table_stream_source(spark, folder, LOG_LINES)
+    _await(start_ingest_stream(spark, source, target, file_pattern=pattern))
     return read_ingested(spark, target)
 
 
 def label_coverage_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's log lines through the running coverage counts; read them."""
     target = job_folder(spark, "coverage-stream")
-    _await(start_coverage_stream(spark, folder, target, file_pattern=TABLE_FILES))
+    source, pattern = table_stream_source(spark, folder, LOG_LINES)
+    _await(start_coverage_stream(spark, source, target, file_pattern=pattern))
     return read_coverage(spark, target)
 
 
 def score_gender_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's gender lines through the fixed Naive Bayes model; read the scores."""
     target = job_folder(spark, "score-stream")
-    _await(start_scoring_stream(spark, folder, folder, target, file_pattern=TABLE_FILES))
+    source, pattern = table_stream_source(spark, folder, LOG_LINES)
+    _await(start_scoring_stream(spark, folder, source, target, file_pattern=pattern))
     return read_scores(spark, target)
 
 

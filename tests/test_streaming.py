@@ -91,3 +91,13 @@ def test_scoring_stream_restarts_without_repeats(spark, small_folder, arriving):
 )
 def test_stream_jobs_over_table_folder(spark, odd_folder, job, sql):
     assert_same_rows(job(spark, odd_folder), odd_folder, sql)
+
+
+def test_table_stored_as_a_folder_streams_too(spark, small_folder, tmp_path):
+    from audience.sources.tables import table_path
+
+    folder = str(tmp_path / "tables")
+    spark.read.parquet(table_path(small_folder, "log_lines")).repartition(3).write.parquet(
+        table_path(folder, "log_lines")
+    )
+    assert_same_rows(S.ingest_log_stream(spark, folder), small_folder, S.INGEST_LOG_STREAM_SQL)
