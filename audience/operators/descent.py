@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audience.functions.literals import double_array
 from audience.operators.encoding import Encoding
 
 LOGISTIC = "logistic"
@@ -66,10 +67,14 @@ def gradient_sums(vectors: DataFrame, encoding: Encoding, weights, loss: str) ->
 
 def gradient_sums_many(vectors: DataFrame, encoding: Encoding, models) -> list[dict[int, float]]:
     """Gradient sums of several ``(weights, loss)`` models in one pass over ``vectors``."""
-    residuals = [residual(loss, encoding.margin(w), F.col("label")) for w, loss in models]
+    weights = [double_array(w).alias(f"__w{i}") for i, (w, _) in enumerate(models)]
+    with_weights = vectors.select("*", *weights)
+    residuals = [
+        residual(loss, encoding.margin_by_name(f"__w{i}"), F.col("label")) for i, (_, loss) in enumerate(models)
+    ]
     names = [f"value_{i}" for i in range(len(models))]
     sums = (
-        encoding.exploded_slots(vectors, scales=residuals)
+        encoding.exploded_slots(with_weights, scales=residuals)
         .groupBy("slot")
         .agg(*[F.sum(n).alias(n) for n in names])
         .collect()

@@ -26,6 +26,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience.functions.literals import double_array, long_array
 from audience.operators.rows import prepared_rows
 from audience.schema import VIEWTIME_BINS
 from audience.tasks import FEATURE_BLOCKS, NUMBER, TEXT, Block, Task
@@ -86,6 +87,7 @@ class Encoding:
     levels: dict
     training_rows: int
     broadcast_levels: int = field(default=BROADCAST_LEVELS, compare=False)
+    _columns: dict = field(default_factory=dict, compare=False, repr=False)
 
     # ----- layout -------------------------------------------------------------
 
@@ -139,8 +141,7 @@ class Encoding:
         """``(__level, slot_<block>)`` built on the JVM from a range and a literal array."""
         first = self.offset(block.name)
         levels = list(self.levels[block.name])
-        key_type = "string" if block.kind == TEXT else "bigint"
-        keys = F.lit(levels).cast(f"array<{key_type}>")
+        keys = F.lit(levels).cast("array<string>") if block.kind == TEXT else long_array(levels)
         table = spark.range(len(levels), numPartitions=1).select(
             F.get(keys, F.col("id").cast("int")).alias("__level"),
             (F.col("id") + F.lit(first)).cast("int").alias(f"slot_{block.name}"),
@@ -196,30 +197,43 @@ class Encoding:
         w = [float(x) for x in weights]
         if len(w) != self.width:
             raise ValueError(f"expected {self.width} weights, got {len(w)}")
-        # Every weight is read from one array literal, which generated code keeps as
-        # a single object: successive weight vectors then reuse the same compiled code.
-        array = F.lit(w)
-        terms = [F.get(array, F.lit(slot)) * value for slot, value in self.value_terms()]
-        terms += [F.coalesce(F.get(array, F.col(c)), F.lit(0.0)) for c in self.slot_columns]
-        return reduce(lambda a, b: a + b, terms)
+        return self.margin_of(double_array(w))
 
-    def slot_values(self, scale: Column | None = None) -> Column:
-        """Array of ``(slot, value)`` structs of a slot-form row; unseen levels have a NULL slot.
+    def margin_of(self, weights: Column) -> Column:
+        """``w · x`` with the weights read from an ``array<double>`` column or literal.
 
-        With ``scale`` every value is multiplied by it, which turns a per-row
-        residual into that row's gradient contributions.
+        Every weight is looked up in that one array, so successive weight vectors
+        reuse the same generated code.
         """
-        def times(v: Column) -> Column:
-            return v if scale is None else v * scale
+        terms = [F.get(weights, F.lit(slot)) * value for slot, value in self.value_terms()]
+        terms += [F.coalesce(F.get(weights, F.col(c)), F.lit(0.0)) for c in self.slot_columns]
+        return reduce(lambda a, b: a + b, terms)
 
-        entries = [
-            F.struct(F.lit(slot).cast("int").alias("slot"), times(value).alias("value"))
-            for slot, value in self.value_terms()
-        ]
-        entries += [
-            F.struct(F.col(c).alias("slot"), times(F.lit(1.0)).alias("value")) for c in self.slot_columns
-        ]
-        return F.array(*entries)
+    def margin_by_name(self, column: str) -> Column:
+        """``margin_of`` a named weight-array column, built once and reused."""
+        key = ("margin", column)
+        if key not in self._columns:
+            self._columns[key] = self.margin_of(F.col(column))
+        return self._columns[key]
+
+    def _entries(self, factors: int) -> Column:
+        """Array of ``(slot, value...)`` structs per row, values multiplied by the
+        ``__scale_i`` columns when ``factors`` > 0; built once per factor count."""
+        key = ("entries", factors)
+        if key not in self._columns:
+            names = [f"value_{i}" for i in range(factors)] if factors else ["value"]
+            base = [(F.lit(slot), value) for slot, value in self.value_terms()]
+            base += [(F.col(c), F.lit(1.0)) for c in self.slot_columns]
+            entries = []
+            for slot, value in base:
+                fields = [slot.cast("int").alias("slot")]
+                if factors:
+                    fields += [(value * F.col(f"__scale_{i}")).alias(name) for i, name in enumerate(names)]
+                else:
+                    fields.append(value.alias("value"))
+                entries.append(F.struct(*fields))
+            self._columns[key] = F.array(*entries)
+        return self._columns[key]
 
     def exploded_slots(
         self,
@@ -230,32 +244,25 @@ class Encoding:
     ) -> DataFrame:
         """One row per non-zero ``(slot, value)`` entry of each slot-form row.
 
-        ``scale`` multiplies every value (column ``value``); ``scales`` gives several
-        factors at once (columns ``value_0``, ``value_1``, ...). Factors are evaluated
-        once per row, in a projection below the explode, so an expensive per-row
-        factor (such as a residual) is not repeated per entry.
+        ``scale`` multiplies every value (column ``value``); several ``scales`` give
+        columns ``value_0``, ``value_1``, ... Factors are evaluated once per row, in
+        a projection below the explode, so an expensive per-row factor (such as a
+        residual) is not repeated per entry.
         """
         factors = list(scales) if scales else ([scale] if scale is not None else [])
         cols = [F.col(c) for c in keep] + [F.col(c) for c in self.task.value_columns] + [
             F.col(c) for c in self.slot_columns
         ]
         cols += [f.alias(f"__scale_{i}") for i, f in enumerate(factors)]
-        projected = vectors.select(*cols)
-        names = [f"value_{i}" for i in range(len(factors))] if scales else ["value"]
-        base = [(slot, value) for slot, value in self.value_terms()]
-        base += [(F.col(c), F.lit(1.0)) for c in self.slot_columns]
-        entries = []
-        for slot, value in base:
-            fields = [(slot if isinstance(slot, Column) else F.lit(slot)).cast("int").alias("slot")]
-            if factors:
-                fields += [(value * F.col(f"__scale_{i}")).alias(name) for i, name in enumerate(names)]
-            else:
-                fields.append(value.alias("value"))
-            entries.append(F.struct(*fields))
+        inner = [f"value_{i}" for i in range(len(factors))] if factors else ["value"]
+        outer = inner if scales else ["value"]
+        out = [F.col(c) for c in keep] + [F.col("e.slot").alias("slot")]
+        out += [F.col(f"e.{a}").alias(b) for a, b in zip(inner, outer)]
         return (
-            projected.select(*[F.col(c) for c in keep], F.explode(F.array(*entries)).alias("e"))
+            vectors.select(*cols)
+            .select(*[F.col(c) for c in keep], F.explode(self._entries(len(factors))).alias("e"))
             .where(F.col("e.slot").isNotNull())
-            .select(*[F.col(c) for c in keep], F.col("e.slot").alias("slot"), *[F.col(f"e.{n}").alias(n) for n in names])
+            .select(*out)
         )
 
     def wide_indicators(self) -> list[Column]:

@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience.functions.literals import double_array, long_array
 from audience.operators import rows
 from audience.operators.encoding import Encoding, fit_encoding
 from audience.operators.logistic import fit_logistic_lbfgs, ml_vectors
@@ -43,7 +44,7 @@ class AgeModel:
         vectors = ml_vectors(slot_rows, self.encoding, keep=keep)
         scored = self.model.transform(vectors)
         return scored.withColumn(
-            "predicted_age", F.get(F.lit(list(self.ages)), F.col("prediction").cast("int")).cast("int")
+            "predicted_age", F.get(long_array(self.ages), F.col("prediction").cast("int")).cast("int")
         )
 
     def predictions(self) -> DataFrame:
@@ -63,7 +64,7 @@ class AgeModel:
         keep = tuple(LOG_COLUMNS)
         vectors = ml_vectors(valid.withColumn("label", F.lit(0.0)), self.encoding, keep=keep)
         scored = self.model.transform(vectors).withColumn(
-            "predicted_age", F.get(F.lit(list(self.ages)), F.col("prediction").cast("int")).cast("int")
+            "predicted_age", F.get(long_array(self.ages), F.col("prediction").cast("int")).cast("int")
         )
         return scored.select(
             *[F.coalesce(F.col("age"), F.col("predicted_age")).alias("age") if c == "age" else F.col(c) for c in LOG_COLUMNS],
@@ -72,7 +73,7 @@ class AgeModel:
 
 
 def _label_index(ages: tuple[int, ...]) -> Column:
-    return (F.array_position(F.lit(list(ages)), F.col("label").cast("int")) - F.lit(1)).cast("double")
+    return (F.array_position(long_array(ages), F.col("label").cast("bigint")) - F.lit(1)).cast("double")
 
 
 def train_age_model(spark: SparkSession, folder: str, max_iter: int = LBFGS_ITERATIONS) -> AgeModel:
@@ -100,9 +101,9 @@ def fit_age_multinomial(spark: SparkSession, folder: str) -> DataFrame:
     width = fitted.encoding.width
     n = len(values)
     return spark.range(n, numPartitions=1).select(
-        F.get(F.lit(list(fitted.ages)), (F.col("id") / width).cast("int")).cast("int").alias("age"),
+        F.get(long_array(fitted.ages), (F.col("id") / width).cast("int")).cast("int").alias("age"),
         (F.col("id") % width).cast("int").alias("slot"),
-        F.get(F.lit(values), F.col("id").cast("int")).alias("weight"),
+        F.get(double_array(values), F.col("id").cast("int")).alias("weight"),
     )
 
 

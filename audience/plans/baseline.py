@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience.functions.literals import double_array
 from audience.functions.numbers import decimal_number
 from audience.functions.rules import known_gender
 from audience.operators.logistic import fit_logistic_lbfgs
@@ -104,7 +105,7 @@ def fit_raw_multinomial(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(len(values), numPartitions=1).select(
         (F.col("id") / width).cast("int").alias("class"),
         (F.col("id") % width).cast("int").alias("slot"),
-        F.get(F.lit(values), F.col("id").cast("int")).alias("weight"),
+        F.get(double_array(values), F.col("id").cast("int")).alias("weight"),
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience.functions.literals import double_array, long_array
 from audience.operators import rows
 from audience.operators.encoding import VIEWTIME, Encoding, fit_encoding
 from audience.plans.log_quality import VALID_AGE_ROWS_SQL, VALID_GENDER_ROWS_SQL
@@ -61,7 +62,7 @@ def viewtime_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1).select(
         F.lit(enc.lo).cast("bigint").alias("lo"),
         F.lit(enc.hi).cast("bigint").alias("hi"),
-        F.lit(list(enc.edges)).cast("array<double>").alias("edges"),
+        double_array(enc.edges).alias("edges"),
     )
 
 
@@ -151,8 +152,8 @@ def viewtime_histogram(spark: SparkSession, folder: str) -> DataFrame:
     uppers = list(enc.edges) + [float(enc.hi)]
     bins = spark.range(VIEWTIME_BINS).select(
         F.col("id").cast("int").alias("bin"),
-        F.get(F.lit(lowers), F.col("id").cast("int")).alias("lower"),
-        F.get(F.lit(uppers), F.col("id").cast("int")).alias("upper"),
+        F.get(double_array(lowers), F.col("id").cast("int")).alias("lower"),
+        F.get(double_array(uppers), F.col("id").cast("int")).alias("upper"),
     )
     return (
         bins.join(F.broadcast(counts), "bin", "left")
@@ -189,7 +190,7 @@ def approx_level_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     result = [(name, estimates[name]) for name in keys] + [(VIEWTIME, VIEWTIME_BINS)]
     return spark.range(len(result), numPartitions=1).select(
         F.get(F.lit([r[0] for r in result]), F.col("id").cast("int")).alias("block"),
-        F.get(F.lit([r[1] for r in result]).cast("array<bigint>"), F.col("id").cast("int")).alias("approx_levels"),
+        F.get(long_array([r[1] for r in result]), F.col("id").cast("int")).alias("approx_levels"),
     )
 
 
