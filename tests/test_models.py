@@ -155,3 +155,32 @@ def test_metric_examples(spark):
     assert sorted(r["record_id"] for r in misclassified(pairs, "age", "predicted_age").collect()) == [2, 3]
     none_wrong = error_summary(pairs.where(F.col("age") == F.col("predicted_age")), "age", "predicted_age").first()
     assert none_wrong["legacy_score"] is None
+
+
+def test_no_rows_to_fill_gives_empty_results(spark, tmp_path):
+    import os
+
+    from audience.sources.tables import table_path
+    from tests.test_log_quality import _log, _row
+
+    folder = str(tmp_path / "tables")
+    _log(spark, [_row(1, gender=1), _row(2, gender=2, region="7"), _row(3, gender=1, viewtime=12.5)]).write.parquet(
+        table_path(folder, "gender_log")
+    )
+    assert G.impute_gender_naive_bayes(spark, folder).count() == 0
+    target = str(tmp_path / "predictions")
+    assert G.write_gender_predictions_to(spark, folder, target).count() == 0
+    texts = [open(os.path.join(target, n)).read() for n in os.listdir(target) if n.endswith(".csv")]
+    assert texts and all(t == "INDEX,GENDER\n" for t in texts)
+    filled = G.fill_gender_in_log(spark, folder)
+    assert filled.count() == 3 and filled.where("imputed").count() == 0
+
+
+def test_no_training_rows_is_an_error(spark, tmp_path):
+    from audience.sources.tables import table_path
+    from tests.test_log_quality import _log, _row
+
+    folder = str(tmp_path / "tables")
+    _log(spark, [_row(1, gender=None), _row(2, gender=3)]).write.parquet(table_path(folder, "gender_log"))
+    with pytest.raises(ValueError, match="no training rows"):
+        G.training_accuracy(spark, folder)
