@@ -30,11 +30,9 @@ def reusable(df: DataFrame, checkpoint: bool = False) -> DataFrame:
 
     A reliable checkpoint cuts the lineage, so a lost executor recomputes its cached
     blocks from the checkpoint files rather than from the source scan and joins.
-    Inputs with fewer partitions than the cluster has cores are spread out first,
-    so that every pass over them (a training step, say) uses every core; larger
-    inputs keep their partitioning.
+    Partitioning is kept as it is: sources are spread when they are read (see
+    ``spread``), so derived frames already use every core.
     """
-    df = spread(df)
     if checkpoint:
         checkpoint_folder(df.sparkSession)
         df = df.checkpoint(eager=True)
