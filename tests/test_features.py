@@ -82,3 +82,24 @@ def test_unseen_level_gives_zero_block(spark):
     assert len(row["f"]) == enc.width
     first = enc.offset("region")
     assert row["f"][first:first + 2] == [0.0, 0.0]
+
+
+def test_wide_table_matches_pandas_get_dummies(spark, small_folder):
+    import pandas as pd
+
+    table = Q.gender_feature_table(spark, small_folder).toPandas()
+    training = spark.read.parquet(f"{small_folder}/gender_log.parquet")
+    from audience.operators import rows as R
+
+    raw = R.prepared_rows(R.labeled_rows(training, GENDER_TASK)).select("record_id", "education", "genre3", "weekday").toPandas()
+    by_id = table.sort_values("record_id", kind="stable").reset_index(drop=True)
+    raw = raw.sort_values("record_id", kind="stable").reset_index(drop=True)
+    # rows repeat, so compare block sums per record id, which do not depend on row order
+    for column in ("education", "genre3", "weekday"):
+        values = raw[column].fillna("") if column == "education" else raw[column]
+        dummies = pd.get_dummies(values, prefix=column, prefix_sep="#").astype(int)
+        dummies["record_id"] = raw["record_id"]
+        expected = dummies.groupby("record_id").sum().sort_index()
+        ours = by_id[["record_id"] + list(expected.columns)].groupby("record_id").sum().sort_index()
+        assert list(ours.columns) == list(expected.columns)
+        assert (ours.values == expected.values).all()
