@@ -17,8 +17,7 @@ restarts where it left off:
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,9 +103,13 @@ def read_coverage(spark: SparkSession, target: str) -> DataFrame:
     """Current counts: for each key, its update from the latest batch."""
     updates = f"{target}/updates"
     schema = "task string, view_date date, lines bigint, missing bigint, batch_id bigint"
-    if not os.path.isdir(updates) and not updates.startswith(("s3", "gs", "hdfs", "abfs")):
+    try:
+        log = spark.read.schema(schema).parquet(updates)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has produced counts yet.
         return spark.createDataFrame([], schema).drop("batch_id")
-    log = spark.read.schema(schema).parquet(updates)
     latest = F.max_by(F.struct("lines", "missing"), "batch_id")
     return log.groupBy("task", "view_date").agg(latest.alias("c")).select(
         "task", "view_date", F.col("c.lines").alias("lines"), F.col("c.missing").alias("missing")
