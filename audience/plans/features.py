@@ -19,7 +19,7 @@ from audience.operators.encoding import VIEWTIME, Encoding, fit_encoding
 from audience.plans.log_quality import VALID_AGE_ROWS_SQL, VALID_GENDER_ROWS_SQL
 from audience.schema import VIEWTIME_BINS
 from audience.sources.tables import age_log, gender_log
-from audience.tasks import AGE_TASK, FEATURE_BLOCKS, GENDER_TASK, NUMBER, TEXT, Task
+from audience.tasks import AGE_TASK, FEATURE_BLOCKS, GENDER_TASK, TEXT, Task
 
 # Relative standard deviation of the cardinality sketches, and the estimate under
 # which a block is counted exactly instead.
