@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience.functions.dates import compact_date
-from audience.functions.rules import known_gender
+from audience.functions.rules import known_age, known_gender
 from audience.schema import LOG_COLUMNS, TEXT_CATEGORY_COLUMNS
 
 
@@ -26,9 +26,10 @@ def level_counts(log: DataFrame, columns=TEXT_CATEGORY_COLUMNS) -> DataFrame:
 
 
 def label_coverage_by_day(log: DataFrame, target: str = "gender") -> DataFrame:
-    """Per real viewing day: rows, and how many have the target known, missing or junk."""
+    """Per real viewing day: rows, and how many have the target (gender or age) known,
+    missing or junk."""
     day = compact_date("view_date")
-    known = known_gender(target) if target == "gender" else F.col(target).between(0, 99)
+    known = known_gender(target) if target == "gender" else known_age(target)
     return (
         log.select(day.alias("view_day"), F.col(target).alias("t"), known.alias("known"))
         .where(F.col("view_day").isNotNull())

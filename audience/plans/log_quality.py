@@ -100,6 +100,30 @@ WHERE view_day IS NOT NULL
 GROUP BY view_day
 """
 
+AGE_LABEL_COVERAGE_BY_DAY_SQL = f"""
+SELECT view_day, count(*) AS rows,
+       count(*) FILTER (WHERE age BETWEEN 0 AND 99) AS known,
+       count(*) FILTER (WHERE age IS NULL) AS missing,
+       count(*) FILTER (WHERE age IS NOT NULL AND age NOT BETWEEN 0 AND 99) AS junk,
+       count(*) FILTER (WHERE age IS NULL) / count(*) AS missing_share
+FROM (SELECT {_DUCKDB_DAY} AS view_day, age FROM age_log)
+WHERE view_day IS NOT NULL
+GROUP BY view_day
+"""
+
+REJECT_INVALID_AGE_ROWS_SQL = f"""
+SELECT record_id, reason FROM (
+  SELECT record_id,
+         CASE WHEN {_DUCKDB_DAY} IS NULL THEN 'bad_date'
+              WHEN viewtime IS NULL THEN 'no_viewtime'
+              WHEN genre IS NULL THEN 'no_genre'
+              WHEN gender IS NULL OR gender NOT IN (1, 2) THEN 'bad_gender'
+              WHEN age IS NOT NULL AND age NOT BETWEEN 0 AND 99 THEN 'bad_age'
+         END AS reason
+  FROM age_log)
+WHERE reason IS NOT NULL
+"""
+
 PARSE_VIEW_DATE_SQL = f"""
 SELECT record_id, {_DUCKDB_DAY} AS view_day, {_DUCKDB_DAY} IS NOT NULL AS date_ok FROM gender_log
 """
@@ -242,3 +266,13 @@ def gender_share_by_genre_day(spark: SparkSession, folder: str) -> DataFrame:
 def age_profile_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, least and greatest known age per occupation level."""
     return profiles.age_profile_by_occupation(rows.labeled_rows(age_log(spark, folder), AGE_TASK))
+
+
+def age_label_coverage_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewing day of the age log: age known (0 to 99), missing or junk."""
+    return profiles.label_coverage_by_day(age_log(spark, folder), "age")
+
+
+def reject_invalid_age_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Age-log rows that cannot enter the age task, with the first rule broken."""
+    return rows.rejected_rows(age_log(spark, folder), AGE_TASK).select("record_id", "reason")

@@ -28,6 +28,8 @@ CASES = [
     (Q.truncate_viewtime, Q.TRUNCATE_VIEWTIME_SQL),
     (Q.gender_share_by_genre_day, Q.GENDER_SHARE_BY_GENRE_DAY_SQL),
     (Q.age_profile_by_occupation, Q.AGE_PROFILE_BY_OCCUPATION_SQL),
+    (Q.age_label_coverage_by_day, Q.AGE_LABEL_COVERAGE_BY_DAY_SQL),
+    (Q.reject_invalid_age_rows, Q.REJECT_INVALID_AGE_ROWS_SQL),
 ]
 
 
