@@ -11,6 +11,7 @@ restarts where it left off:
   batch's updated counts, tagged with the batch id, to an update log. The current
   counts are the latest update per key; a replayed batch rewrites identical rows,
   so nothing is lost or doubled;
+* quarantine counts per file and reason are kept the same way;
 * gender scoring fits Naive Bayes once on the typed gender log and appends a
   prediction for every arriving gender line whose gender is empty.
 """
@@ -25,7 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from audience.operators import lines as L
 from audience.plans.features import task_sql_prefix
 from audience.plans.gender import NAIVE_BAYES, load_gender, naive_bayes_sql, train
-from audience.plans.ingest import ACCEPTED_LINES_SQL, INGEST_LOG_FILES_SQL, read_accepted, read_quarantine
+from audience.plans.ingest import (
+    ACCEPTED_LINES_SQL,
+    INGEST_LOG_FILES_SQL,
+    QUARANTINE_SUMMARY_SQL,
+    read_accepted,
+    read_quarantine,
+)
 from audience.session import job_folder
 from audience.sources.tables import LOG_LINES
 from audience.streaming.sources import line_stream, table_stream_source
@@ -75,16 +82,9 @@ def _coverage_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_coverage_stream(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
-    once: bool = True,
-) -> StreamingQuery:
-    """Start the running label-coverage counts, logging updates under ``target/updates``."""
-    counts = _coverage_counts(line_stream(spark, source, file_pattern, max_files_per_trigger))
+def _start_running_counts(counts: DataFrame, target: str, name: str, once: bool) -> StreamingQuery:
+    """Keep ``counts`` (a streaming aggregation) in the state store and append each
+    batch's updated rows, tagged with the batch id, to ``target/updates``."""
     updates = f"{target}/updates"
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
@@ -92,28 +92,65 @@ def start_coverage_stream(
 
     writer = (
         counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{target}/_checkpoints/coverage")
+        .option("checkpointLocation", f"{target}/_checkpoints/{name}")
         .foreachBatch(append_updates)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_coverage(spark: SparkSession, target: str) -> DataFrame:
+def _read_running_counts(spark: SparkSession, target: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """Current counts: for each key, its update from the latest batch."""
     updates = f"{target}/updates"
-    schema = "task string, view_date date, lines bigint, missing bigint, batch_id bigint"
+    full = f"{schema}, batch_id bigint"
     try:
-        log = spark.read.schema(schema).parquet(updates)
+        log = spark.read.schema(full).parquet(updates)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         # No batch has produced counts yet.
-        return spark.createDataFrame([], schema).drop("batch_id")
-    latest = F.max_by(F.struct("lines", "missing"), "batch_id")
-    return log.groupBy("task", "view_date").agg(latest.alias("c")).select(
-        "task", "view_date", F.col("c.lines").alias("lines"), F.col("c.missing").alias("missing")
-    )
+        return spark.createDataFrame([], schema)
+    latest = F.max_by(F.struct(*values), "batch_id")
+    return log.groupBy(*keys).agg(latest.alias("c")).select(*keys, *[F.col(f"c.{v}").alias(v) for v in values])
+
+
+def start_coverage_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+) -> StreamingQuery:
+    """Start the running label-coverage counts, logging updates under ``target/updates``."""
+    counts = _coverage_counts(line_stream(spark, source, file_pattern, max_files_per_trigger))
+    return _start_running_counts(counts, target, "coverage", once)
+
+
+def read_coverage(spark: SparkSession, target: str) -> DataFrame:
+    """Current coverage counts per task and viewing day."""
+    schema = "task string, view_date date, lines bigint, missing bigint"
+    return _read_running_counts(spark, target, ["task", "view_date"], ["lines", "missing"], schema)
+
+
+def start_quarantine_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+) -> StreamingQuery:
+    """Start running counts of quarantined lines per file and reason."""
+    rejected = L.rejected_lines(line_stream(spark, source, file_pattern, max_files_per_trigger))
+    counts = rejected.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    return _start_running_counts(counts, target, "quarantine", once)
+
+
+def read_quarantine_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Current quarantine counts per file and reason."""
+    schema = "source_file string, reason string, lines bigint"
+    return _read_running_counts(spark, target, ["source_file", "reason"], ["lines"], schema)
 
 
 def start_scoring_stream(
@@ -163,6 +200,14 @@ def label_coverage_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_coverage(spark, target)
 
 
+def stream_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's log lines through the running quarantine counts; read them."""
+    target = job_folder(spark, "quarantine-stream")
+    source, pattern = table_stream_source(spark, folder, LOG_LINES)
+    _await(start_quarantine_stream(spark, source, target, file_pattern=pattern))
+    return read_quarantine_counts(spark, target)
+
+
 def score_gender_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's gender lines through the fixed Naive Bayes model; read the scores."""
     target = job_folder(spark, "score-stream")
@@ -175,6 +220,8 @@ def score_gender_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 INGEST_LOG_STREAM_SQL = INGEST_LOG_FILES_SQL
 
+STREAM_QUARANTINE_SUMMARY_SQL = QUARANTINE_SUMMARY_SQL
+
 LABEL_COVERAGE_STREAM_SQL = f"""
 SELECT task, view_date, count(*) AS lines,
        count(*) FILTER (WHERE CASE WHEN task = 'gender' THEN gender IS NULL ELSE age IS NULL END) AS missing

@@ -80,14 +80,24 @@ def test_scoring_stream_restarts_without_repeats(spark, small_folder, arriving):
     assert_same_rows(S.read_scores(spark, out), small_folder, S.SCORE_GENDER_STREAM_SQL)
 
 
+def test_quarantine_stream_restarts_without_loss_or_doubling(spark, small_folder, arriving):
+    paths, landing, out = arriving
+    _stage(paths, landing, range(0, 2))
+    _run(S.start_quarantine_stream(spark, landing, out, max_files_per_trigger=1))
+    _stage(paths, landing, range(2, 4))
+    _run(S.start_quarantine_stream(spark, landing, out, max_files_per_trigger=1))
+    assert_same_rows(S.read_quarantine_counts(spark, out), small_folder, S.STREAM_QUARANTINE_SUMMARY_SQL)
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
         (S.ingest_log_stream, S.INGEST_LOG_STREAM_SQL),
         (S.label_coverage_stream, S.LABEL_COVERAGE_STREAM_SQL),
         (S.score_gender_stream, S.SCORE_GENDER_STREAM_SQL),
+        (S.stream_quarantine_summary, S.STREAM_QUARANTINE_SUMMARY_SQL),
     ],
-    ids=["ingest", "coverage", "scoring"],
+    ids=["ingest", "coverage", "scoring", "quarantine"],
 )
 def test_stream_jobs_over_table_folder(spark, odd_folder, job, sql):
     assert_same_rows(job(spark, odd_folder), odd_folder, sql)
