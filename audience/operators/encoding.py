@@ -87,6 +87,7 @@ class Encoding:
     levels: dict
     training_rows: int
     broadcast_levels: int = field(default=BROADCAST_LEVELS, compare=False)
+    # Column expressions built once per encoding and reused across training steps.
     _columns: dict = field(default_factory=dict, compare=False, repr=False)
 
     # ----- layout -------------------------------------------------------------

@@ -100,11 +100,18 @@ class GenderModel:
 
 
 def train(data: GenderData, trainer: str, vectors: DataFrame | None = None) -> GenderModel:
-    """Train ``trainer`` on the training vectors (materialised here unless given)."""
+    """Train ``trainer`` on the training vectors.
+
+    Unless ``vectors`` are given, they are built here; the iterative trainers get
+    them checkpointed and cached, while Naive Bayes reads them once and needs
+    neither.
+    """
     enc = data.encoding
-    own = vectors is None
+    own = vectors is None and trainer != NAIVE_BAYES
+    if vectors is None:
+        vectors = data.training_vectors()
     if own:
-        vectors = reusable(data.training_vectors(), checkpoint=trainer in (GRADIENT_DESCENT, SVM, LBFGS))
+        vectors = reusable(vectors, checkpoint=True)
     try:
         if trainer == NAIVE_BAYES:
             return GenderModel(trainer, enc, nb=fit_nb_model(vectors, enc))
