@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.llm import ngram_join, packing, secrets, sharding, vector_join
+from audience.llm import archives, decontaminate, main_text, ngram_join, packing, secrets, sharding, vector_join
+from audience.session import job_folder
 from audience.sources.tables import read_table
 
 
@@ -33,6 +34,23 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.find_secrets(read_table(spark, folder, "documents")).drop("live")
 
 
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written into web archives in a new shared folder and read back."""
+    archive = job_folder(spark, "archives")
+    archives.write_archives(read_table(spark, folder, "pages"), archive)
+    return archives.read_archives(spark, archive)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items."""
+    return decontaminate.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into token sequences."""
     return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary_file())
