@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.llm import archives, decontaminate, main_text, ngram_join, packing, secrets, sharding, vector_join
+from audience.llm import archives, decontaminate, main_text, ngram_join, packing, secrets, sharding, toxicity, vector_join
 from audience.session import job_folder
 from audience.sources.tables import read_table
 
@@ -34,6 +34,11 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.find_secrets(read_table(spark, folder, "documents")).drop("live")
 
 
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labelled ones."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written into web archives in a new shared folder and read back."""
     archive = job_folder(spark, "archives")
