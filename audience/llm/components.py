@@ -23,7 +23,10 @@ def _toward_minimum(edges: DataFrame, larger_only: bool) -> DataFrame:
     """
     least = edges.groupBy("node").agg(F.min("other").alias("least"))
     least = least.select("node", F.least("node", "least").alias("least"))
-    joined = edges.join(least, "node")
+    # the second key gives the minimums a shuffle of their own after their aggregation;
+    # adaptive execution can split the partition of a hub only between two such shuffles
+    apart = F.xxhash64("node").alias("apart")
+    joined = edges.select("*", apart).join(least.select("*", apart), ["node", "apart"])
     if larger_only:
         moved = joined.where(F.col("other") > F.col("node")).select(F.col("other").alias("a"), F.col("least").alias("b"))
     else:
