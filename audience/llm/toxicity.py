@@ -28,6 +28,7 @@ SAMPLE_TEXTS = 20_000
 MAX_TERMS = 2_000
 STEM_LENGTHS = range(4, 9)
 LEAST_TEXTS = 4
+BROADCAST_FORMS = 500_000
 #: Terms at least this long also match with one edit.
 LEAST_MISSPELLED = 5
 TOXIC_FROM = 0.3
@@ -172,19 +173,39 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return rows.select("id", "text", "toxic")
 
 
-def _terms(sample: DataFrame, totals: tuple[int, int]) -> Lexicon:
-    """Words and beginnings whose surplus in toxic texts is significant among all tested."""
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")))
+def _form_counts(texts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """``(form, words, n)``: how many texts have that many words of a form, or more.
+
+    A form is a word or the beginning of words.
+    """
     forms = [F.struct(F.col("word").alias("term"), F.lit(False).alias("stem"))] + [
         F.when(F.length("word") >= n, F.struct(F.left("word", F.lit(n)).alias("term"), F.lit(True).alias("stem"))) for n in STEM_LENGTHS
     ]
+    found = (
+        texts.select("id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))).alias("word"))
+        .where(F.length("word") >= min(STEM_LENGTHS))
+        .select("id", F.explode(F.array(*forms)).alias("form")).where("form is not null")
+    )
+    if only is not None:
+        found = found.join(only, "form", "left_semi")
+    return (
+        found.groupBy("id", "form").agg(F.least(F.count("*"), F.lit(MOST_WORDS)).cast("int").alias("most"))
+        .select("form", F.explode(F.sequence(F.lit(1), F.col("most"))).alias("words"))
+        .groupBy("form", "words").agg(F.count("*").alias("n"))
+    )
+
+
+def _terms(sample: DataFrame, totals: tuple[int, int]) -> Lexicon:
+    """Words and beginnings whose surplus in toxic texts is significant among all tested."""
+    # forms that are rare in toxic texts can't be terms; they go before clean texts are counted
+    toxic = _form_counts(sample.where("toxic")).withColumnRenamed("n", "t").where(f"t >= {LEAST_TEXTS}").persist()
+    forms = toxic.select("form").distinct()
+    if forms.count() <= BROADCAST_FORMS:
+        forms = F.broadcast(forms)
+    clean = _form_counts(sample.where("not toxic"), forms).withColumnRenamed("n", "c")
     counted = (
-        sample.select("id", "toxic", word.alias("word")).where(F.length("word") >= min(STEM_LENGTHS))
-        .select("id", "toxic", F.explode(F.array(*forms)).alias("form")).where("form is not null")
-        .groupBy("id", "toxic", "form").agg(F.least(F.count("*"), F.lit(MOST_WORDS)).alias("words"))
-        .select("toxic", "form", F.explode(F.sequence(F.lit(1), F.col("words").cast("int"))).alias("words"))
-        .groupBy("form.term", "form.stem", "words").agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("c"))
-        .where(f"t >= {LEAST_TEXTS}").persist()
+        toxic.join(clean, ["form", "words"], "left")
+        .select("form.*", "words", "t", F.coalesce("c", F.lit(0)).alias("c")).persist()
     )
     tested = counted.count()
     all_toxic, all_clean = totals
@@ -197,6 +218,7 @@ def _terms(sample: DataFrame, totals: tuple[int, int]) -> Lexicon:
         .orderBy(F.desc("surplus"), F.desc(F.length("term")), F.desc("stem"), "term", "words").limit(20 * MAX_TERMS).collect()
     )
     counted.unpersist()
+    toxic.unpersist()
     chosen: Lexicon = {}
     for row in best:
         related = any(row["term"].startswith(t) or t.startswith(row["term"]) for t in chosen)
