@@ -17,6 +17,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 
+# The greatest double below 2**63.
+LARGEST = float(2**63 - 2**10)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -48,5 +52,9 @@ def whole_number(text: Column | str) -> Column:
 
 
 def truncate_toward_zero(value: Column | str) -> Column:
-    """A double cut to a whole number toward zero (12.7 gives 12, -12.7 gives -12)."""
-    return _col(value).cast("bigint")
+    """A double cut to a whole number toward zero (12.7 gives 12, -12.7 gives -12).
+
+    Values beyond 64 bits become the outermost ones that fit; NaN becomes NULL.
+    """
+    number = F.nanvl(_col(value).cast("double"), F.lit(None).cast("double"))
+    return F.when(number.isNotNull(), F.greatest(F.lit(-LARGEST), F.least(number, F.lit(LARGEST)))).cast("bigint")

@@ -1,10 +1,11 @@
 """The fitted feature encoder of a task: level lists and viewing-time bins.
 
-Fitting is one aggregation over the training rows: the distinct levels of every
-block (grouped with map-side partial aggregation, so each task ships at most its
-own distinct levels), each carrying the least and greatest truncated viewing time
-and the row count of its rows. Only these parameters reach the driver, and their
-number is checked before they are collected.
+Fitting is one aggregation over the training rows: the distinct levels of every block
+(grouped with map-side partial aggregation, so each task ships at most its own distinct
+levels), each carrying the least and greatest truncated viewing time and the row count of
+its rows. The levels are sorted, numbered and written as a table in the shared folder,
+one partition per block, and rows are encoded by joins with it. Only the number of levels
+per block and the viewing-time range reach the driver.
 
 Encoded rows are held in *slot form*: for every block, the global 0-based slot of
 the row's level (NULL when the level was not seen in training), plus the numeric
@@ -19,28 +20,24 @@ block's level count is under a bound and shuffled otherwise.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from audience.functions.literals import double_array, long_array
+from audience.functions.literals import double_array
 from audience.operators.rows import prepared_rows
 from audience.schema import VIEWTIME_BINS
+from audience.session import checkpoint_folder, job_folder
 from audience.tasks import FEATURE_BLOCKS, NUMBER, TEXT, Block, Task
 
 VIEWTIME = "viewtime"
 CONSTANT = "const"
 
-# Upper bound on the total number of levels brought to the driver when fitting.
-DEFAULT_MAX_LEVELS = 200_000
-
-# Level tables with at most this many rows are broadcast for the lookup join.
-BROADCAST_LEVELS = 100_000
-
-
 def bin_edges(lo: int, hi: int, bins: int = VIEWTIME_BINS) -> tuple[float, ...]:
     """Inner edges of equal-width bins over ``[lo, hi]``, ``k * step + lo`` for k = 1..bins-1.
 
@@ -84,9 +81,10 @@ class Encoding:
     lo: int
     hi: int
     edges: tuple[float, ...]
-    levels: dict
+    widths: dict
     training_rows: int
-    broadcast_levels: int = field(default=BROADCAST_LEVELS, compare=False)
+    # Rows (block, text, number, position): the numbered levels of every block.
+    levels: DataFrame = field(compare=False, repr=False)
     # Column expressions built once per encoding and reused across training steps.
     _columns: dict = field(default_factory=dict, compare=False, repr=False)
 
@@ -100,13 +98,13 @@ class Encoding:
             parts.append((name, offset, 1))
             offset += 1
         for block in self.task.leading_blocks:
-            parts.append((block.name, offset, len(self.levels[block.name])))
-            offset += len(self.levels[block.name])
+            parts.append((block.name, offset, self.widths[block.name]))
+            offset += self.widths[block.name]
         parts.append((VIEWTIME, offset, VIEWTIME_BINS))
         offset += VIEWTIME_BINS
         for block in FEATURE_BLOCKS:
-            parts.append((block.name, offset, len(self.levels[block.name])))
-            offset += len(self.levels[block.name])
+            parts.append((block.name, offset, self.widths[block.name]))
+            offset += self.widths[block.name]
         return parts
 
     @property
@@ -138,31 +136,24 @@ class Encoding:
     def bin_of(self, value: Column) -> Column:
         return bin_number(value, self.edges)
 
-    def _lookup(self, spark: SparkSession, block: Block) -> DataFrame:
-        """``(__level, slot_<block>)`` built on the JVM from a range and a literal array."""
-        first = self.offset(block.name)
-        levels = list(self.levels[block.name])
-        keys = F.lit(levels).cast("array<string>") if block.kind == TEXT else long_array(levels)
-        table = spark.range(len(levels), numPartitions=1).select(
-            F.get(keys, F.col("id").cast("int")).alias("__level"),
-            (F.col("id") + F.lit(first)).cast("int").alias(f"slot_{block.name}"),
+    def _lookup(self, block: Block) -> DataFrame:
+        """``(__level, slot_<block>)``, read from the block's own partition of the level table."""
+        return self.levels.where(F.col("block") == block.name).select(
+            F.col(block.kind).alias("__level"),
+            (F.col("position") + F.lit(self.offset(block.name))).cast("int").alias(f"slot_{block.name}"),
         )
-        if len(levels) <= self.broadcast_levels:
-            table = F.broadcast(table)
-        return table
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the slot-form columns to log rows (derived columns are added as needed)."""
         if "viewtime_min" not in rows.columns:
             rows = prepared_rows(rows)
-        spark = rows.sparkSession
         out = rows.withColumn(
             f"slot_{VIEWTIME}", (F.lit(self.offset(VIEWTIME)) + self.bin_of(F.col("viewtime_min"))).cast("int")
         )
         for block in self.task.blocks:
             out = (
                 out.withColumn("__level", block.key())
-                .join(self._lookup(spark, block), on="__level", how="left")
+                .join(self._lookup(block), on="__level", how="left")
                 .drop("__level")
             )
         return out
@@ -266,37 +257,74 @@ class Encoding:
             .select(*out)
         )
 
+    def level_values(self, block: Block) -> list:
+        """The levels of one block in order, for tables that have a column for each."""
+        found = self.levels.where(F.col("block") == block.name).orderBy("position").select(block.kind).collect()
+        return [row[0] for row in found]
+
     def wide_indicators(self) -> list[Column]:
-        """One 0/1 column per indicator slot, named ``block#level``."""
-        cols = []
+        """One 0/1 column per indicator slot, named ``block#level``.
+
+        Names that differ only in case would clash in a saved table; each of those gets
+        its position in the block as a suffix.
+        """
+        blocks = {b.name: b for b in self.task.blocks}
+        named = []
         for name, first, size in self.layout():
             if name == CONSTANT or name in self.task.value_columns:
                 continue
-            slot_col = F.col(f"slot_{name}")
-            labels = range(size) if name == VIEWTIME else self.levels[name]
-            for k, level in enumerate(labels):
-                cols.append(
-                    F.coalesce((slot_col == F.lit(first + k)).cast("int"), F.lit(0)).alias(f"{name}#{level}")
-                )
+            labels = range(size) if name == VIEWTIME else self.level_values(blocks[name])
+            named += [(f"{name}#{level}", name, first + k, k) for k, level in enumerate(labels)]
+        alike = Counter(column.lower() for column, *_ in named)
+        taken = set(alike)
+        cols = []
+        for column, name, slot, k in named:
+            if alike[column.lower()] > 1:
+                column = f"{column}~{k}"
+                while column.lower() in taken:
+                    column += "~"
+                taken.add(column.lower())
+            cols.append(F.coalesce((F.col(f"slot_{name}") == F.lit(slot)).cast("int"), F.lit(0)).alias(column))
         return cols
 
-    def level_table(self, spark: SparkSession) -> DataFrame:
+    def level_table(self) -> DataFrame:
         """``(block, level, position)`` with level as text, NULL for the blank level."""
-        rows = []
-        for block in FEATURE_BLOCKS + self.task.leading_blocks:
-            for pos, level in enumerate(self.levels[block.name]):
-                text = (level if level != "" else None) if block.kind == TEXT else str(level)
-                rows.append((block.name, text, pos))
-        schema = "block string, level string, position int"
-        return spark.createDataFrame(rows, schema)
+        level = F.coalesce(F.nullif("text", F.lit("")), F.col("number").cast("string"))
+        return self.levels.select("block", level.alias("level"), F.col("position").cast("int").alias("position"))
 
 
-def fit_encoding(training: DataFrame, task: Task, max_levels: int = DEFAULT_MAX_LEVELS) -> Encoding:
+def fit_bins(training: DataFrame) -> tuple[int, int, tuple[float, ...]]:
+    """``(least, greatest, inner edges)`` of the training rows' truncated viewing times."""
+    lo, hi = training.agg(F.min("viewtime_min"), F.max("viewtime_min")).first()
+    if lo is None:
+        raise ValueError("there are no training rows")
+    return int(lo), int(hi), bin_edges(int(lo), int(hi))
+
+
+def _numbered(levels: DataFrame) -> DataFrame:
+    """Add each level's ``position`` in its block, without gathering a block in one task.
+
+    Levels are sorted over all partitions; a level's position is its place in its
+    partition plus the number of the block's levels in earlier ones. Text sorts by code
+    point ("10" before "2", the blank level first), numbers by value.
+    """
+    order = ["block", "text", F.asc_nulls_last("number")]
+    checkpoint_folder(levels.sparkSession)
+    placed = (
+        levels.orderBy(*order)
+        .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")).checkpoint()
+    )
+    # one row per block and partition
+    parts = placed.groupBy("block", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("block").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("block", "part", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(before, ["block", "part"]).withColumn("position", F.col("before") + F.col("place") - F.col("first"))
+
+
+def fit_encoding(training: DataFrame, task: Task) -> Encoding:
     """Fit levels and viewing-time bins of ``task`` on its training rows.
 
-    Raises ``ValueError`` when there are no training rows, or when the blocks hold
-    more than ``max_levels`` levels in total (the vectors would be too wide to
-    train on as one model).
+    Raises ``ValueError`` when there are no training rows.
     """
     if "viewtime_min" not in training.columns:
         training = prepared_rows(training)
@@ -310,41 +338,32 @@ def fit_encoding(training: DataFrame, task: Task, max_levels: int = DEFAULT_MAX_
                 (key if block.kind == NUMBER else F.lit(None).cast("bigint")).alias("number"),
             )
         )
-    # One pass: distinct levels of every block, each carrying the viewing-time range
-    # and row count of its rows, so that the bin range comes from the same job.
     pairs = (
         training.select(F.explode(F.array(*entries)).alias("p"), "viewtime_min")
         .groupBy("p.block", "p.text", "p.number")
         .agg(F.min("viewtime_min").alias("lo"), F.max("viewtime_min").alias("hi"), F.count(F.lit(1)).alias("n"))
     )
-    found = pairs.limit(max_levels + 1).collect()
+    spark = training.sparkSession
+    folder = job_folder(spark, "levels")
+    _numbered(pairs).select("block", "text", "number", "position", "lo", "hi", "n").write.partitionBy("block").parquet(folder)
+    schema = "text string, number bigint, position bigint, lo bigint, hi bigint, n bigint, block string"
+    table = spark.read.schema(schema).parquet(folder)
+    found = {
+        row["block"]: row
+        for row in table.groupBy("block").agg(
+            F.count_if(F.col("text").isNotNull() | F.col("number").isNotNull()).alias("width"),
+            F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"),
+        ).collect()
+    }
     if not found:
         raise ValueError(f"the {task.name} task has no training rows")
-    if len(found) > max_levels:
-        raise ValueError(
-            f"the {task.name} task has more than {max_levels} category levels; "
-            "raise max_levels if vectors this wide are intended"
-        )
-    levels: dict = {b.name: [] for b in task.blocks}
-    kinds = {b.name: b.kind for b in task.blocks}
-    first_block = task.blocks[0].name
-    rows_seen = 0
-    for row in found:
-        value = row["text"] if kinds[row["block"]] == TEXT else row["number"]
-        if value is not None:
-            levels[row["block"]].append(value)
-        if row["block"] == first_block:
-            rows_seen += row["n"]
-    # Text sorts by code point, which is the byte order of UTF-8 (so "10" < "2" and
-    # the blank level "" first); numbers sort numerically.
-    sorted_levels = {name: tuple(sorted(values)) for name, values in levels.items()}
-    lo = int(min(r["lo"] for r in found))
-    hi = int(max(r["hi"] for r in found))
+    lo, hi = int(min(r["lo"] for r in found.values())), int(max(r["hi"] for r in found.values()))
     return Encoding(
         task=task,
         lo=lo,
         hi=hi,
         edges=bin_edges(lo, hi),
-        levels=sorted_levels,
-        training_rows=int(rows_seen),
+        widths={b.name: int(found[b.name]["width"]) for b in task.blocks},
+        training_rows=int(found[task.blocks[0].name]["n"]),
+        levels=table.where(F.coalesce(F.col("text"), F.col("number").cast("string")).isNotNull()).select("block", "text", "number", "position"),
     )

@@ -8,30 +8,12 @@ from pyspark.sql import DataFrame
 from audience.session import checkpoint_folder
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it has fewer partitions than cores.
-
-    A small table stored as a single Parquet row group arrives as one partition,
-    which would run every per-row step in a single task. Large inputs already have
-    at least one partition per core and are returned unchanged, so their plans keep
-    every pushed-down filter and no shuffle is added. Streaming inputs are returned
-    unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def reusable(df: DataFrame, checkpoint: bool = False) -> DataFrame:
     """Cache ``df``; with ``checkpoint`` first write it to the shared checkpoint folder.
 
     A reliable checkpoint cuts the lineage, so a lost executor recomputes its cached
     blocks from the checkpoint files rather than from the source scan and joins.
-    Partitioning is kept as it is: sources are spread when they are read (see
-    ``spread``), so derived frames already use every core.
+    Partitioning is kept as it is.
     """
     if checkpoint:
         checkpoint_folder(df.sparkSession)

@@ -13,18 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.functions.literals import double_array, long_array
+from audience.functions.literals import double_array
 from audience.operators import rows
-from audience.operators.encoding import VIEWTIME, Encoding, fit_encoding
+from audience.operators.encoding import VIEWTIME, Encoding, bin_number, fit_bins, fit_encoding
 from audience.plans.log_quality import VALID_AGE_ROWS_SQL, VALID_GENDER_ROWS_SQL
 from audience.schema import VIEWTIME_BINS
 from audience.sources.tables import age_log, gender_log
 from audience.tasks import AGE_TASK, FEATURE_BLOCKS, GENDER_TASK, TEXT, Task
 
-# Relative standard deviation of the cardinality sketches, and the estimate under
-# which a block is counted exactly instead.
-CARDINALITY_RSD = 0.01
-EXACT_BELOW = 10_000
+# Distinct values that a cardinality sketch keeps, as a power of two: counts below it are
+# exact, and the error above it is about 1 / sqrt(2 ** SKETCH_SIZE), or 0.8%.
+SKETCH_SIZE = 14
 
 
 # ----- fitting helpers ------------------------------------------------------------
@@ -53,24 +52,24 @@ def fit_age_encoding(spark: SparkSession, folder: str) -> Encoding:
 
 def category_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered level list of every categorical block of the gender task."""
-    return fit_gender_encoding(spark, folder).level_table(spark)
+    return fit_gender_encoding(spark, folder).level_table()
 
 
 def viewtime_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted range and 23 inner edges of the gender task's viewing-time bins."""
-    enc = fit_gender_encoding(spark, folder)
+    lo, hi, edges = fit_bins(_gender_training(spark, folder))
     return spark.range(1).select(
-        F.lit(enc.lo).cast("bigint").alias("lo"),
-        F.lit(enc.hi).cast("bigint").alias("hi"),
-        double_array(enc.edges).alias("edges"),
+        F.lit(lo).cast("bigint").alias("lo"),
+        F.lit(hi).cast("bigint").alias("hi"),
+        double_array(edges).alias("edges"),
     )
 
 
 def equal_width_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Viewing-time bin of every valid gender-task row, with bins fitted on training rows."""
-    enc = fit_gender_encoding(spark, folder)
+    _, _, edges = fit_bins(_gender_training(spark, folder))
     valid = rows.prepared_rows(rows.valid_rows(gender_log(spark, folder), GENDER_TASK))
-    return valid.select("record_id", "viewtime_min", enc.bin_of(F.col("viewtime_min")).alias("bin"))
+    return valid.select("record_id", "viewtime_min", bin_number(F.col("viewtime_min"), edges).alias("bin"))
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,10 +145,10 @@ def age_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def viewtime_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows per viewing-time bin, every bin listed with its bounds."""
     training = _gender_training(spark, folder)
-    enc = fit_encoding(training, GENDER_TASK)
-    counts = training.groupBy(enc.bin_of(F.col("viewtime_min")).alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
-    lowers = [float(enc.lo)] + list(enc.edges)
-    uppers = list(enc.edges) + [float(enc.hi)]
+    lo, hi, edges = fit_bins(training)
+    counts = training.groupBy(bin_number(F.col("viewtime_min"), edges).alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    lowers = [float(lo)] + list(edges)
+    uppers = list(edges) + [float(hi)]
     bins = spark.range(VIEWTIME_BINS).select(
         F.col("id").cast("int").alias("bin"),
         F.get(double_array(lowers), F.col("id").cast("int")).alias("lower"),
@@ -164,34 +163,16 @@ def viewtime_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def approx_level_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated level count per block, to size vectors before fitting on very large logs.
 
-    One pass computes a HyperLogLog++ sketch per block (one sketch per task is all
-    that is shuffled). Blocks whose estimate is under ``EXACT_BELOW`` are then
-    counted exactly with a map-side partial ``distinct``, which is cheap because
-    they have few levels; estimates of large blocks are kept.
+    One pass computes a theta sketch per block; one sketch per block and task is all
+    that is shuffled.
     """
     training = _gender_training(spark, folder)
-    keys = {b.name: b.key() for b in FEATURE_BLOCKS}
-    sketch = training.agg(
-        *[F.approx_count_distinct(key, CARDINALITY_RSD).alias(name) for name, key in keys.items()]
-    ).first()
-    estimates = {name: int(sketch[name]) for name in keys}
-    small = [name for name, n in estimates.items() if n < EXACT_BELOW]
-    if small:
-        pairs = F.array(*[F.struct(F.lit(n).alias("block"), keys[n].cast("string").alias("level")) for n in small])
-        exact = (
-            training.select(F.explode(pairs).alias("p"))
-            .select("p.block", "p.level")
-            .distinct()
-            .groupBy("block")
-            .count()
-            .collect()
-        )
-        estimates.update({row["block"]: int(row["count"]) for row in exact})
-    result = [(name, estimates[name]) for name in keys] + [(VIEWTIME, VIEWTIME_BINS)]
-    return spark.range(len(result), numPartitions=1).select(
-        F.get(F.lit([r[0] for r in result]), F.col("id").cast("int")).alias("block"),
-        F.get(long_array([r[1] for r in result]), F.col("id").cast("int")).alias("approx_levels"),
-    )
+    # sketches leave out empty text, which here is the blank level
+    keys = {b.name: F.concat(F.lit("="), b.key().cast("string")) for b in FEATURE_BLOCKS}
+    sketches = training.agg(*[F.theta_sketch_agg(key, SKETCH_SIZE).alias(name) for name, key in keys.items()])
+    counts = [F.struct(F.lit(n).alias("block"), F.theta_sketch_estimate(n).alias("approx_levels")) for n in keys]
+    counts.append(F.struct(F.lit(VIEWTIME).alias("block"), F.lit(VIEWTIME_BINS).cast("bigint").alias("approx_levels")))
+    return sketches.select(F.inline(F.array(*counts)))
 
 
 # ----- DuckDB statements ------------------------------------------------------------

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audience.operators.persist import spread
 from audience.schema import LINES_SCHEMA, LOG_SCHEMA
 
 GENDER_LOG = "gender_log"
@@ -30,16 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def gender_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed gender log, spread over all cores when it is small."""
-    return spread(read_table(spark, folder, GENDER_LOG))
+    """The typed gender log."""
+    return read_table(spark, folder, GENDER_LOG)
 
 
 def age_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed age log, spread over all cores when it is small."""
-    return spread(read_table(spark, folder, AGE_LOG))
+    """The typed age log."""
+    return read_table(spark, folder, AGE_LOG)
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines; every line is parsed with several patterns, so small inputs
-    are spread over all cores first."""
-    return spread(read_table(spark, folder, LOG_LINES))
+    """Delivered lines."""
+    return read_table(spark, folder, LOG_LINES)

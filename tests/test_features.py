@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from audience.operators.encoding import bin_edges, bin_number, fit_encoding
 from audience.plans import features as Q
-from audience.tasks import GENDER_TASK
+from audience.tasks import FEATURE_BLOCKS, GENDER_TASK
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -60,7 +60,7 @@ def test_text_levels_sort_as_text_and_blank_first(spark):
     log = _log(spark, [_row(1, education="2"), _row(2, education="10"), _row(3, education=""),
                        _row(4, education=None), _row(5, education=" 2")])
     enc = fit_encoding(log, GENDER_TASK)
-    assert enc.levels["education"] == ("", " 2", "10", "2")
+    assert enc.level_values(FEATURE_BLOCKS[0]) == ["", " 2", "10", "2"]
     assert enc.training_rows == 5
     vectors = enc.slot_vectors(log, label=True).select("record_id", enc.dense_features().alias("f")).collect()
     for row in vectors:
@@ -103,3 +103,44 @@ def test_wide_table_matches_pandas_get_dummies(spark, small_folder):
         ours = by_id[["record_id"] + list(expected.columns)].groupby("record_id").sum().sort_index()
         assert list(ours.columns) == list(expected.columns)
         assert (ours.values == expected.values).all()
+
+
+def _write_log(spark, folder, rows):
+    from tests.test_log_quality import _log
+
+    _log(spark, rows).write.parquet(f"{folder}/gender_log.parquet")
+
+
+def test_very_many_levels(spark, tmp_path):
+    from tests.test_log_quality import _log, _row
+
+    one = _log(spark, [_row(1)])
+    many = one.drop("record_id", "region").crossJoin(
+        spark.range(210_000).select(F.col("id").alias("record_id"), F.format_string("r%06d", "id").alias("region"))
+    )
+    many.select(one.columns).write.parquet(f"{tmp_path}/gender_log.parquet")
+    regions = Q.category_levels(spark, str(tmp_path)).where("block = 'region'")
+    assert regions.count() == 210_000
+    assert regions.where("cast(substring(level, 2) as int) <> position").count() == 0
+    assert len(Q.viewtime_bin_edges(spark, str(tmp_path)).first()["edges"]) == 23
+    slots = Q.one_hot_encode(spark, str(tmp_path)).where("block = 'region'")
+    assert slots.where("slot = record_id and width = 210000").count() == 210_000
+
+
+def test_extreme_viewing_times_go_to_the_end_bins(spark, tmp_path):
+    from tests.test_log_quality import _row
+
+    _write_log(spark, tmp_path, [_row(1, viewtime=0.0), _row(2, viewtime=48.0), _row(3, viewtime=1e30, gender=None),
+                                 _row(4, viewtime=-1e30, gender=None)])
+    bins = {r["record_id"]: r["bin"] for r in Q.equal_width_bins(spark, str(tmp_path)).collect()}
+    assert bins == {1: 0, 2: 23, 3: 23, 4: 0}
+
+
+def test_wide_table_with_levels_that_differ_in_case_can_be_saved(spark, tmp_path):
+    from tests.test_log_quality import _row
+
+    _write_log(spark, tmp_path, [_row(1, region="a"), _row(2, region="A"), _row(3, region="b")])
+    Q.gender_feature_table(spark, str(tmp_path)).write.parquet(f"{tmp_path}/wide")
+    wide = spark.read.parquet(f"{tmp_path}/wide")
+    assert [c for c in wide.columns if c.startswith("region#")] == ["region#A~0", "region#a~1", "region#b"]
+    assert {r["record_id"]: r["region#a~1"] for r in wide.collect()} == {1: 1, 2: 0, 3: 0}
