@@ -5,9 +5,8 @@ read as splittable text, so a large file is spread over many tasks like any othe
 input. Line numbers are exact: every split's lines keep their order within the
 split, a small aggregation counts the lines of each split, and a running sum over
 each file's splits (ordered by their byte offset) gives the number of lines
-before the split. The per-split table has one row per split and is broadcast when
-its checked size allows. The file's modification time stands for the arrival time
-of its lines.
+before the split. The files are scanned once, into a table in the shared folder. A
+file's modification time stands for the arrival time of its lines.
 """
 
 from __future__ import annotations
@@ -15,10 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audience.session import checkpoint_folder
-
-# Per-split offset tables with at most this many rows are broadcast to the lines.
-BROADCAST_SPLITS = 2_000_000
+from audience.session import job_folder
 
 
 def read_delivered_files(spark: SparkSession, folder: str, pattern: str = "*/*.csv") -> DataFrame:
@@ -28,21 +24,22 @@ def read_delivered_files(spark: SparkSession, folder: str, pattern: str = "*/*.c
     end at line feeds, a carriage return before a line feed is dropped, a final
     line feed does not make an extra empty line, and an empty file has no lines.
     """
-    raw = spark.read.text(f"{folder.rstrip('/')}/{pattern}", lineSep="\n").select(
+    scanned = spark.read.text(f"{folder.rstrip('/')}/{pattern}", lineSep="\n").select(
         F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.monotonically_increasing_id().alias("seq"),
     )
+    # A second scan may split the files differently, so lines and counts come from one.
+    stored = job_folder(spark, "delivered-lines")
+    scanned.write.parquet(stored)
+    raw = spark.read.schema(scanned.schema).parquet(stored)
     splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    checkpoint_folder(spark)
     offsets = splits.select(
         "path", "block", "first_seq", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")
-    ).checkpoint(eager=True)
-    if offsets.count() <= BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
+    )
     numbered = raw.join(offsets, ["path", "block"])
     return numbered.select(
         F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1).alias("source_file"),

@@ -97,3 +97,18 @@ def test_ingesting_files_equals_ingesting_the_table(spark, small_folder, tmp_pat
         path.write_text("\n".join(line for _, line in sorted(numbered)) + "\n", encoding="utf-8")
     written = ingest.ingest_delivered_files_to(spark, str(landing), str(tmp_path / "out"))
     assert_same_rows(written, small_folder, ingest.INGEST_LOG_FILES_SQL)
+
+
+def test_line_numbers_survive_a_change_of_parallelism(spark, tmp_path):
+    (tmp_path / "gender").mkdir()
+    text = "".join(f"line {n}\n" for n in range(1, 120_001))
+    (tmp_path / "gender" / "20160104_b000.csv").write_text(text, encoding="utf-8")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "4")
+        read = read_delivered_files(spark, str(tmp_path))
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "16")
+        assert read.where("line = concat('line ', line_no)").count() == read.count() == 120_000
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
