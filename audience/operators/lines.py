@@ -129,8 +129,8 @@ def _parse(split: DataFrame, with_status: bool) -> DataFrame:
         ints["index"].alias("record_id"),
         day.alias("view_date"),
         F.nullif(field(idx["region"]), F.lit("")).alias("region"),
-        gender.cast("int").alias("gender"),
-        age.cast("int").alias("age"),
+        gender.try_cast("int").alias("gender"),
+        age.try_cast("int").alias("age"),
         F.nullif(field(idx["occupation"]), F.lit("")).alias("occupation"),
         F.nullif(field(idx["education"]), F.lit("")).alias("education"),
         F.nullif(field(idx["income"]), F.lit("")).alias("income"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from audience.functions.dates import compact_date
 from audience.operators import lines as L
-from audience.schema import LINE_FIELDS
+from audience.schema import LINE_FIELDS, LINES_SCHEMA
 from audience.session import job_folder
 from audience.sources.tables import log_lines
 from audience.sources.text_files import read_delivered_files
@@ -25,15 +25,14 @@ def read_viewing_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_viewing_log(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Write named fields to ``target/fields`` and set-aside lines to ``target/ragged``."""
+    """Write lines of the wrong width to ``target/ragged``; the named fields of the others."""
     lines = log_lines(spark, folder)
-    L.named_text_fields(lines).write.mode("overwrite").parquet(f"{target}/fields")
     L.ragged_lines(lines).write.mode("overwrite").parquet(f"{target}/ragged")
-    return spark.read.parquet(f"{target}/fields")
+    return L.named_text_fields(lines)
 
 
 def split_viewing_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Named fields written with ragged lines set aside, in a new run folder; fields read back."""
+    """Named fields of each line; ragged lines are written to a new run folder."""
     return write_viewing_log(spark, folder, job_folder(spark, "viewing-log-fields"))
 
 
@@ -71,14 +70,19 @@ def ingest_delivered_files_to(spark: SparkSession, landing: str, target: str) ->
     return read_accepted(spark, target)
 
 
+def _ingested(spark: SparkSession, target: str) -> DataFrame:
+    """An ingestion output; its schema is given, as an output without lines has no files."""
+    return spark.read.schema(L.ingestion_rows(spark.createDataFrame([], LINES_SCHEMA)).schema).parquet(target)
+
+
 def read_accepted(spark: SparkSession, target: str) -> DataFrame:
     """The typed table of an ingestion output (partition-pruned to accepted lines)."""
-    return spark.read.parquet(target).where(F.col("status") == "accepted").select(*L.TYPED_COLUMNS)
+    return _ingested(spark, target).where(F.col("status") == "accepted").select(*L.TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The quarantined lines of an ingestion output, with reason."""
-    quarantined = spark.read.parquet(target).where(F.col("status") == "rejected")
+    quarantined = _ingested(spark, target).where(F.col("status") == "rejected")
     return quarantined.select("source_file", "line_no", "reason", "line")
 
 

@@ -92,3 +92,25 @@ def test_rerun_replaces_output(spark, tmp_path):
     second = Q.ingest_log_files_to(spark, folder, target).count()
     assert first == second == 1
     assert Q.read_quarantine(spark, target).count() == 0
+
+
+def test_targets_beyond_the_integer_range_are_quarantined(spark, tmp_path):
+    from audience.sources.tables import table_path
+
+    folder = str(tmp_path / "tables")
+    texts = [HEADER, GOOD, GOOD.replace(",2,34,", ",2,99999999999,"), GOOD.replace(",2,34,", ",99999999999,34,"), GOOD.replace("45.9", "1e30")]
+    _lines(spark, texts).write.parquet(table_path(folder, "log_lines"))
+    assert sorted(r["line_no"] for r in Q.ingest_log_files_to(spark, folder, str(tmp_path / "out")).collect()) == [2, 5]
+    assert [tuple(r) for r in Q.quarantine_summary(spark, folder).collect()] == [("gender/20160105_b000.csv", "bad_target", 2)]
+
+
+@pytest.mark.parametrize("texts,rejected", [([HEADER], 0), ([HEADER, "junk"], 1)], ids=["header only", "all rejected"])
+def test_deliveries_without_accepted_lines_give_no_rows(spark, tmp_path, texts, rejected):
+    from audience.sources.tables import table_path
+    from audience.streaming import jobs
+
+    folder, target = str(tmp_path / "tables"), str(tmp_path / "out")
+    _lines(spark, texts).write.parquet(table_path(folder, "log_lines"))
+    assert Q.ingest_log_files_to(spark, folder, target).count() == 0
+    assert Q.read_quarantine(spark, target).count() == rejected
+    assert jobs.ingest_log_stream(spark, folder).count() == 0
