@@ -27,28 +27,46 @@ def word_array(text: Column) -> Column:
     return F.array_remove(F.split(low, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def window_table(benchmark: DataFrame, item: str, text: str, window: int = WINDOW) -> tuple[DataFrame, int]:
-    """``(run_hash, ahead, window_hash, window_length, item)`` and the length of runs.
+def _hash(start: str, length: str, most: int) -> str:
+    """SQL for the hash of ``length`` of the ``words`` from ``start`` on, ``most`` at most.
 
-    There is a row for each run of a window that the first run inside an occurrence can
-    be: the run that begins ``ahead`` words into the window.
+    Words are taken one by one, as slicing an array copies all of it; nulls past the end
+    of the run leave the hash as it is.
     """
-    words = (
+    taken = ", ".join(f"if({k} < {length}, get(words, {start} + {k}), null)" for k in range(most))
+    return f"xxhash64({length}, {taken})"
+
+
+def window_table(benchmark: DataFrame, item: str, text: str, window: int = WINDOW) -> DataFrame:
+    """``(run_hash, run, ahead, window_hash, window_length, item)`` per run to look up.
+
+    ``run`` is half the window's length, rounded up. There is a row for each run of a
+    window that the first run inside an occurrence can be: the one that begins ``ahead``
+    words into the window. Short items have runs of their own length, so the few words
+    they share with many documents cost longer windows nothing.
+    """
+    longest = (window + 1) // 2
+    runs = ", ".join(_hash(f"first + {ahead}", "run", longest) for ahead in range(longest))
+    return (
         benchmark.select(F.col(item).cast("string").alias("item"), word_array(F.col(text)).alias("words"))
         .where("item is not null and size(words) > 0")
         .withColumn("window_length", F.least(F.size("words"), F.lit(window)))
+        .withColumn("run", F.expr("int((window_length + 1) div 2)"))
+        .withColumn("first", F.explode(F.expr("sequence(0, size(words) - window_length)")))
+        .select(
+            "item", "window_length", "run", F.expr(_hash("first", "window_length", window)).alias("window_hash"),
+            F.posexplode(F.expr(f"array({runs})")).alias("ahead", "run_hash"),
+        )
+        .where("ahead < run").distinct()
     )
-    shortest = words.agg(F.min("window_length")).first()[0] or window
-    run = (shortest + 1) // 2
-    windows = words.select(
-        "item", "window_length",
-        F.explode(F.expr("transform(sequence(1, size(words) - window_length + 1), i -> slice(words, i, window_length))")).alias("window"),
-    ).distinct()
-    rows = windows.select(
-        "item", "window_length", F.xxhash64("window").alias("window_hash"),
-        F.posexplode(F.expr(f"transform(sequence(1, {run}), i -> xxhash64(slice(window, i, {run})))")).alias("ahead", "run_hash"),
-    )
-    return rows, run
+
+
+def _runs(length: int) -> str:
+    """SQL for the adjoining runs of a document's words, each with its first word's place."""
+    return f"""
+        if(size(words) < {length}, cast(array() as array<struct<at:int,hash:bigint>>),
+           transform(sequence(0, int(size(words) div {length}) - 1),
+                     i -> named_struct('at', i * {length}, 'hash', {_hash(f"i * {length}", str(length), length)})))"""
 
 
 def find_contamination(
@@ -64,23 +82,23 @@ def find_contamination(
     Null texts have no words; items without an id or words are left out, and rows that
     repeat an item's id add to its windows. Repeated and null keys are ordinary rows.
     """
-    table, run = window_table(benchmark, item, item_text, window)
-    table = table.persist()
+    table = window_table(benchmark, item, item_text, window).persist()
+    lengths = [r[0] for r in table.select("run").distinct().collect()]  # at most half a window's length many
     if table.count() <= BROADCAST_ROWS:
         table = F.broadcast(table)
-    runs = F.expr(f"""
-        if(size(words) < {run}, array(cast(null as bigint)),
-           transform(sequence(0, size(words) div {run} - 1), i -> xxhash64(slice(words, i * {run} + 1, {run}))))""")
+    # the first entry, which matches nothing, stands for the document itself
+    runs = F.expr(f"concat(array(named_struct('at', -1, 'hash', cast(null as bigint))){''.join(', ' + _runs(n) for n in sorted(lengths))})")
     looked_up = (
         docs.select(F.col(key).alias("id"), F.monotonically_increasing_id().alias("row"), word_array(F.col(text)).alias("words"))
-        .select("id", "row", "words", F.size("words").alias("n_words"), F.posexplode(runs).alias("at", "hash"))
+        # computed before they are unfolded: unfolding a column runs in generated code, which
+        # hands the words on without a copy for each run
+        .select("id", "row", "words", F.size("words").alias("n_words"), runs.alias("runs"))
+        .select("id", "row", "words", "n_words", F.inline("runs").alias("at", "hash"))
         .join(table, F.col("hash") == F.col("run_hash"), "left")
-        .where("at = 0 or run_hash is not null")  # the first run stands for the document itself
-        .withColumn("start", F.col("at") * run - F.col("ahead"))
+        .where("hash is null or run_hash is not null")
+        .withColumn("start", F.col("at") - F.col("ahead"))
     )
-    occurs = F.expr("""
-        start >= 0 and start + window_length <= n_words
-        and xxhash64(slice(words, greatest(start, 0) + 1, window_length)) = window_hash""")
+    occurs = F.expr(f"start >= 0 and start + window_length <= n_words and {_hash('start', 'window_length', window)} = window_hash")
     hits = (
         looked_up.select("id", "row", "n_words", "start", "item", (F.col("start") + F.col("window_length")).alias("end"), occurs.alias("hit"))
         .groupBy("row")

@@ -37,9 +37,11 @@ def _code(length: int, codewords: int) -> tuple[np.ndarray, np.ndarray]:
     rotation, _ = np.linalg.qr(random.normal(size=(length, length)))
     halves = []
     for part in np.array_split(rotation, 2, axis=1):
-        words = random.normal(size=(part.shape[1], codewords))
-        if part.shape[1]:
+        if part.shape[1] > 1:
+            words = random.normal(size=(part.shape[1], codewords))
             words /= np.linalg.norm(words, axis=0)
+        else:  # a line has two directions, a point one
+            words = np.array([[1.0, -1.0]]) if part.shape[1] else np.zeros((0, 1))
         halves.append(part @ words)
     return halves[0], halves[1]
 
@@ -63,8 +65,10 @@ def cap_filters(vectors: np.ndarray, codewords: int = CODEWORDS, expected: int =
     first, second = (vectors @ half for half in _code(length, codewords))
     by_first, by_second = np.argsort(-first, axis=1), np.argsort(-second, axis=1)
     first, second = np.take_along_axis(first, by_first, 1), np.take_along_axis(second, by_second, 1)
-    i, j = _leading_pairs(min(expected, codewords))
-    enough = -np.partition(-(first[:, i] + second[:, j]), expected - 1, axis=1)[:, expected - 1]
+    i, j = _leading_pairs(expected)
+    there = (i < first.shape[1]) & (j < second.shape[1])
+    leading, last = first[:, i[there]] + second[:, j[there]], min(expected, int(there.sum())) - 1
+    enough = -np.partition(-leading, last, axis=1)[:, last]
     found = []
     for a, b, ia, ib, least in zip(first, second, by_first, by_second, np.minimum(enough, height) - 1e-12):
         a = a[: np.searchsorted(-a, b[0] - least, side="right")]
