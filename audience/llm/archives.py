@@ -5,7 +5,8 @@ all bytes so far, and every chunk becomes one archive record: the first a respon
 others continuations, as the archive format lays down for segmented records. So no step
 needs an oversized payload in one piece beyond the value it came in, and Spark's text
 writer and reader move the records on any file system. A chunk never contains the mark
-between records, which keeps archives splittable.
+between records, so a reader can cut archives at that mark. Archives are compressed; a
+reader that wants to split large files can write them with ``compression="none"``.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ def _header(name: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value.cast("string")))
 
 
-def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", text: str = "html", chunk: int = CHUNK) -> None:
+def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", text: str = "html", chunk: int = CHUNK, compression: str = "gzip") -> None:
     """Write one record per row of ``pages`` into archive files in the new ``folder``.
 
     Of the rows with equal payloads of at least 100 bytes, that with the least key is
@@ -129,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         _header("Content-Length", F.octet_length("data")),
     )
     block = F.concat(F.lit(_VERSION).cast("binary"), head.cast("binary"), F.lit(_END).cast("binary"), F.col("data"))
-    chunks.select(block.cast("string").alias("value")).write.option("lineSep", _END).text(folder)
+    chunks.select(block.cast("string").alias("value")).write.text(folder, compression=compression, lineSep=_END)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
