@@ -55,3 +55,12 @@ def error_summary(pairs: DataFrame, actual: str, predicted: str) -> DataFrame:
         "mse",
         (F.col("first_wrong.v").cast("double") / F.col("training_rows")).alias("legacy_score"),
     )
+
+
+def error_by_decade(pairs: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """Rows and mean absolute error per ten-year band of the stored value; ``decade`` is
+    the band's lowest age."""
+    decade = (F.floor(F.col(actual) / 10) * 10).cast("int")
+    return pairs.groupBy(decade.alias("decade")).agg(
+        F.count("*").alias("rows"), F.avg(F.abs(F.col(actual) - F.col(predicted))).alias("mean_abs_error")
+    )

@@ -10,13 +10,19 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience.operators.encoding import Encoding
 
+#: The labels of a two-class task.
+LABELS = (0.0, 1.0)
+
+#: Slot sums per class label.
+Totals = dict[float, list[float]]
+
 
 @dataclass(frozen=True)
 class NaiveBayesModel:
@@ -64,47 +70,53 @@ def slot_sums(vectors: DataFrame, encoding: Encoding) -> DataFrame:
     )
 
 
-def fit_naive_bayes(
-    vectors: DataFrame,
-    encoding: Encoding,
-    labels: Sequence[float] = (0.0, 1.0),
-    smoothing: float = 1.0,
-) -> NaiveBayesModel:
-    """Fit multinomial Naive Bayes with additive smoothing on slot-form vectors.
+def slot_totals(vectors: DataFrame, encoding: Encoding, labels: Sequence[float] = LABELS) -> Totals:
+    """Each label's slot sums over slot-form vectors, as lists of the encoding's width."""
+    return totals_of(slot_sums(vectors, encoding), encoding.width, labels)
 
-    With ``N`` rows, ``K`` classes, ``d`` slots, ``n_c`` rows of class ``c`` and
-    ``S_cj`` the sum of slot ``j`` over class ``c``: the log prior is
-    ``ln((n_c + s) / (N + K s))`` and the log likelihood
-    ``ln((S_cj + s) / (sum_j S_cj + d s))``. The constant slot is 1 on every row,
-    so its sum is the class row count.
-    """
-    width = encoding.width
+
+def totals_of(sums: DataFrame, width: int, labels: Sequence[float] = LABELS) -> Totals:
+    """``(label, slot, total)`` rows as one list per label; absent slots are 0."""
     totals = {float(lab): [0.0] * width for lab in labels}
-    for row in slot_sums(vectors, encoding).collect():
+    for row in sums.collect():
         label = float(row["label"])
         if label not in totals:
             raise ValueError(f"label {label} is not one of {tuple(labels)}")
         totals[label][row["slot"]] = float(row["total"])
-    counts = [int(round(totals[float(lab)][0])) for lab in labels]
+    return totals
+
+
+def naive_bayes_of(totals: Totals, smoothing: float = 1.0, left_out: Collection[int] = ()) -> NaiveBayesModel:
+    """The multinomial Naive Bayes model with additive smoothing of given slot sums.
+
+    With ``N`` rows, ``K`` classes, ``d`` slots, ``n_c`` rows of class ``c`` and
+    ``S_cj`` the sum of slot ``j`` over class ``c``: the log prior is
+    ``ln((n_c + s) / (N + K s))`` and the log likelihood
+    ``ln((S_cj + s) / (sum_j S_cj + d s))``. The constant slot is 1 on every row,
+    so its sum is the class row count. Slots in ``left_out`` count in no sum and not
+    in ``d``, and weigh nothing in a row's score.
+    """
+    counts = [int(round(sums[0])) for sums in totals.values()]
     n = sum(counts)
     if n == 0:
         raise ValueError("no training rows")
-    k = len(labels)
     priors, thetas = [], []
-    for lab, count in zip(labels, counts):
-        sums = totals[float(lab)]
-        denominator = sum(sums) + width * smoothing
-        priors.append(math.log((count + smoothing) / (n + k * smoothing)))
-        row = []
-        for s in sums:
-            if s + smoothing <= 0 or denominator <= 0:
-                raise ValueError("Naive Bayes needs non-negative feature values")
-            row.append(math.log((s + smoothing) / denominator))
-        thetas.append(tuple(row))
+    for count, sums in zip(counts, totals.values()):
+        kept = [s for slot, s in enumerate(sums) if slot not in left_out]
+        denominator = sum(kept) + len(kept) * smoothing
+        if min(kept) + smoothing <= 0 or denominator <= 0:
+            raise ValueError("Naive Bayes needs non-negative feature values")
+        priors.append(math.log((count + smoothing) / (n + len(totals) * smoothing)))
+        thetas.append(
+            tuple(0.0 if slot in left_out else math.log((s + smoothing) / denominator) for slot, s in enumerate(sums))
+        )
     return NaiveBayesModel(
-        labels=tuple(float(x) for x in labels),
-        class_rows=tuple(counts),
-        log_prior=tuple(priors),
-        log_likelihood=tuple(thetas),
+        labels=tuple(totals), class_rows=tuple(counts), log_prior=tuple(priors), log_likelihood=tuple(thetas)
     )
 
+
+def fit_naive_bayes(
+    vectors: DataFrame, encoding: Encoding, labels: Sequence[float] = LABELS, smoothing: float = 1.0
+) -> NaiveBayesModel:
+    """Fit multinomial Naive Bayes with additive smoothing on slot-form vectors."""
+    return naive_bayes_of(slot_totals(vectors, encoding, labels), smoothing)

@@ -22,8 +22,13 @@ def with_reason(log: DataFrame, task: Task) -> DataFrame:
 
 
 def valid_rows(log: DataFrame, task: Task) -> DataFrame:
-    """Rows that can enter the task, whether their target is known or missing."""
-    return log.where(task.reason().isNull())
+    """Rows that can enter the task, whether their target is known or missing.
+
+    The plain conditions repeat part of the rules in a form that a Parquet scan can use
+    to skip data.
+    """
+    present = F.col("viewtime").isNotNull() & F.col("genre").isNotNull()
+    return log.where(present & task.reason().isNull())
 
 
 def rejected_rows(log: DataFrame, task: Task) -> DataFrame:

@@ -20,7 +20,7 @@ from audience.functions.literals import double_array, long_array
 from audience.operators import rows
 from audience.operators.encoding import Encoding, fit_encoding
 from audience.operators.logistic import fit_logistic_lbfgs, ml_vectors
-from audience.operators.metrics import error_summary, misclassified
+from audience.operators.metrics import error_by_decade, error_summary, misclassified
 from audience.operators.persist import reusable
 from audience.schema import LOG_COLUMNS
 from audience.session import job_folder
@@ -33,43 +33,41 @@ LBFGS_ITERATIONS = 500
 
 @dataclass
 class AgeModel:
-    """The age task's encoding, the ages seen in training and the fitted model."""
+    """The age task's encoding, the ages seen in training, the fitted model and the
+    checkpointed vectors it was fitted on."""
 
     encoding: Encoding
     ages: tuple[int, ...]
     model: LogisticRegressionModel
     log: DataFrame
+    training: DataFrame
 
-    def _scored(self, slot_rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        vectors = ml_vectors(slot_rows, self.encoding, keep=keep)
-        scored = self.model.transform(vectors)
-        return scored.withColumn(
+    def _scored(self, vectors: DataFrame) -> DataFrame:
+        return self.model.transform(vectors).withColumn(
             "predicted_age", F.get(long_array(self.ages), F.col("prediction").cast("int")).cast("int")
         )
 
     def predictions(self) -> DataFrame:
         """``(record_id, age)`` for every valid row whose age is missing."""
         scoring = self.encoding.slot_vectors(rows.unlabeled_rows(self.log, AGE_TASK), label=False)
-        return self._scored(scoring, ("record_id",)).select("record_id", F.col("predicted_age").alias("age"))
+        return self._scored(ml_vectors(scoring, self.encoding, keep=("record_id",))).select("record_id", F.col("predicted_age").alias("age"))
 
     def training_pairs(self) -> DataFrame:
         """``(record_id, age, predicted_age)`` for every training row."""
-        training = rows.prepared_rows(rows.labeled_rows(self.log, AGE_TASK))
-        slots = self.encoding.slot_vectors(training, label=True).withColumn("age", F.col("label").cast("int"))
-        return self._scored(slots, ("record_id", "age")).select("record_id", "age", "predicted_age")
+        return self._scored(self.training).select("record_id", F.col("label").cast("int").alias("age"), "predicted_age")
 
     def completed_log(self) -> DataFrame:
-        """Every valid row; a missing age replaced by the prediction and flagged ``imputed``."""
-        valid = self.encoding.encode(rows.valid_rows(self.log, AGE_TASK))
-        keep = tuple(LOG_COLUMNS)
-        vectors = ml_vectors(valid.withColumn("label", F.lit(0.0)), self.encoding, keep=keep)
-        scored = self.model.transform(vectors).withColumn(
-            "predicted_age", F.get(long_array(self.ages), F.col("prediction").cast("int")).cast("int")
-        )
-        return scored.select(
-            *[F.coalesce(F.col("age"), F.col("predicted_age")).alias("age") if c == "age" else F.col(c) for c in LOG_COLUMNS],
-            F.col("age").isNull().alias("imputed"),
+        """Every valid row; a missing age replaced by the prediction and flagged ``imputed``.
+
+        Only rows without an age are encoded and scored.
+        """
+        known = rows.labeled_rows(self.log, AGE_TASK).select(*LOG_COLUMNS, F.lit(False).alias("imputed"))
+        missing = self.encoding.encode(rows.unlabeled_rows(self.log, AGE_TASK))
+        filled = self._scored(ml_vectors(missing, self.encoding, keep=tuple(LOG_COLUMNS))).select(
+            *[F.col("predicted_age").alias("age") if c == "age" else F.col(c) for c in LOG_COLUMNS],
+            F.lit(True).alias("imputed"),
         )
+        return known.unionByName(filled)
 
 
 def _label_index(ages: tuple[int, ...]) -> Column:
@@ -80,14 +78,14 @@ def train_age_model(spark: SparkSession, folder: str, max_iter: int = LBFGS_ITER
     log = age_log(spark, folder)
     training = rows.prepared_rows(rows.labeled_rows(log, AGE_TASK))
     enc = fit_encoding(training, AGE_TASK)
-    ages = tuple(sorted(r[0] for r in training.select("age").distinct().collect()))
-    vectors = enc.slot_vectors(training, label=True).withColumn("label", _label_index(ages))
-    prepared = reusable(ml_vectors(vectors, enc, keep=("label",)), checkpoint=True)
+    prepared = reusable(ml_vectors(enc.slot_vectors(training, label=True), enc), checkpoint=True)
     try:
-        model = fit_logistic_lbfgs(prepared, family="multinomial", max_iter=max_iter)
+        ages = tuple(sorted(int(r[0]) for r in prepared.select("label").distinct().collect()))
+        classes = prepared.select(_label_index(ages).alias("label"), "features")
+        model = fit_logistic_lbfgs(classes, family="multinomial", max_iter=max_iter)
     finally:
         prepared.unpersist()
-    return AgeModel(encoding=enc, ages=ages, model=model, log=log)
+    return AgeModel(encoding=enc, ages=ages, model=model, log=log, training=prepared)
 
 
 # ----- jobs -------------------------------------------------------------------------
@@ -127,6 +125,11 @@ def age_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return error_summary(train_age_model(spark, folder).training_pairs(), "age", "predicted_age")
 
 
+def age_error_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute training error, in years, per ten-year band of the stored age."""
+    return error_by_decade(train_age_model(spark, folder).training_pairs(), "age", "predicted_age")
+
+
 def fill_age_in_log(spark: SparkSession, folder: str) -> DataFrame:
     """The completed age log, with rejected rows quarantined, in a new run folder."""
     return fill_age_in_log_to(spark, folder, job_folder(spark, "filled-age-log"))

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from audience.functions.literals import double_array
 from audience.operators import rows
 from audience.operators.descent import HINGE, LOGISTIC, LinearModel, fit_descent, fit_descents
-from audience.operators.encoding import Encoding, fit_encoding
+from audience.operators.encoding import CONSTANT, Encoding, fit_encoding
 from audience.operators.logistic import fit_logistic_lbfgs as fit_lbfgs_model
 from audience.operators.logistic import ml_vectors
 from audience.operators.metrics import accuracy, confusion_matrix
-from audience.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes as fit_nb_model
+from audience.operators.naive_bayes import NaiveBayesModel, naive_bayes_of, slot_totals
+from audience.operators.naive_bayes import fit_naive_bayes as fit_nb_model
 from audience.operators.persist import reusable
 from audience.plans.features import task_sql_prefix
 from audience.schema import LOG_COLUMNS
@@ -47,6 +48,9 @@ TRAINERS = (NAIVE_BAYES, GRADIENT_DESCENT, SVM, LBFGS)
 DESCENT_STEPS = 100
 LBFGS_ITERATIONS = 500
 
+# One record in this many is held out when models are compared on unseen rows.
+HOLDOUT = 5
+
 
 @dataclass
 class GenderData:
@@ -240,35 +244,94 @@ def fit_logistic_lbfgs(spark: SparkSession, folder: str) -> DataFrame:
     return _weights(spark, folder, LBFGS)
 
 
-def compare_gender_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Training accuracy of the four trainers on the same training rows.
+def train_all(data: GenderData, vectors: DataFrame) -> dict[str, GenderModel]:
+    """All four models on the same cached vectors; the two descent trainers run in
+    lockstep, with one pass per step for both."""
+    enc = data.encoding
+    logistic, hinge = fit_descents(vectors, enc, [LOGISTIC, HINGE], max_steps=DESCENT_STEPS, rows=enc.training_rows)
+    return {
+        NAIVE_BAYES: train(data, NAIVE_BAYES, vectors=vectors),
+        GRADIENT_DESCENT: GenderModel(GRADIENT_DESCENT, enc, linear=logistic),
+        SVM: GenderModel(SVM, enc, linear=hinge),
+        LBFGS: train(data, LBFGS, vectors=vectors),
+    }
 
-    The two descent trainers run in lockstep (one pass per step for both), and the
-    four accuracies come from one aggregation.
-    """
+
+def _correct(vectors: DataFrame, models: dict[str, GenderModel]) -> dict[str, int]:
+    """Labelled vectors (``rows``) and how many each model classifies correctly, in one pass."""
+    return vectors.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("label") == model.predicted_label()).alias(name) for name, model in models.items()],
+    ).first().asDict()
+
+
+def compare_gender_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Training accuracy of the four trainers on the same training rows."""
     data = load_gender(spark, folder)
     vectors = reusable(data.training_vectors(), checkpoint=True)
     try:
-        enc = data.encoding
-        descents = fit_descents(vectors, enc, [LOGISTIC, HINGE], max_steps=DESCENT_STEPS, rows=enc.training_rows)
-        models = {
-            NAIVE_BAYES: train(data, NAIVE_BAYES, vectors=vectors),
-            GRADIENT_DESCENT: GenderModel(GRADIENT_DESCENT, enc, linear=descents[0]),
-            SVM: GenderModel(SVM, enc, linear=descents[1]),
-            LBFGS: train(data, LBFGS, vectors=vectors),
-        }
-        counts = vectors.agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.count_if(F.col("label") == models[t].predicted_label()).alias(t) for t in TRAINERS],
-        ).first()
-        results = [
-            (t, int(counts["rows"]), int(counts[t]), counts[t] / counts["rows"]) for t in TRAINERS
-        ]
+        counts = _correct(vectors, train_all(data, vectors))
     finally:
         vectors.unpersist()
+    results = [(t, counts["rows"], counts[t], counts[t] / counts["rows"]) for t in TRAINERS]
     return spark.createDataFrame(results, "model string, training_rows bigint, correct bigint, accuracy double")
 
 
+def _held_out() -> Column:
+    """Whether a row is kept from fitting: one record in five, with all its copies."""
+    return F.col("record_id") % HOLDOUT == 0
+
+
+def split_gender(spark: SparkSession, folder: str) -> tuple[GenderData, DataFrame]:
+    """The gender task fitted without the held-out training rows, and those rows' vectors."""
+    log = gender_log(spark, folder)
+    training = rows.prepared_rows(rows.labeled_rows(log, GENDER_TASK))
+    fitting = training.where(~_held_out())
+    data = GenderData(log=log, training_rows=fitting, encoding=fit_encoding(fitting, GENDER_TASK))
+    return data, data.encoding.slot_vectors(training.where(_held_out()), label=True)
+
+
+def holdout_gender_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the four trainers on training rows held out from fitting.
+
+    Levels and viewing-time bins are fitted without the held-out rows too. The accuracy
+    is NULL when no row is held out.
+    """
+    data, heldout = split_gender(spark, folder)
+    vectors = reusable(data.training_vectors(), checkpoint=True)
+    try:
+        models = train_all(data, vectors)
+    finally:
+        vectors.unpersist()
+    counts = _correct(heldout, models)
+    n = counts["rows"]
+    results = [(t, data.encoding.training_rows, n, counts[t], counts[t] / n if n else None) for t in TRAINERS]
+    return spark.createDataFrame(
+        results, "model string, fitting_rows bigint, heldout_rows bigint, correct bigint, accuracy double"
+    )
+
+
+def gender_feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of Naive Bayes with each feature left out in turn, and with none.
+
+    One pass sums the slots of the fitting rows; every model follows from those sums, and
+    one more pass scores the held-out rows with all of them.
+    """
+    data, heldout = split_gender(spark, folder)
+    enc = data.encoding
+    totals = slot_totals(data.training_vectors(), enc)
+    slots = {"none": range(0)} | {name: range(first, first + size) for name, first, size in enc.layout() if name != CONSTANT}
+    models = {
+        name: GenderModel(name, enc, nb=naive_bayes_of(totals, left_out=left_out)) for name, left_out in slots.items()
+    }
+    counts = _correct(heldout, models)
+    n = counts["rows"]
+    results = [(name, enc.width - len(slots[name]), n, counts[name], counts[name] / n if n else None) for name in slots]
+    return spark.createDataFrame(
+        results, "left_out string, width int, heldout_rows bigint, correct bigint, accuracy double"
+    )
+
+
 def fill_gender_in_log(spark: SparkSession, folder: str) -> DataFrame:
     """The completed gender log: valid rows, missing gender filled by Naive Bayes.
 
