@@ -12,8 +12,11 @@ restarts where it left off:
   counts are the latest update per key; a replayed batch rewrites identical rows,
   so nothing is lost or doubled;
 * quarantine counts per file and reason are kept the same way;
-* gender scoring fits Naive Bayes once on the typed gender log and appends a
-  prediction for every arriving gender line whose gender is empty.
+* gender scoring fits Naive Bayes once on the typed gender log, saves it beside its
+  output and appends a prediction for every arriving gender line whose gender is empty;
+  a restart loads the saved model, whatever has become of the log;
+* the updated gender model starts from the gender log and keeps running slot sums of the
+  arriving lines whose gender is known. Scoring can start from any saved model.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from audience.operators import lines as L
+from audience.operators.encoding import Encoding
+from audience.operators.naive_bayes import Totals, naive_bayes_of, slot_sums, slot_totals, totals_of
 from audience.plans.features import task_sql_prefix
-from audience.plans.gender import NAIVE_BAYES, load_gender, naive_bayes_sql, train
+from audience.plans.gender import load_gender, naive_bayes_sql
 from audience.plans.ingest import (
     ACCEPTED_LINES_SQL,
     INGEST_LOG_FILES_SQL,
@@ -33,11 +38,14 @@ from audience.plans.ingest import (
     read_accepted,
     read_quarantine,
 )
+from audience.plans.saved_models import load_model, save_model
 from audience.session import job_folder
 from audience.sources.tables import LOG_LINES
 from audience.streaming.sources import line_stream, table_stream_source
 from audience.tasks import GENDER_TASK
 
+#: Batches after which the current counts are folded into a fresh part of the update log.
+FOLD_AFTER = 100
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, once: bool, partition_by=None) -> StreamingQuery:
@@ -82,13 +90,23 @@ def _coverage_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _start_running_counts(counts: DataFrame, target: str, name: str, once: bool) -> StreamingQuery:
+def _start_running_counts(counts: DataFrame, target: str, name: str, keys: list[str], once: bool) -> StreamingQuery:
     """Keep ``counts`` (a streaming aggregation) in the state store and append each
-    batch's updated rows, tagged with the batch id, to ``target/updates``."""
+    batch's updated rows, tagged with the batch id, to ``target/updates``.
+
+    The log is kept in parts of ``FOLD_AFTER`` batches. The first batch of a part also
+    carries over the current counts, so readers need the latest part only. A replayed
+    batch writes the same rows again, which changes no count.
+    """
     updates = f"{target}/updates"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counts.schema)
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(updates)
+        part, place = divmod(batch_id, FOLD_AFTER)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if part and not place:
+            rows = rows.unionByName(_latest(batch.sparkSession, f"{updates}/part={part - 1}", keys, schema))
+        rows.write.mode("append").parquet(f"{updates}/part={part}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -99,19 +117,26 @@ def _start_running_counts(counts: DataFrame, target: str, name: str, once: bool)
     return writer.start()
 
 
-def _read_running_counts(spark: SparkSession, target: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
+def _latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Each key's update from the latest batch in a part of the log, with its batch id."""
+    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    values = [c for c in log.columns if c not in keys]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("c")).select(*keys, "c.*")
+
+
+def _read_running_counts(spark: SparkSession, target: str, keys: list[str], schema: str) -> DataFrame:
     """Current counts: for each key, its update from the latest batch."""
-    updates = f"{target}/updates"
-    full = f"{schema}, batch_id bigint"
     try:
-        log = spark.read.schema(full).parquet(updates)
+        parts = spark.read.schema(f"{schema}, batch_id bigint, part int").parquet(f"{target}/updates")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        parts = None
+    last = parts.agg(F.max("part")).first()[0] if parts else None
+    if last is None:
         # No batch has produced counts yet.
         return spark.createDataFrame([], schema)
-    latest = F.max_by(F.struct(*values), "batch_id")
-    return log.groupBy(*keys).agg(latest.alias("c")).select(*keys, *[F.col(f"c.{v}").alias(v) for v in values])
+    return _latest(spark, f"{target}/updates/part={last}", keys, schema).drop("batch_id")
 
 
 def start_coverage_stream(
@@ -124,13 +149,13 @@ def start_coverage_stream(
 ) -> StreamingQuery:
     """Start the running label-coverage counts, logging updates under ``target/updates``."""
     counts = _coverage_counts(line_stream(spark, source, file_pattern, max_files_per_trigger))
-    return _start_running_counts(counts, target, "coverage", once)
+    return _start_running_counts(counts, target, "coverage", ["task", "view_date"], once)
 
 
 def read_coverage(spark: SparkSession, target: str) -> DataFrame:
     """Current coverage counts per task and viewing day."""
     schema = "task string, view_date date, lines bigint, missing bigint"
-    return _read_running_counts(spark, target, ["task", "view_date"], ["lines", "missing"], schema)
+    return _read_running_counts(spark, target, ["task", "view_date"], schema)
 
 
 def start_quarantine_stream(
@@ -144,13 +169,22 @@ def start_quarantine_stream(
     """Start running counts of quarantined lines per file and reason."""
     rejected = L.rejected_lines(line_stream(spark, source, file_pattern, max_files_per_trigger))
     counts = rejected.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
-    return _start_running_counts(counts, target, "quarantine", once)
+    return _start_running_counts(counts, target, "quarantine", ["source_file", "reason"], once)
 
 
 def read_quarantine_counts(spark: SparkSession, target: str) -> DataFrame:
     """Current quarantine counts per file and reason."""
     schema = "source_file string, reason string, lines bigint"
-    return _read_running_counts(spark, target, ["source_file", "reason"], ["lines"], schema)
+    return _read_running_counts(spark, target, ["source_file", "reason"], schema)
+
+
+def _saved_or_fitted(spark: SparkSession, log_folder: str, path: str) -> tuple[Encoding, Totals]:
+    """The gender model saved in ``path``; if there is none, one fitted on ``log_folder``
+    and saved there first."""
+    if not load_model(spark, path):
+        data = load_gender(spark, log_folder)
+        save_model(data.encoding, slot_totals(data.training_vectors(), data.encoding), path)
+    return load_model(spark, path)
 
 
 def start_scoring_stream(
@@ -161,17 +195,53 @@ def start_scoring_stream(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    model_path: str | None = None,
 ) -> StreamingQuery:
-    """Start gender scoring of arriving lines with a model fitted once on ``log_folder``."""
-    data = load_gender(spark, log_folder)
-    model = train(data, NAIVE_BAYES)
+    """Start gender scoring of arriving lines with a fixed model.
+
+    The model is the one saved in ``model_path``, by default ``target/model``. If there is
+    none yet, it is fitted on ``log_folder`` and saved there, and restarts load it.
+    """
+    encoding, totals = _saved_or_fitted(spark, log_folder, model_path or f"{target}/model")
+    label = naive_bayes_of(totals).prediction(encoding)
     accepted = L.accepted_lines(line_stream(spark, source, file_pattern, max_files_per_trigger))
     missing = accepted.where((F.col("task") == "gender") & F.col("gender").isNull())
-    encoded = data.encoding.encode(L.as_log_rows(missing))
-    scored = encoded.select("source_file", "line_no", "record_id", model.predicted_gender().alias("gender"))
+    encoded = encoding.encode(L.as_log_rows(missing))
+    scored = encoded.select("source_file", "line_no", "record_id", (label + 1).cast("int").alias("gender"))
     return _start(scored, f"{target}/predictions", f"{target}/_checkpoints/predictions", once)
 
 
+def start_model_stream(
+    spark: SparkSession,
+    log_folder: str,
+    source: str,
+    target: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+) -> StreamingQuery:
+    """Start learning from arriving gender lines whose gender is known.
+
+    The first start fits levels, bins and slot sums on ``log_folder`` and saves them in
+    ``target/model``; they stay as they are. What the lines add is kept as running sums.
+    """
+    encoding, _ = _saved_or_fitted(spark, log_folder, f"{target}/model")
+    accepted = L.accepted_lines(line_stream(spark, source, file_pattern, max_files_per_trigger))
+    known = accepted.where((F.col("task") == "gender") & F.col("gender").isNotNull())
+    sums = slot_sums(encoding.slot_vectors(L.as_log_rows(known), label=True), encoding)
+    return _start_running_counts(sums, target, "model", ["label", "slot"], once)
+
+
+def updated_model(spark: SparkSession, target: str) -> tuple[Encoding, Totals]:
+    """The current model of a learning stream: its encoding and the slot sums of the log
+    and all lines learned so far. ``save_model`` stores it for scoring jobs."""
+    encoding, totals = load_model(spark, f"{target}/model")
+    learned = totals_of(
+        _read_running_counts(spark, target, ["label", "slot"], "label double, slot int, total double"), encoding.width
+    )
+    return encoding, {label: [a + b for a, b in zip(totals[label], learned[label])] for label in totals}
+
+
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/predictions").select("source_file", "line_no", "record_id", "gender")
 
@@ -216,6 +286,18 @@ def score_gender_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_scores(spark, target)
 
 
+def update_gender_model_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's lines through the learning gender model to completion, save the
+    model for scoring jobs and return its parameters per gender and slot."""
+    target = job_folder(spark, "model-stream")
+    source, pattern = table_stream_source(spark, folder, LOG_LINES)
+    _await(start_model_stream(spark, folder, source, target, file_pattern=pattern))
+    encoding, totals = updated_model(spark, target)
+    save_model(encoding, totals, f"{target}/updated")
+    parameters = naive_bayes_of(totals).parameters(spark, label_to_class=lambda label: int(label) + 1)
+    return parameters.withColumnRenamed("class", "gender")
+
+
 # ----- DuckDB statements: the final result once every line has been read --------------
 
 INGEST_LOG_STREAM_SQL = INGEST_LOG_FILES_SQL

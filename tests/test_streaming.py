@@ -9,7 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from audience.operators import lines as L
+from audience.operators.naive_bayes import slot_totals
 from audience.plans import ingest
+from audience.plans.gender import load_gender
+from audience.plans.saved_models import load_model, save_model
 from audience.streaming import jobs as S
 from tests.compare import assert_same_rows
 
@@ -111,3 +114,44 @@ def test_table_stored_as_a_folder_streams_too(spark, small_folder, tmp_path):
         table_path(folder, "log_lines")
     )
     assert_same_rows(S.ingest_log_stream(spark, folder), small_folder, S.INGEST_LOG_STREAM_SQL)
+
+
+def test_scoring_model_stays_fixed_when_the_log_changes(spark, small_folder, arriving, tmp_path):
+    paths, landing, out = arriving
+    _stage(paths, landing, range(0, 1))
+    _run(S.start_scoring_stream(spark, small_folder, landing, out))
+    _stage(paths, landing, range(1, 4))
+    # the restart finds no log at all: the saved model is all it needs
+    _run(S.start_scoring_stream(spark, str(tmp_path / "no-log"), landing, out))
+    assert_same_rows(S.read_scores(spark, out), small_folder, S.SCORE_GENDER_STREAM_SQL)
+
+
+def test_running_counts_are_folded(spark, small_folder, arriving, monkeypatch):
+    monkeypatch.setattr(S, "FOLD_AFTER", 2)
+    paths, landing, out = arriving
+    _stage(paths, landing, range(0, 3))
+    _run(S.start_coverage_stream(spark, landing, out, max_files_per_trigger=1))
+    # a batch replayed after a crash writes its rows a second time
+    last = spark.read.parquet(f"{out}/updates/part=1")
+    last.write.mode("append").parquet(f"{out}/updates/part=1")
+    _stage(paths, landing, range(3, 4))
+    _run(S.start_coverage_stream(spark, landing, out, max_files_per_trigger=1))
+    assert_same_rows(S.read_coverage(spark, out), small_folder, S.LABEL_COVERAGE_STREAM_SQL)
+
+
+def test_updated_model_learns_every_line_once(spark, small_folder, arriving):
+    paths, landing, out = arriving
+    _stage(paths, landing, range(0, 2))
+    _run(S.start_model_stream(spark, small_folder, landing, out, max_files_per_trigger=1))
+    _stage(paths, landing, range(2, 4))
+    _run(S.start_model_stream(spark, small_folder, landing, out, max_files_per_trigger=1))
+    encoding, totals = S.updated_model(spark, out)
+    # the same sums in one batch, over the log's rows and the known lines together
+    data = load_gender(spark, small_folder)
+    lines = L.accepted_lines(spark.read.parquet(f"{small_folder}/log_lines.parquet"))
+    known = L.as_log_rows(lines.where("task = 'gender' AND gender IS NOT NULL"))
+    both = data.training_vectors().unionByName(data.encoding.slot_vectors(known, label=True))
+    assert totals == slot_totals(both, data.encoding)
+    # scoring jobs can load the saved model
+    save_model(encoding, totals, f"{out}/updated")
+    assert load_model(spark, f"{out}/updated")[1] == totals
