@@ -31,7 +31,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, each document a repository and its source the owner."""
-    return secrets.find_secrets(read_table(spark, folder, "documents")).drop("live")
+    return secrets.find_secrets(read_table(spark, folder, "documents")).drop("live", "text_hash")
 
 
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,8 +90,8 @@ def find_secrets(
 
     Columns: ``key``; ``n_assign``, ``n_access`` and ``n_hex``, the matches of the three
     base patterns; ``base_sha256``, the digest of their spans; ``spans``, all spans as
-    kind:start:end; ``n_live`` and ``n_example``; and ``live``, the (start, end) of each
-    live one. Spans are in code points, the end excluded. A value found with fewer than
+    kind:start:end; ``n_live`` and ``n_example``; ``live``, the (start, end) of each live
+    one; and ``text_hash``. Spans are in code points, the end excluded. A value found with fewer than
     ``example_owners`` owners is live if it looks random; with more it is an example.
     Null texts have no secrets; a null owner or repository counts as one of its own.
     Rows that repeat a key are judged separately.
@@ -99,10 +99,10 @@ def find_secrets(
     checkpoint_folder(docs.sparkSession)
     columns = [F.col(key).alias("id"), F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner")]
     found = (
-        docs.select(*columns, F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+        docs.select(*columns, F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
         .mapInPandas(
             _scan,
-            "id long, repository string, owner string, row long, n_assign long, n_access long, n_hex long, base_sha256 string, "
+            "id long, repository string, owner string, row long, text_hash long, n_assign long, n_access long, n_hex long, base_sha256 string, "
             "candidates array<struct<kind int, start long, end long, random boolean, value long>>",
         )
         .checkpoint()
@@ -133,7 +133,7 @@ def find_secrets(
         F.coalesce(F.array_join("spans.span", ","), F.lit("")).alias("spans"),
         F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"),
         F.coalesce("n_example", F.lit(0)).cast("long").alias("n_example"),
-        "live",
+        "live", "text_hash",
     )
 
 
@@ -151,8 +151,14 @@ def _masked(text: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def mask_secrets(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every live secret of ``found`` replaced by a mark. Keys must be unique."""
-    live = found.where("n_live > 0").select(F.col(key).alias("_found"), F.col("live").alias("_live"))
-    joined = docs.join(live, F.col(key) == F.col("_found"), "left")
+    """``docs`` with every live secret of ``found`` replaced by a mark.
+
+    Each row is masked by what was found in its own text, also where keys are null or repeated.
+    """
+    live = (
+        found.where("n_live > 0").select(F.col(key).alias("_found"), F.col("text_hash").alias("_hash"), F.col("live").alias("_live"))
+        .dropDuplicates(["_found", "_hash"])
+    )
+    joined = docs.join(live, F.col(key).eqNullSafe(F.col("_found")) & (F.xxhash64(text) == F.col("_hash")), "left")
     masked = F.when(F.col("_live").isNull(), F.col(text)).otherwise(_masked(F.col(text), F.col("_live")))
     return joined.withColumn(text, masked).select(docs.columns)

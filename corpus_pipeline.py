@@ -8,6 +8,7 @@ stage starts from stored data and a lost executor costs no earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audience.llm.decontaminate import find_contamination
 from audience.llm.ngram_join import similar_texts
@@ -25,14 +26,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the least id."""
-    return docs.join(similar_texts(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, the document with the least id.
+
+    Rows that repeat both id and text are one document. Rows that share an id only stay or
+    go together, and rows without an id stay.
+    """
+    others = similar_texts(docs).where("not kept").select("doc_id")
+    # the join has brought equal ids together, so their rows are compared without a shuffle
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than 1 in 20 words are benchmark passages."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents of which less than 1 in 20 words are benchmark passages.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    own = F.xxhash64("doc_id", "text")
+    found = find_contamination(docs.select(own.alias("row_key"), "text"), read_table(spark, folder, "benchmark"), key="row_key")
+    return docs.withColumn("row_key", own).join(found.where("contaminated"), "row_key", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
