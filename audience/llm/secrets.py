@@ -3,8 +3,9 @@
 One pass finds candidates: assignments to names like ``password``, access key ids, long
 hexadecimal strings, and bare values that could be a credential without its name. Their
 hashes are then counted over the whole corpus by distinct repositories and owners. A
-value that several owners have is a copied example. One that stays with few owners and
-looks random is live, and bare copies of live assigned values are reported as well.
+value that several owners have is a copied example. One that stays with few owners is
+live if some text names it or it is an access key; a hexadecimal string without a name
+must look random too. Bare copies of live assigned values are reported as well.
 Values themselves never leave the scan.
 """
 
@@ -92,7 +93,8 @@ def find_secrets(
     base patterns; ``base_sha256``, the digest of their spans; ``spans``, all spans as
     kind:start:end; ``n_live`` and ``n_example``; ``live``, the (start, end) of each live
     one; and ``text_hash``. Spans are in code points, the end excluded. A value found with fewer than
-    ``example_owners`` owners is live if it looks random; with more it is an example.
+    ``example_owners`` owners is live if it is assigned to a name somewhere, is an access
+    key or looks random; with more it is an example.
     Null texts have no secrets; a null owner or repository counts as one of its own.
     Rows that repeat a key are judged separately.
     """
@@ -113,9 +115,9 @@ def find_secrets(
         .groupBy("value", "owner").agg(F.min("kind").alias("kind"), F.count("*").alias("repositories"))
         .groupBy("value").agg(F.min("kind").alias("first_kind"), F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
         .where("first_kind < 3")  # bare values count only where some text gives them a name
-        .select("value", "repositories", (F.col("owners") >= example_owners).alias("example"))
+        .select("value", "first_kind", "repositories", (F.col("owners") >= example_owners).alias("example"))
     )
-    live = F.col("random") & ~F.col("example")
+    live = ((F.col("first_kind") < 2) | F.col("random")) & ~F.col("example")
     spelled = F.concat_ws(":", F.element_at(F.lit(list(KINDS)), F.col("kind") + 1), "start", "end")
     judged = (
         single.join(verdicts, "value")
