@@ -1,8 +1,9 @@
 """Credentials in texts, judged by how widely each value is copied.
 
-One pass finds candidates: assignments to names like ``password``, access key ids, long
-hexadecimal strings, and bare values that could be a credential without its name. Their
-hashes are then counted over the whole corpus by distinct repositories and owners. A
+A first pass gathers the values assigned to names like ``password``. A second one finds
+candidates: those assignments, access key ids, long hexadecimal strings, and bare copies of
+the assigned values. Their hashes are then counted over the whole corpus by distinct
+repositories and owners. A
 value that several owners have is a copied example. One that stays with few owners is
 live if some text names it or it is an access key; a hexadecimal string without a name
 must look random too. Bare copies of live assigned values are reported as well.
@@ -17,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +34,17 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_DIGIT = re.compile(r"[0-9]")
-_BARE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_LEAST_ASSIGNED = 6
+#: Runs of the characters that an assigned value can have, and where such a run may be cut:
+#: a copy can follow another name and an equals sign, or stand between dots.
+_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
+_PARTS = (re.compile(r"[^=]+"), re.compile(r"[^.=]+"))
+#: Words and short numbers, also joined by punctuation. Bare ones are ordinary text even if
+#: somebody has chosen them as a password.
+_ORDINARY = re.compile(r"[+/_.=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,9})(?:[+/_.=-]+|$))*")
+#: Bits of the filter that holds the assigned values; more values only let more others through.
+FILTER_BITS = 1 << 27
+_BUCKET_BITS = 1 << 15
 
 
 def _random_looking(value: str) -> bool:
@@ -43,39 +54,97 @@ def _random_looking(value: str) -> bool:
     return entropy >= 2.5 and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
 
 
-def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
-    """``(kind, start, end, value)`` in code points, sorted by start, then kind."""
-    found, low = [], text.lower()
-    if any(name in low for name in _NAMES):
-        found += [(0, m.start(), m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+def _hashed(value: str) -> int:
+    return int.from_bytes(hashlib.sha256(value.rstrip(".=").encode()).digest()[:8], "big", signed=True)
+
+
+def _assigned(text: str) -> list[tuple[int, int, int, str]]:
+    low = text.lower()
+    if not any(name in low for name in _NAMES):
+        return []
+    return [(0, m.start(), m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= _LEAST_ASSIGNED]
+
+
+class AssignedValues:
+    """A filter that lets all assigned values through, and few others."""
+
+    def __init__(self, buckets: dict[int, bytes]):
+        self.numbers = {number: i for i, number in enumerate(sorted(buckets))}
+        self.bits = b"".join(bytes(buckets[number]) for number in self.numbers)
+
+    def __contains__(self, value: str) -> bool:
+        bucket, bit = divmod(_hashed(value) % FILTER_BITS, _BUCKET_BITS)
+        at = self.numbers.get(bucket)
+        return at is not None and bool(self.bits[(at * _BUCKET_BITS + bit) >> 3] >> (bit & 7) & 1)
+
+
+def _copies(run: str, assigned: AssignedValues) -> list[tuple[int, int, str]]:
+    """``(start, end, value)`` of what may be assigned values in ``run``, each place once."""
+    places = {(0, len(run))}
+    if "=" in run or "." in run:
+        places.update(m.span() for part in _PARTS for m in part.finditer(run))
+    found = set()
+    for start, end in places:
+        value = run[start:end]
+        if len(value) >= _LEAST_ASSIGNED and not _ORDINARY.fullmatch(value) and value in assigned:
+            value = value.rstrip(".=")
+            found.add((start, start + len(value), value))
+    return sorted(found)
+
+
+def find_candidates(text: str, assigned: AssignedValues | None = None) -> list[tuple[int, int, int, str]]:
+    """``(kind, start, end, value)`` in code points, sorted by start, then end.
+
+    Bare values are searched for if ``assigned`` is given. Those within another find are
+    left to it.
+    """
+    found = _assigned(text)
     if "AKIA" in text:
         found += [(1, m.start(), m.end(), m[0]) for m in _ACCESS.finditer(text)]
     found += [(2, m.start(), m.end(), m[0]) for m in _HEX.finditer(text)]
-    if _DIGIT.search(text):
-        taken = sorted((s, e) for _, s, e, _ in found)
-        at = 0
-        for m in _BARE.finditer(text):
-            while at < len(taken) and taken[at][1] <= m.start():
-                at += 1
-            if (at == len(taken) or taken[at][0] >= m.end()) and _random_looking(m[0]):
-                found.append((3, m.start(), m.end(), m[0]))
-    return sorted(found)
+    if assigned is not None and assigned.numbers:
+        # plain words, most of any text, are ordinary without a closer look
+        runs = (run for run in set(_RUN.findall(text)) if not (run.isalpha() and (run.islower() or run.istitle())))
+        copies = {run: places for run in runs if (places := _copies(run, assigned))}
+        if copies:
+            named = sorted((start, end) for _, start, end, _ in found)
+            at = reach = 0
+            bare = sorted((m.start() + s, m.start() + e, v) for m in _RUN.finditer(text) for s, e, v in copies.get(m[0], ()))
+            for start, end, value in bare:
+                while at < len(named) and named[at][0] <= start:
+                    reach = max(reach, named[at][1])
+                    at += 1
+                if end > reach:
+                    found.append((3, start, end, value))
+    return sorted(found, key=lambda x: (x[1], x[0], x[2]))
 
 
 def _spelled(found: list) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end, *_ in sorted(found, key=lambda x: (x[1], x[0])))
 
 
-def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _assigned_values(texts: DataFrame) -> AssignedValues:
+    """The filter of all values that some row of ``texts`` assigns to a name."""
+
+    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            values = {_hashed(value) % FILTER_BITS for text in frame["text"] for *_, value in _assigned(text or "")}
+            yield pd.DataFrame({"place": np.array(sorted(values), dtype=np.int64)})
+
+    places = texts.mapInPandas(hashed, "place long").select((F.col("place") + 1).alias("place"))  # Spark's buckets begin at 1
+    buckets = places.groupBy((F.bitmap_bucket_number("place") - 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    return AssignedValues({row["bucket"]: row["bits"] for row in buckets.collect()})
+
+
+def _scan(frames: Iterator[pd.DataFrame], assigned: AssignedValues) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for text in frame["text"]:
-            found = find_candidates(text or "")
+            found = find_candidates(text or "", assigned)
             base = [x for x in found if x[0] < 3]
             kinds = Counter(x[0] for x in base)
             candidates = [
-                {"kind": k, "start": s, "end": e, "random": _random_looking(v),
-                 "value": int.from_bytes(hashlib.sha256(v.rstrip(".=").encode()).digest()[:8], "big", signed=True)}
+                {"kind": k, "start": s, "end": e, "random": _random_looking(v), "value": _hashed(v)}
                 for k, s, e, v in found
             ]
             rows.append((kinds[0], kinds[1], kinds[2], hashlib.sha256(_spelled(base).encode()).hexdigest(), candidates))
@@ -99,11 +168,12 @@ def find_secrets(
     Rows that repeat a key are judged separately.
     """
     checkpoint_folder(docs.sparkSession)
+    assigned = _assigned_values(docs.select(F.col(text).alias("text")))
     columns = [F.col(key).alias("id"), F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner")]
     found = (
         docs.select(*columns, F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
         .mapInPandas(
-            _scan,
+            lambda frames: _scan(frames, assigned),
             "id long, repository string, owner string, row long, text_hash long, n_assign long, n_access long, n_hex long, base_sha256 string, "
             "candidates array<struct<kind int, start long, end long, random boolean, value long>>",
         )
