@@ -4,7 +4,7 @@ A first pass gathers the values assigned to names like ``password``. A second on
 candidates: those assignments, access key ids, long hexadecimal strings, and bare copies of
 the assigned values. Their hashes are then counted over the whole corpus by distinct
 repositories and owners. A
-value that several owners have is a copied example. One that stays with few owners is
+value that several owners or very many repositories have is a copied example. Any other is
 live if some text names it or it is an access key; a hexadecimal string without a name
 must look random too. Bare copies of live assigned values are reported as well.
 Values themselves never leave the scan.
@@ -28,6 +28,8 @@ from audience.session import checkpoint_folder
 
 KINDS = ("assign", "access", "hex", "value")
 EXAMPLE_OWNERS = 5
+#: Few owners can still copy an example all over their repositories; a credential in use isn't spread so far.
+EXAMPLE_REPOSITORIES = 50
 MASK = "[SECRET]"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -154,16 +156,17 @@ def _scan(frames: Iterator[pd.DataFrame], assigned: AssignedValues) -> Iterator[
 
 def find_secrets(
     docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source",
-    example_owners: int = EXAMPLE_OWNERS,
+    example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES,
 ) -> DataFrame:
     """Secrets of every row of ``docs``, with their verdict over the whole corpus.
 
     Columns: ``key``; ``n_assign``, ``n_access`` and ``n_hex``, the matches of the three
     base patterns; ``base_sha256``, the digest of their spans; ``spans``, all spans as
-    kind:start:end; ``n_live`` and ``n_example``; ``live``, the (start, end) of each live
-    one; and ``text_hash``. Spans are in code points, the end excluded. A value found with fewer than
-    ``example_owners`` owners is live if it is assigned to a name somewhere, is an access
-    key or looks random; with more it is an example.
+    kind:start:end; ``owners`` and ``repositories``, how many have the value of each span;
+    ``n_live`` and ``n_example``; ``live``, the (start, end) of each live
+    one; and ``text_hash``. Spans are in code points, the end excluded. A value found with
+    ``example_owners`` owners or in ``example_repositories`` repositories is an example. Any
+    other is live if it is assigned to a name somewhere, is an access key or looks random.
     Null texts have no secrets; a null owner or repository counts as one of its own.
     Rows that repeat a key are judged separately.
     """
@@ -185,24 +188,26 @@ def find_secrets(
         .groupBy("value", "owner").agg(F.min("kind").alias("kind"), F.count("*").alias("repositories"))
         .groupBy("value").agg(F.min("kind").alias("first_kind"), F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
         .where("first_kind < 3")  # bare values count only where some text gives them a name
-        .select("value", "first_kind", "repositories", (F.col("owners") >= example_owners).alias("example"))
+        .withColumn("example", (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories))
     )
     live = ((F.col("first_kind") < 2) | F.col("random")) & ~F.col("example")
     spelled = F.concat_ws(":", F.element_at(F.lit(list(KINDS)), F.col("kind") + 1), "start", "end")
     judged = (
-        single.join(verdicts, "value")
+        single.select("row", "value", "kind", "start", "end", "random").join(verdicts, "value")
         .where((F.col("kind") < 3) | live)
         .groupBy("row")
         .agg(
-            F.array_sort(F.collect_list(F.struct("start", "kind", spelled.alias("span")))).alias("spans"),
+            F.array_sort(F.collect_list(F.struct("start", "kind", spelled.alias("span"), "owners", "repositories"))).alias("spans"),
             F.count_if(live).alias("n_live"),
             F.count_if("example").alias("n_example"),
             F.array_sort(F.collect_list(F.when(live, F.struct("start", "end")))).alias("live"),
         )
     )
+    none = F.array().cast("array<long>")
     return found.join(judged, "row", "left").select(
         F.col("id").alias(key), "n_assign", "n_access", "n_hex", "base_sha256",
         F.coalesce(F.array_join("spans.span", ","), F.lit("")).alias("spans"),
+        F.coalesce("spans.owners", none).alias("owners"), F.coalesce("spans.repositories", none).alias("repositories"),
         F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"),
         F.coalesce("n_example", F.lit(0)).cast("long").alias("n_example"),
         "live", "text_hash",
