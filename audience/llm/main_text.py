@@ -137,7 +137,8 @@ def _host(url: str | None) -> str:
 def site_frames(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``(host, path)`` of the site-wide frame: blocks of low importance on many pages.
 
-    ``pages`` has ``id``, ``url`` and ``html``. A path counts once a page: its
+    ``pages`` has ``id``, ``url`` and ``html``. Copies of a page on its host are one page.
+    A path counts once a page: its
     presentation is the number of blocks it has there, its content their texts. Paths
     that consist of plain elements inside an article are its body and never frame.
     """
@@ -145,29 +146,29 @@ def site_frames(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, le
     def described(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for url, html in zip(frame["url"], frame["html"]):
+            for url, html, page in zip(frame["url"], frame["html"], frame["page"]):
                 merged: dict[str, list[str]] = {}
                 for path, article, text in page_blocks(html):
                     if not article or "." in re.split(r"/(?:article|main)\b[^/]*", path)[-1]:
                         merged.setdefault(path, []).append(text)
-                rows += [(_host(url), path, len(texts), "\n".join(texts)) for path, texts in merged.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "blocks", "text"])
-
-    seen = pages.select("url", "html").mapInPandas(described, "host string, path string, blocks int, text string")
-
-    def entropies(value: str) -> DataFrame:
-        n = F.sum("n")
-        return (
-            seen.groupBy("host", "path", F.xxhash64(value).alias("value")).agg(F.count("*").alias("n"))
-            .groupBy("host", "path")
-            # entropy of the values, 1 where every page has its own
-            .agg(n.alias("pages"), ((F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.log(n)).alias("entropy"))
-            .where(F.col("pages") >= least_pages)
-        )
-
-    look, content = entropies("blocks"), entropies("text")
-    both = look.join(content.select("host", "path", F.col("entropy").alias("content")), ["host", "path"])
-    return both.where(F.greatest("entropy", "content") < least_importance).select("host", "path")
+                rows += [(_host(url), path, page, len(texts), "\n".join(texts)) for path, texts in merged.items()]
+            yield pd.DataFrame(rows, columns=["host", "path", "page", "blocks", "text"])
+
+    n = F.sum("n")
+    values = F.array(F.struct(F.lit("look").alias("of"), F.col("blocks").cast("long").alias("value")), F.struct(F.lit("content").alias("of"), F.col("content").alias("value")))
+    both = (
+        pages.select("url", "html", F.xxhash64("html").alias("page"))
+        .mapInPandas(described, "host string, path string, page long, blocks int, text string")
+        .groupBy("host", "path", "page").agg(F.first("blocks").alias("blocks"), F.first(F.xxhash64("text")).alias("content"))
+        .select("host", "path", F.inline(values))
+        .groupBy("host", "path", "of", "value").agg(F.count("*").alias("n"))
+        .groupBy("host", "path", "of")
+        # entropy of the values, 1 where every page has its own
+        .agg(n.alias("pages"), ((F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.log(n)).alias("entropy"))
+        .where(F.col("pages") >= least_pages)
+        .groupBy("host", "path").agg(F.max("entropy").alias("importance"))
+    )
+    return both.where(F.col("importance") < least_importance).select("host", "path")
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

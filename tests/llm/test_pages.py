@@ -50,6 +50,13 @@ def test_site_frame_is_removed(spark):
     assert extract_main_text(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_do_not_make_its_body_a_frame(spark):
+    body = '<article><div class="entry-content"><p>Story %d</p></div></article>'
+    pages = [(i, f"https://a.example/{i}", PAGE % (body % max(i, 40))) for i in range(52)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {max(i, 40)}" for i in range(52)}
+
+
 def test_preferences(spark):
     # Chat turns made up for the test.
     turns = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 1, "assistant", "Hello"), (1, 2, "user", None), (None, 0, "user", "x")]
