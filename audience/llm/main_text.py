@@ -30,6 +30,12 @@ DROPPED_NAMES = frozenset(
     "copyright".split()
 )
 FRAME_NAMES = frozenset("header footer masthead topbar".split())
+ALL_NAMES = DROPPED_NAMES | FRAME_NAMES
+COMMENT_NAMES = frozenset(("comment", "comments", "reply"))
+#: Names with these words tell how a page is laid out (has-sidebar), not what an element is.
+STATE_WORDS = frozenset("has no not with without layout free open closed show hide enabled disabled".split())
+#: Elements that are never dropped for such names.
+MAIN = frozenset(("article", "main"))
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -46,46 +52,93 @@ LEAST_IMPORTANCE = 0.3
 #: ... if at least this many pages of the host show it.
 LEAST_PAGES = 10
 BROADCAST_PATHS = 100_000
+NO_ELEMENT = ("", "", False, False, None, None)
+
+
+class _Named:
+    """An element whose name marks it as no part of the article."""
+
+    __slots__ = ("outer", "depth")
+
+    def __init__(self, outer: _Named | None):
+        self.outer, self.depth = outer, outer.depth + 1 if outer else 1
+
+
+def _is_named(names: str, marks: frozenset) -> bool:
+    """Whether a name in ``names`` has a word of ``marks`` and doesn't just tell the layout."""
+    if marks.isdisjoint(re.split(r"[^a-z]+", names)):
+        return False
+    words = (set(re.split(r"[^a-z]+", name)) for name in names.split())
+    return any(not marks.isdisjoint(w) and STATE_WORDS.isdisjoint(w) for w in words)
 
 
 class _Page(HTMLParser):
-    """Collects (path, in an article, text) per block in page order."""
+    """Collects the text of every block in page order, with the named elements around it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, dropped, inside an article
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.text: list[str] = []
-        self.at: tuple[str, bool] = ("", False)
+        # tag, path, dropped, inside an article, innermost named element, the one around the article
+        self.open: list[tuple[str, str, bool, bool, _Named | None, _Named | None]] = []
+        self.found: list[tuple[str, bool, _Named | None, list[tuple[_Named | None, str]]]] = []
+        self.text: list[tuple[_Named | None, str]] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((*self.at, text))
+        if self.text:
+            _, path, _, article, _, around = self.open[-1] if self.open else NO_ELEMENT
+            self.found.append((path, article, around, self.text))
         self.text = []
 
+    def layout(self) -> set[_Named | None]:
+        """The named elements that hold the article and so are the page's layout.
+
+        There are none if an article stands outside all of them, or if more text does than
+        the article has.
+        """
+        sizes: dict[_Named | None, int] = {}
+        free = 0
+        for _, article, around, text in self.found:
+            for named, data in text:
+                size = len(data.strip())
+                free += size if named is None else 0
+                if article and named is around and size:
+                    sizes[around] = sizes.get(around, 0) + size
+        held: set[_Named | None] = {None}
+        if sizes and None not in sizes:
+            outer = max(sizes, key=lambda x: (-x.depth, sizes[x]))
+            if sizes[outer] > free:
+                while outer:
+                    held.add(outer)
+                    outer = outer.outer
+        return held
+
+    def blocks(self) -> list[tuple[str, bool, str]]:
+        held = self.layout()
+        joined = ((path, article, " ".join("".join(data for named, data in text if named in held).split())) for path, article, _, text in self.found)
+        return [block for block in joined if block[2]]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self.end_block()
             self.close_implied(("p",) if tag not in CLOSED_BY else ("p", *CLOSED_BY[tag]))
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((None, " "))
         if tag in VOID:
             return
-        _, path, dropped, article = self.open[-1] if self.open else ("", "", False, False)
+        _, path, dropped, article, named, around = self.open[-1] if self.open else NO_ELEMENT
         given = {name: value or "" for name, value in attrs}
-        names = f"{given.get('class', '')} {given.get('id', '')}".lower()
-        words = set(re.split(r"[^a-z]+", names))
+        names, role = f"{given.get('class', '')} {given.get('id', '')}".lower(), given.get("role", "").lower()
+        main = tag in MAIN or role in MAIN
         dropped = (
-            dropped or tag in DROPPED or "hidden" in given or given.get("role", "").lower() in DROPPED_ROLES
-            or tag not in ("html", "body", "article", "main") and not words.isdisjoint(DROPPED_NAMES)
-            or tag == "article" and not words.isdisjoint(("comment", "comments", "reply"))
-            or not article and (tag in FRAME or tag not in ("html", "body", "article", "main") and not words.isdisjoint(FRAME_NAMES))
+            dropped or tag in DROPPED or "hidden" in given or role in DROPPED_ROLES or not article and tag in FRAME
+            or "article" in (tag, role) and _is_named(names, COMMENT_NAMES)
         )
-        article = article or tag in ("article", "main") or given.get("role") in ("article", "main")
+        if not main and tag not in ("html", "body") and names != " " and _is_named(names, DROPPED_NAMES if article else ALL_NAMES):
+            named = _Named(named)
+        if main and not article:
+            article, around = True, named
         if tag in BLOCKS:
             path = f"{path}/{tag}" + "".join(f".{n}" for n in sorted(given.get("class", "").split()))
-        self.open.append((tag, path, dropped, article))
+        self.open.append((tag, path, dropped, article, named, around))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing on other than void elements
@@ -110,11 +163,9 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, path, dropped, article = self.open[-1] if self.open else ("", "", False, False)
+        _, _, dropped, _, named, _ = self.open[-1] if self.open else NO_ELEMENT
         if not dropped:
-            if not self.text:
-                self.at = (path, article)
-            self.text.append(data)
+            self.text.append((named, data))
 
 
 def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
@@ -126,8 +177,8 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     page.feed(html or "")
     page.close()
     page.end_block()
-    inside = [block for block in page.blocks if block[1]]
-    return inside or page.blocks
+    blocks = page.blocks()
+    return [block for block in blocks if block[1]] or blocks
 
 
 def _host(url: str | None) -> str:
@@ -164,7 +215,7 @@ def site_frames(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, le
         .groupBy("host", "path", "of", "value").agg(F.count("*").alias("n"))
         .groupBy("host", "path", "of")
         # entropy of the values, 1 where every page has its own
-        .agg(n.alias("pages"), ((F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.log(n)).alias("entropy"))
+        .agg(n.alias("pages"), ((F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.nullif(F.log(n), F.lit(0.0))).alias("entropy"))
         .where(F.col("pages") >= least_pages)
         .groupBy("host", "path").agg(F.max("entropy").alias("importance"))
     )

@@ -38,6 +38,17 @@ def test_main_text_of_marked_articles():
     assert page_blocks(None) == page_blocks("") == []
 
 
+def test_names_of_layout_wrappers_do_not_drop_the_page():
+    story = '<main><article><p>Story <span class="ad">Buy</span> one</p><div class="share">Share</div></article></main>'
+    related = '<div class="related"><article><p>Another story</p></article></div>'
+    for name in ("has-sidebar", "no-sidebar", "sidebar-right"):
+        page = PAGE % f'<div class="{name}">{story}<div class="sidebar">Links</div>{related}</div>'
+        assert [text for *_, text in page_blocks(page)] == ["Story one"]
+    assert [text for *_, text in page_blocks(PAGE % '<div class="has-sidebar"><p>Story</p><div class="sidebar">Links</div></div>')] == ["Story"]
+    assert [text for *_, text in page_blocks(PAGE % f"<div><p>A story without marks</p></div>{related}")] == ["A story without marks"]
+    assert page_blocks(PAGE % "") == []
+
+
 def test_site_frame_is_removed(spark):
     # The slogan repeats on every page of the site and nothing in its markup gives it away.
     body = '<div class="top"><p>Our slogan</p></div><div class="story"><p>Story %d</p><p>goes on %d</p></div>'
