@@ -176,14 +176,14 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 def _form_counts(texts: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """``(form, words, n)``: how many texts have that many words of a form, or more.
 
-    A form is a word or the beginning of words.
+    A form is a word of any length or the beginning of words.
     """
     forms = [F.struct(F.col("word").alias("term"), F.lit(False).alias("stem"))] + [
         F.when(F.length("word") >= n, F.struct(F.left("word", F.lit(n)).alias("term"), F.lit(True).alias("stem"))) for n in STEM_LENGTHS
     ]
     found = (
         texts.select("id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))).alias("word"))
-        .where(F.length("word") >= min(STEM_LENGTHS))
+        .where("word != ''")
         .select("id", F.explode(F.array(*forms)).alias("form")).where("form is not null")
     )
     if only is not None:
@@ -221,7 +221,10 @@ def _terms(sample: DataFrame, totals: tuple[int, int]) -> Lexicon:
     toxic.unpersist()
     chosen: Lexicon = {}
     for row in best:
-        related = any(row["term"].startswith(t) or t.startswith(row["term"]) for t in chosen)
+        # words shorter than any stem only match themselves, so longer terms don't repeat them
+        related = row["term"] in chosen or len(row["term"]) >= min(STEM_LENGTHS) and any(
+            len(t) >= min(STEM_LENGTHS) and (row["term"].startswith(t) or t.startswith(row["term"])) for t in chosen
+        )
         if not related and len(chosen) < MAX_TERMS:
             chosen[row["term"]] = (row["stem"], {})
     return chosen
