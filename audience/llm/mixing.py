@@ -48,7 +48,7 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], repeats: floa
         total = sum(weights[i] for i in open_sources)
         above = [i for i in open_sources if left * weights[i] / total > repeats * sizes[i]]
         for i in above or open_sources:
-            targets[i] = repeats * sizes[i] if above else left * weights[i] / total
+            targets[i] = float(repeats * sizes[i]) if above else left * weights[i] / total
         left -= sum(targets[i] for i in above)
         open_sources = [i for i in open_sources if i not in above] if above else []
     return targets
