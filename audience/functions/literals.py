@@ -1,40 +1,27 @@
-"""Array literals built from one SQL expression.
+"""Arrays of numbers in expressions.
 
-``F.lit(list)`` builds an array from one literal per element, each a separate call
-into the JVM; for weight vectors hundreds or thousands long, rebuilt at every
-training step, that overhead exceeds the work itself. These helpers write the whole
-array as one SQL expression instead. Doubles are written with ``repr`` (which
-round-trips exactly) and a ``D`` suffix, so the values are unchanged.
+``F.lit(list)`` builds an array from one expression per element. For weights of thousands
+of levels, used several times in a query and renewed at every training step, planning would
+then cost far more than the work itself.
 """
 
 from __future__ import annotations
 
-import math
-from typing import Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def _double(value: float) -> str:
-    v = float(value)
-    if math.isnan(v):
-        return "CAST('NaN' AS DOUBLE)"
-    if math.isinf(v):
-        return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
-    return f"{v!r}D"
-
-
-def double_array(values: Iterable[float]) -> Column:
-    """``array<double>`` literal of ``values``."""
-    items = [_double(v) for v in values]
-    if not items:
-        return F.array().cast("array<double>")
-    return F.expr(f"array({', '.join(items)})")
+def double_array(spark: SparkSession, values: Iterable[float]) -> Column:
+    """``array<double>`` of ``values`` as one value that a query reads once, however long it is."""
+    row = pa.table({"values": pa.array([[float(v) for v in values]], pa.list_(pa.float64()))})
+    return spark.createDataFrame(row).scalar()
 
 
 def long_array(values: Iterable[int]) -> Column:
-    """``array<bigint>`` literal of ``values``."""
+    """``array<bigint>`` literal of a few ``values``."""
     items = [f"{int(v)}L" for v in values]
     if not items:
         return F.array().cast("array<bigint>")

@@ -9,7 +9,7 @@ second step, stop after the update once ``||w' - w|| < tol * max(||w'||, 1)``.
 * hinge loss: per-row gradient ``-z x`` where ``z (w.x) < 1`` (``z = 2y - 1``), else 0
 
 One step is one Spark job over the cached slot-form vectors: the margin is a
-projection against the current weights (a literal array), and the gradient is a
+projection against the current weights, and the gradient is a
 grouped sum by slot with map-side partial aggregation, so only ``width`` partial
 sums per task cross the network. Each step's plan starts again from the same
 cached frame, so the plan does not grow with the step count.
@@ -67,7 +67,7 @@ def gradient_sums(vectors: DataFrame, encoding: Encoding, weights, loss: str) ->
 
 def gradient_sums_many(vectors: DataFrame, encoding: Encoding, models) -> list[dict[int, float]]:
     """Gradient sums of several ``(weights, loss)`` models in one pass over ``vectors``."""
-    weights = [double_array(w).alias(f"__w{i}") for i, (w, _) in enumerate(models)]
+    weights = [double_array(vectors.sparkSession, w).alias(f"__w{i}") for i, (w, _) in enumerate(models)]
     with_weights = vectors.select("*", *weights)
     residuals = [
         residual(loss, encoding.margin_by_name(f"__w{i}"), F.col("label")) for i, (_, loss) in enumerate(models)

@@ -185,14 +185,14 @@ class Encoding:
         return F.concat(*parts)
 
     def margin(self, weights: Sequence[float]) -> Column:
-        """``w · x`` of a slot-form row, with the weights as a literal array."""
+        """``w · x`` of a slot-form row."""
         w = [float(x) for x in weights]
         if len(w) != self.width:
             raise ValueError(f"expected {self.width} weights, got {len(w)}")
-        return self.margin_of(double_array(w))
+        return self.margin_of(double_array(self.levels.sparkSession, w))
 
     def margin_of(self, weights: Column) -> Column:
-        """``w · x`` with the weights read from an ``array<double>`` column or literal.
+        """``w · x`` with the weights read from an ``array<double>`` column.
 
         Every weight is looked up in that one array, so successive weight vectors
         reuse the same generated code.

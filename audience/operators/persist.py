@@ -12,10 +12,15 @@ def reusable(df: DataFrame, checkpoint: bool = False) -> DataFrame:
     """Cache ``df``; with ``checkpoint`` first write it to the shared checkpoint folder.
 
     A reliable checkpoint cuts the lineage, so a lost executor recomputes its cached
-    blocks from the checkpoint files rather than from the source scan and joins.
-    Partitioning is kept as it is.
+    blocks from the checkpoint files rather than from the source scan and joins. Rows that
+    came in fewer partitions than there are cores are then dealt out to all of them, since
+    trainers go over them up to hundreds of times.
     """
     if checkpoint:
-        checkpoint_folder(df.sparkSession)
+        spark = df.sparkSession
+        checkpoint_folder(spark)
         df = df.checkpoint(eager=True)
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

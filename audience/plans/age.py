@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.functions.literals import double_array, long_array
+from audience.functions.literals import long_array
 from audience.operators import rows
 from audience.operators.encoding import Encoding, fit_encoding
 from audience.operators.logistic import fit_logistic_lbfgs, ml_vectors
@@ -94,15 +94,9 @@ def train_age_model(spark: SparkSession, folder: str, max_iter: int = LBFGS_ITER
 def fit_age_multinomial(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients per age class and slot of the multinomial age model."""
     fitted = train_age_model(spark, folder)
-    matrix = fitted.model.coefficientMatrix.toArray()
-    values = [float(x) for row in matrix for x in row]
-    width = fitted.encoding.width
-    n = len(values)
-    return spark.range(n, numPartitions=1).select(
-        F.get(long_array(fitted.ages), (F.col("id") / width).cast("int")).cast("int").alias("age"),
-        (F.col("id") % width).cast("int").alias("slot"),
-        F.get(double_array(values), F.col("id").cast("int")).alias("weight"),
-    )
+    matrix = fitted.model.coefficientMatrix.toArray().tolist()
+    weights = [(age, slot, weight) for age, row in zip(fitted.ages, matrix) for slot, weight in enumerate(row)]
+    return spark.createDataFrame(weights, "age int, slot int, weight double")
 
 
 def age_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.functions.literals import double_array
 from audience.functions.numbers import decimal_number
 from audience.functions.rules import known_gender
 from audience.operators.logistic import fit_logistic_lbfgs
@@ -99,14 +98,9 @@ def raw_scoring_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def fit_raw_multinomial(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients per class (0, 1, 2) and slot of the raw three-class model."""
     model = train_raw_model(gender_log(spark, folder))
-    matrix = model.coefficientMatrix.toArray()
-    values = [float(x) for row in matrix for x in row]
-    width = len(RAW_FEATURE_COLUMNS) + 1
-    return spark.range(len(values), numPartitions=1).select(
-        (F.col("id") / width).cast("int").alias("class"),
-        (F.col("id") % width).cast("int").alias("slot"),
-        F.get(double_array(values), F.col("id").cast("int")).alias("weight"),
-    )
+    matrix = model.coefficientMatrix.toArray().tolist()
+    weights = [(label, slot, weight) for label, row in enumerate(matrix) for slot, weight in enumerate(row)]
+    return spark.createDataFrame(weights, "class int, slot int, weight double")
 
 
 def raw_gender_baseline(spark: SparkSession, folder: str) -> DataFrame:

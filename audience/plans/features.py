@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.functions.literals import double_array
 from audience.operators import rows
 from audience.operators.encoding import VIEWTIME, Encoding, bin_number, fit_bins, fit_encoding
 from audience.plans.log_quality import VALID_AGE_ROWS_SQL, VALID_GENDER_ROWS_SQL
@@ -61,7 +60,7 @@ def viewtime_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1).select(
         F.lit(lo).cast("bigint").alias("lo"),
         F.lit(hi).cast("bigint").alias("hi"),
-        double_array(edges).alias("edges"),
+        F.lit(list(edges)).alias("edges"),
     )
 
 
@@ -151,8 +150,8 @@ def viewtime_histogram(spark: SparkSession, folder: str) -> DataFrame:
     uppers = list(edges) + [float(hi)]
     bins = spark.range(VIEWTIME_BINS).select(
         F.col("id").cast("int").alias("bin"),
-        F.get(double_array(lowers), F.col("id").cast("int")).alias("lower"),
-        F.get(double_array(uppers), F.col("id").cast("int")).alias("upper"),
+        F.get(F.lit(lowers), F.col("id").cast("int")).alias("lower"),
+        F.get(F.lit(uppers), F.col("id").cast("int")).alias("upper"),
     )
     return (
         bins.join(F.broadcast(counts), "bin", "left")

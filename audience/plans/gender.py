@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.functions.literals import double_array
 from audience.operators import rows
 from audience.operators.descent import HINGE, LOGISTIC, LinearModel, fit_descent, fit_descents
 from audience.operators.encoding import CONSTANT, Encoding, fit_encoding
@@ -223,10 +222,7 @@ def impute_gender_lbfgs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _weights(spark: SparkSession, folder: str, trainer: str) -> DataFrame:
     data = load_gender(spark, folder)
-    weights = list(train(data, trainer).linear.weights)
-    return spark.range(len(weights), numPartitions=1).select(
-        F.col("id").cast("int").alias("slot"), F.get(double_array(weights), F.col("id").cast("int")).alias("weight")
-    )
+    return spark.createDataFrame(list(enumerate(train(data, trainer).linear.weights)), "slot int, weight double")
 
 
 def fit_logistic_gd(spark: SparkSession, folder: str) -> DataFrame:

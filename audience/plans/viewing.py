@@ -8,18 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from audience.functions.dates import compact_date
 from audience.operators import rows
 from audience.plans import gender
 from audience.plans.age import train_age_model
 from audience.plans.gender import FILL_GENDER_IN_LOG_SQL
-from audience.plans.log_quality import VALID_AGE_ROWS_SQL
+from audience.plans.log_quality import VALID_AGE_ROWS_SQL, VALID_GENDER_ROWS_SQL
 from audience.schema import LOG_COLUMNS
-from audience.sources.tables import age_log
-from audience.tasks import AGE_TASK
+from audience.sources.tables import age_log, gender_log
+from audience.tasks import AGE_TASK, GENDER_TASK
 
 QUARTERS_PER_DAY = 96
+DAY = 24 * 60
 
 
 def _gender_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,20 +50,26 @@ def minute_of_day(clock: str) -> Column:
     return F.when(time.between(0, 2359) & (time % 100 < 60), F.floor(time / 100) * 60 + time % 100)
 
 
-def minutes_by_quarter_hour(views: DataFrame) -> DataFrame:
-    """Minutes watched per day, channel, quarter-hour and gender.
+def timed_views(views: DataFrame, *keep: str) -> DataFrame:
+    """Channel, ``day``, and ``start`` and ``end`` in minutes since that day's midnight, with the ``keep`` columns.
 
     A view that ends before it starts ends on the next day. Views without a channel or
     with a start or end that is no clock time don't count.
     """
     start, end = F.col("start"), F.col("end")
-    timed = (
+    return (
         views.where(F.col("channel").isNotNull())
-        .select("channel", "gender", compact_date("view_date").alias("day"),
+        .select("channel", *keep, compact_date("view_date").alias("day"),
                 minute_of_day("channel_start").alias("start"), minute_of_day("channel_end").alias("end"))
-        .where(start != end)
-        .withColumn("end", F.when(end < start, end + 24 * 60).otherwise(end))
+        .where(start.isNotNull() & end.isNotNull())
+        .withColumn("end", F.when(end < start, end + DAY).otherwise(end))
     )
+
+
+def minutes_by_quarter_hour(views: DataFrame) -> DataFrame:
+    """Minutes watched per day, channel, quarter-hour and gender."""
+    start, end = F.col("start"), F.col("end")
+    timed = timed_views(views, "gender").where(start != end)
     quarter = F.col("quarter")
     spent = timed.select("*", F.explode(F.sequence(F.floor(start / 15), F.floor((end - 1) / 15))).alias("quarter")).select(
         F.date_add("day", F.floor(quarter / QUARTERS_PER_DAY).cast("int")).alias("view_day"),
@@ -75,6 +83,102 @@ def minutes_by_quarter_hour(views: DataFrame) -> DataFrame:
     )
 
 
+def audience_steps(views: DataFrame) -> DataFrame:
+    """``(channel, day, start, end, views)``: how many views ran at once, and from which minute to which.
+
+    A sweep over starts and ends: they are summed per minute first, so a day of a channel
+    has at most 1,440 rows to run through, however many views it has.
+    """
+    timed = timed_views(views).where("start <> end")
+    days = F.explode(F.sequence(F.lit(0), F.floor((F.col("end") - 1) / DAY).cast("int"))).alias("later")
+    parts = timed.select("*", days).select(
+        "channel",
+        F.date_add("day", F.col("later")).alias("day"),
+        F.greatest(F.col("start") - F.col("later") * DAY, F.lit(0)).alias("start"),
+        F.least(F.col("end") - F.col("later") * DAY, F.lit(DAY)).alias("end"),
+    )
+    change = F.explode(F.array(F.struct(F.col("start").alias("minute"), F.lit(1).alias("by")), F.struct(F.col("end").alias("minute"), F.lit(-1).alias("by"))))
+    changes = parts.select("channel", "day", change.alias("change")).groupBy("channel", "day", "change.minute").agg(F.sum("change.by").alias("by"))
+    order = Window.partitionBy("channel", "day").orderBy("minute")
+    return changes.select(
+        "channel", "day", F.col("minute").alias("start"), F.lead("minute").over(order).alias("end"), F.sum("by").over(order).alias("views")
+    ).where("views > 0")
+
+
+def peak_minutes(views: DataFrame) -> DataFrame:
+    """Per day and channel: the most views at once, the first minute that has them and the number of such minutes."""
+    steps = audience_steps(views)
+    levels = steps.groupBy(F.col("day").alias("view_day"), "channel", "views").agg(
+        F.min("start").alias("first"), F.sum(F.col("end") - F.col("start")).alias("length")
+    )
+    peak = levels.groupBy("view_day", "channel").agg(F.max(F.struct("views", "first", "length")).alias("peak"))
+    first = F.col("peak.first")
+    return peak.select(
+        "view_day", "channel", F.col("peak.views").alias("peak_views"),
+        (F.floor(first / 60) * 100 + first % 60).cast("int").alias("peak_minute"), F.col("peak.length").cast("int").alias("peak_length"),
+    )
+
+
+def minutes_by_broadcast(views: DataFrame) -> DataFrame:
+    """Minutes that a channel's views, and those filed under the broadcast, spend within each broadcast.
+
+    Broadcasts are those that views name by programme code, start and end; they began at
+    the last such start at or before the view's. The channel's audience, summed up in
+    steps, meets them hour by hour, so a broadcast is joined with at most 60 steps for each
+    hour it lasts.
+    """
+    midnight = F.unix_date("day").cast("long") * DAY
+    begins, ends = minute_of_day("prog_start"), minute_of_day("prog_end")
+    start, end = F.col("start"), F.col("end")
+    named = (
+        timed_views(views, F.nullif("prog_code", F.lit("")).alias("prog_code"), "prog_start", "prog_end")
+        .withColumns({"begins": begins, "ends": ends})
+        .where("begins <> ends")
+        .withColumn("air", midnight + F.col("begins") - F.when(F.col("begins") > start, DAY).otherwise(0))
+        .withColumn("length", F.pmod(F.col("ends") - F.col("begins"), F.lit(DAY)))
+    )
+    within = F.greatest(F.least(midnight + end, F.col("air") + F.col("length")) - (midnight + start), F.lit(0))
+    keys = ["channel", "prog_code", "air", "prog_start", "prog_end"]
+    broadcasts = named.groupBy(*keys, "length").agg(F.sum(within).alias("own_minutes"))
+
+    def by_hour(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        """Rows once for each hour they touch, with the part ``since`` to ``until`` in it."""
+        hours = rows.select("*", F.explode(F.sequence(F.floor(first / 60), F.floor((last - 1) / 60))).alias("hour"))
+        return hours.withColumns({"since": F.greatest(first, F.col("hour") * 60), "until": F.least(last, F.col("hour") * 60 + 60)})
+
+    audience = by_hour(audience_steps(views), midnight + start, midnight + end).select(
+        "channel", "hour", F.struct("since", "until", "views").alias("step")
+    )
+    common = F.least("until", "step.until") - F.greatest("since", "step.since")
+    aired = by_hour(broadcasts, F.col("air"), F.col("air") + F.col("length"))
+    return (
+        aired.join(audience, ["channel", "hour"], "left")
+        .groupBy(*keys, "length", "own_minutes")
+        .agg(F.coalesce(F.sum(F.when(common > 0, common * F.col("step.views"))), F.lit(0)).alias("minutes"))
+        .select(
+            "channel", "prog_code", F.date_from_unix_date(F.floor(F.col("air") / DAY).cast("int")).alias("air_day"),
+            "prog_start", "prog_end", "minutes", "own_minutes", (F.col("minutes") / F.col("length")).alias("average_audience"),
+        )
+    )
+
+
+def _valid_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rows of both logs as they are, rows delivered several times verbatim once."""
+    logs = [rows.valid_rows(log, task).select(*LOG_COLUMNS).distinct()
+            for log, task in ((gender_log(spark, folder), GENDER_TASK), (age_log(spark, folder), AGE_TASK))]
+    return logs[0].unionByName(logs[1])
+
+
+def peak_audience_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """The minute of each day in which each channel had most simultaneous views."""
+    return peak_minutes(_valid_views(spark, folder))
+
+
+def programme_minutes_watched(spark: SparkSession, folder: str) -> DataFrame:
+    """Each broadcast's audience: all minutes watched on its channel while it was on air."""
+    return minutes_by_broadcast(_valid_views(spark, folder))
+
+
 def audience_by_quarter_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes each channel was watched by each gender in every quarter-hour of every day.
 
@@ -102,3 +206,49 @@ SELECT minute::DATE AS view_day, channel, (hour(minute) * 4 + minute(minute) //
 FROM minutes
 GROUP BY ALL
 """
+
+_CLOCKED_VIEWS = f"""
+views AS (
+  SELECT channel, nullif(prog_code, '') AS prog_code, prog_start, prog_end,
+         epoch(strptime(view_date, '%Y%m%d'))::BIGINT // 60 AS midnight,
+         channel_start // 100 * 60 + channel_start % 100 AS s,
+         channel_end // 100 * 60 + channel_end % 100 + CASE WHEN channel_end < channel_start THEN 1440 ELSE 0 END AS e
+  FROM (SELECT DISTINCT * FROM ({VALID_GENDER_ROWS_SQL}) UNION ALL SELECT DISTINCT * FROM ({VALID_AGE_ROWS_SQL}))
+  WHERE channel IS NOT NULL AND channel_start BETWEEN 0 AND 2359 AND channel_start % 100 < 60
+    AND channel_end BETWEEN 0 AND 2359 AND channel_end % 100 < 60
+),
+minutes AS (
+  SELECT channel, minute, count(*) AS views
+  FROM (SELECT channel, midnight + unnest(range(s, e)) AS minute FROM views)
+  GROUP BY ALL
+)
+"""
+
+PEAK_AUDIENCE_MINUTE_SQL = f"""
+WITH {_CLOCKED_VIEWS},
+days AS (SELECT *, minute // 1440 AS day, max(views) OVER (PARTITION BY channel, minute // 1440) AS peak FROM minutes)
+SELECT DATE '1970-01-01' + day::INTEGER AS view_day, channel, peak AS peak_views,
+       (min(minute) % 1440 // 60 * 100 + min(minute) % 60)::INTEGER AS peak_minute, count(*)::INTEGER AS peak_length
+FROM days
+WHERE views = peak
+GROUP BY day, channel, peak
+"""
+
+PROGRAMME_MINUTES_WATCHED_SQL = f"""
+WITH {_CLOCKED_VIEWS},
+named AS (
+  SELECT *, midnight + ps - CASE WHEN ps > s THEN 1440 ELSE 0 END AS air, (pe - ps + 1440) % 1440 AS length
+  FROM (SELECT *, prog_start // 100 * 60 + prog_start % 100 AS ps, prog_end // 100 * 60 + prog_end % 100 AS pe FROM views)
+  WHERE ps <> pe AND prog_start BETWEEN 0 AND 2359 AND prog_start % 100 < 60 AND prog_end BETWEEN 0 AND 2359 AND prog_end % 100 < 60
+),
+broadcasts AS (
+  SELECT channel, prog_code, air, length, prog_start, prog_end,
+         sum(greatest(least(midnight + e, air + length) - (midnight + s), 0))::BIGINT AS own_minutes
+  FROM named
+  GROUP BY ALL
+)
+SELECT b.channel, prog_code, DATE '1970-01-01' + (air // 1440)::INTEGER AS air_day, prog_start, prog_end,
+       coalesce(sum(m.views), 0)::BIGINT AS minutes, own_minutes, coalesce(sum(m.views), 0) / length AS average_audience
+FROM broadcasts b LEFT JOIN minutes m ON m.channel = b.channel AND m.minute >= air AND m.minute < air + length
+GROUP BY b.channel, prog_code, air, length, prog_start, prog_end, own_minutes
+"""

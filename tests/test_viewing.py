@@ -43,6 +43,39 @@ def test_views_past_midnight_and_bad_clock_times(spark):
     assert found == [("2016-03-01", 5, 95, 10, 3), ("2016-03-02", 5, 0, 10, 0)]
 
 
+VIEWING_CASES = [
+    (viewing.peak_audience_minute, viewing.PEAK_AUDIENCE_MINUTE_SQL),
+    (viewing.programme_minutes_watched, viewing.PROGRAMME_MINUTES_WATCHED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", VIEWING_CASES, ids=["peak minute", "broadcasts"])
+def test_sweeps_match_minute_by_minute_sql(spark, small_folder, odd_folder, job, sql):
+    for folder in (small_folder, odd_folder):
+        assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_peak_minute_counts_views_that_touch_apart(spark):
+    def peaks(*times):
+        views = [_row(i, view_date="20160301", channel=5, channel_start=a, channel_end=b) for i, (a, b) in enumerate(times)]
+        return sorted((str(r[0]), *r[1:]) for r in viewing.peak_minutes(_log(spark, views)).collect())
+
+    assert peaks((1200, 1210), (1205, 1220)) == [("2016-03-01", 5, 2, 1205, 5)]
+    assert peaks((1200, 1210), (1210, 1220)) == [("2016-03-01", 5, 1, 1200, 20)]
+    assert peaks((2350, 10), (5, 2355), (700, 700)) == [("2016-03-01", 5, 2, 2350, 5), ("2016-03-02", 5, 1, 0, 10)]
+
+
+def test_broadcast_counts_views_filed_elsewhere(spark):
+    views = [
+        _row(1, view_date="20160302", channel=5, channel_start=10, channel_end=30, prog_code="late", prog_start=2330, prog_end=20),
+        _row(2, view_date="20160301", channel=5, channel_start=2340, channel_end=2350, prog_code="", prog_start=2340, prog_end=2340),
+        _row(3, view_date="20160302", channel=6, channel_start=0, channel_end=30, prog_code=None, prog_start=0, prog_end=100),
+    ]
+    found = sorted((r["channel"], r["prog_code"], str(r["air_day"]), r["minutes"], r["own_minutes"], r["average_audience"])
+                   for r in viewing.minutes_by_broadcast(_log(spark, views)).collect())
+    assert found == [(5, "late", "2016-03-01", 20, 10, 20 / 50), (6, None, "2016-03-02", 30, 30, 0.5)]
+
+
 def test_error_by_decade(spark):
     pairs = spark.createDataFrame([(0, 3), (9, 9), (10, 8), (99, 90)], "age int, predicted_age int")
     assert sorted(map(tuple, error_by_decade(pairs, "age", "predicted_age").collect())) == [(0, 2, 1.5), (10, 1, 2.0), (90, 1, 9.0)]
