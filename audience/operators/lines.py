@@ -105,7 +105,7 @@ def _target(i: int, own: Column, low: int, high: int) -> tuple[Column, Column]:
     return value, allowed
 
 
-def _parse(split: DataFrame, with_status: bool) -> DataFrame:
+def _parse(split: DataFrame, with_status: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     idx = {name: i for i, name in enumerate(LINE_FIELDS)}
     task = task_of_file()
     ints = {name: integer_number(field(idx[name])) for name in INTEGER_FIELDS}
@@ -144,7 +144,7 @@ def _parse(split: DataFrame, with_status: bool) -> DataFrame:
         ints["genre"].alias("genre"),
         F.nullif(field(idx["program_type"]), F.lit("")).alias("program_type"),
     ]
-    cols = ["source_file", "line_no", "line"]
+    cols = ["source_file", "line_no", "line", *keep]
     if with_status:
         status = (
             F.when(skipped, F.lit("skipped")).when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
@@ -158,9 +158,9 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return _parse(with_fields(lines), with_status=True)
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not skipped, with ``status`` (accepted or rejected), ``reason``
-    and typed fields.
+def parsed_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Lines that are not skipped, with ``status`` (accepted or rejected), ``reason``,
+    typed fields and the ``keep`` columns.
 
     Blank and header lines are dropped first with a cheap filter. The parse is then
     evaluated once per line: it runs inside a one-element generator, which a later
@@ -168,7 +168,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     every line a second time).
     """
     kept = with_fields(lines.where(~(is_blank() | is_header())))
-    parsed = _parse(kept, with_status=False)
+    parsed = _parse(kept, with_status=False, keep=keep)
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     row = F.struct(*[F.col(c) for c in parsed.columns], status.alias("status"))
     return parsed.select(F.inline(F.array(row)))

@@ -29,7 +29,7 @@ class NaiveBayesModel:
     """Log priors and per-slot log likelihoods of each class label."""
 
     labels: tuple[float, ...]
-    class_rows: tuple[int, ...]
+    class_rows: tuple[float, ...]
     log_prior: tuple[float, ...]
     log_likelihood: tuple[tuple[float, ...], ...]
 
@@ -93,10 +93,11 @@ def naive_bayes_of(totals: Totals, smoothing: float = 1.0, left_out: Collection[
     ``S_cj`` the sum of slot ``j`` over class ``c``: the log prior is
     ``ln((n_c + s) / (N + K s))`` and the log likelihood
     ``ln((S_cj + s) / (sum_j S_cj + d s))``. The constant slot is 1 on every row,
-    so its sum is the class row count. Slots in ``left_out`` count in no sum and not
+    so its sum is the class row count, which has a fraction where rows count for each
+    class by chance. Slots in ``left_out`` count in no sum and not
     in ``d``, and weigh nothing in a row's score.
     """
-    counts = [int(round(sums[0])) for sums in totals.values()]
+    counts = [sums[0] for sums in totals.values()]
     n = sum(counts)
     if n == 0:
         raise ValueError("no training rows")

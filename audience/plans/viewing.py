@@ -162,7 +162,7 @@ def minutes_by_broadcast(views: DataFrame) -> DataFrame:
     )
 
 
-def _valid_views(spark: SparkSession, folder: str) -> DataFrame:
+def valid_views(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows of both logs as they are, rows delivered several times verbatim once."""
     logs = [rows.valid_rows(log, task).select(*LOG_COLUMNS).distinct()
             for log, task in ((gender_log(spark, folder), GENDER_TASK), (age_log(spark, folder), AGE_TASK))]
@@ -171,12 +171,12 @@ def _valid_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_audience_minute(spark: SparkSession, folder: str) -> DataFrame:
     """The minute of each day in which each channel had most simultaneous views."""
-    return peak_minutes(_valid_views(spark, folder))
+    return peak_minutes(valid_views(spark, folder))
 
 
 def programme_minutes_watched(spark: SparkSession, folder: str) -> DataFrame:
     """Each broadcast's audience: all minutes watched on its channel while it was on air."""
-    return minutes_by_broadcast(_valid_views(spark, folder))
+    return minutes_by_broadcast(valid_views(spark, folder))
 
 
 def audience_by_quarter_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ from audience.tasks import GENDER_TASK
 FOLD_AFTER = 100
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, once: bool, partition_by=None) -> StreamingQuery:
+def start_file_sink(df: DataFrame, path: str, checkpoint: str, once: bool, partition_by=None) -> StreamingQuery:
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -71,7 +71,7 @@ def start_ingest_stream(
     """
     lines = line_stream(spark, source, file_pattern, max_files_per_trigger)
     rows = L.ingestion_rows(lines)
-    return _start(rows, f"{target}/lines", f"{target}/_checkpoints/lines", once, partition_by=["status", "task"])
+    return start_file_sink(rows, f"{target}/lines", f"{target}/_checkpoints/lines", once, partition_by=["status", "task"])
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
@@ -208,7 +208,7 @@ def start_scoring_stream(
     missing = accepted.where((F.col("task") == "gender") & F.col("gender").isNull())
     encoded = encoding.encode(L.as_log_rows(missing))
     scored = encoded.select("source_file", "line_no", "record_id", (label + 1).cast("int").alias("gender"))
-    return _start(scored, f"{target}/predictions", f"{target}/_checkpoints/predictions", once)
+    return start_file_sink(scored, f"{target}/predictions", f"{target}/_checkpoints/predictions", once)
 
 
 def start_model_stream(
@@ -246,7 +246,7 @@ def read_scores(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/predictions").select("source_file", "line_no", "record_id", "gender")
 
 
-def _await(queries) -> None:
+def await_all(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
 
@@ -258,7 +258,7 @@ def ingest_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's log lines through ingestion to completion; read the result."""
     target = job_folder(spark, "ingest-stream")
     source, pattern = table_stream_source(spark, folder, LOG_LINES)
-    _await(start_ingest_stream(spark, source, target, file_pattern=pattern))
+    await_all(start_ingest_stream(spark, source, target, file_pattern=pattern))
     return read_ingested(spark, target)
 
 
@@ -266,7 +266,7 @@ def label_coverage_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's log lines through the running coverage counts; read them."""
     target = job_folder(spark, "coverage-stream")
     source, pattern = table_stream_source(spark, folder, LOG_LINES)
-    _await(start_coverage_stream(spark, source, target, file_pattern=pattern))
+    await_all(start_coverage_stream(spark, source, target, file_pattern=pattern))
     return read_coverage(spark, target)
 
 
@@ -274,7 +274,7 @@ def stream_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's log lines through the running quarantine counts; read them."""
     target = job_folder(spark, "quarantine-stream")
     source, pattern = table_stream_source(spark, folder, LOG_LINES)
-    _await(start_quarantine_stream(spark, source, target, file_pattern=pattern))
+    await_all(start_quarantine_stream(spark, source, target, file_pattern=pattern))
     return read_quarantine_counts(spark, target)
 
 
@@ -282,7 +282,7 @@ def score_gender_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's gender lines through the fixed Naive Bayes model; read the scores."""
     target = job_folder(spark, "score-stream")
     source, pattern = table_stream_source(spark, folder, LOG_LINES)
-    _await(start_scoring_stream(spark, folder, source, target, file_pattern=pattern))
+    await_all(start_scoring_stream(spark, folder, source, target, file_pattern=pattern))
     return read_scores(spark, target)
 
 
@@ -291,7 +291,7 @@ def update_gender_model_stream(spark: SparkSession, folder: str) -> DataFrame:
     model for scoring jobs and return its parameters per gender and slot."""
     target = job_folder(spark, "model-stream")
     source, pattern = table_stream_source(spark, folder, LOG_LINES)
-    _await(start_model_stream(spark, folder, source, target, file_pattern=pattern))
+    await_all(start_model_stream(spark, folder, source, target, file_pattern=pattern))
     encoding, totals = updated_model(spark, target)
     save_model(encoding, totals, f"{target}/updated")
     parameters = naive_bayes_of(totals).parameters(spark, label_to_class=lambda label: int(label) + 1)
