@@ -121,7 +121,7 @@ def test_top_programmes_within_bounds(spark):
     views = made.selectExpr("concat('2016031', day) as view_date", "if(code = '0', concat('rare', rand(3)), code) as prog_code")
     summaries = top_programmes.daily_summaries(views.checkpoint()).cache()
     assert summaries.groupBy("view_day").count().agg(F.max("count")).first()[0] <= top_programmes.SUMMARY_ROWS
-    true = Counter(r[0] for r in views.where("prog_code not like 'rare%'").where("view_date <> '20160312'").collect())
+    true = Counter(r[0] for r in views.where("prog_code not like 'rare%' and view_date <> '20160312'").select("prog_code").collect())
     found = top_programmes.top_programmes(summaries, "2016-03-10", "2016-03-11", 30).collect()
     slack = 0.0002 * 200_000
     assert [r["position"] for r in found] == list(range(1, 31))
