@@ -11,6 +11,7 @@ piece is cut. Pieces then take their places by their rank among those of equal l
 from __future__ import annotations
 
 import base64
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from audience.session import checkpoint_folder
 
@@ -33,12 +35,34 @@ RANK_CELLS = 64
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Vocabulary:
+    """Token ids of a ``tokenizers`` file, most of them taken from its ranks, which is faster.
+
+    The ranks lie beside the file, under the same name with the ending ``.tiktoken``. They
+    know no special tokens, and their splitting fails on very long runs of white space, so
+    texts with either go to the file's own tokenizer.
+    """
+
+    def __init__(self, path: str):
+        with open(os.path.splitext(path)[0] + ".tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranked = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def ids(self, text: str) -> np.ndarray:
+        if not any(token in text for token in self.special):
+            try:
+                return self.ranked.encode_to_numpy(text)
+            except ValueError:  # its regular expressions gave up
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 @cache
-def load_vocabulary(path: str) -> tiktoken.Encoding:
-    """The encoder of a file of base64 tokens and their ranks; special tokens are plain text."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def load_vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a ``tokenizers`` file, loaded once per process."""
+    return Vocabulary(path)
 
 
 def _cut_checks(data: bytes, cuts: range) -> tuple[list[int], list[int]]:
@@ -64,7 +88,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, sequence
         for frame in frames:
             rows = []
             for key_, value in zip(frame["id"], frame["text"]):
-                ids = np.append(encoder.encode_to_numpy(value or ""), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encoder.ids(value or ""), END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), sequence):
                     part = ids[start : start + sequence]
                     data = part.tobytes()
@@ -183,7 +207,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text:
     piece; a piece covers ``length`` ids from ``start`` on and lies at ``offset`` of its
     sequence. ``ids_crc32`` is taken over the ids as little-endian 32-bit numbers. A null
     or empty text has the end mark only. Repeated and null keys are documents of their
-    own. ``vocabulary`` is a file of token ranks that every executor can open.
+    own. ``vocabulary`` is a ``tokenizers`` file that every executor can
+    open, with its ranks beside it.
     """
     spark = docs.sparkSession
     checkpoint_folder(spark)

@@ -15,7 +15,7 @@ from audience.sources.tables import read_table
 
 def vocabulary_file() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

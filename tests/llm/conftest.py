@@ -32,4 +32,4 @@ def vocabulary() -> str:
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR names no folder of vocabularies")
-    return os.path.join(folder, "byte_bpe_50k.tiktoken")
+    return os.path.join(folder, "byte_bpe_50k.json")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
-from audience.llm.archives import cut_payload, read_archives, write_archives
+from audience.llm.archives import cut_payload, read_archives, read_records, write_archives
 from audience.llm.main_text import extract_main_text, page_blocks
 from audience.llm.preferences import format_preferences, gather_turns
 
@@ -20,6 +21,25 @@ def test_archives_round_trip(spark, scratch):
     assert set(map(tuple, read_archives(spark, f"{scratch}/archive").collect())) == expected
 
 
+def test_repeated_and_null_ids_of_long_pages(spark, scratch):
+    long_page = "é" * 3000
+    pages = [(1, "u", long_page), (1, "u", long_page), (1, "v", long_page + "x"), (None, "u", long_page), (None, "u", long_page + "y"), (None, "u", long_page + "y"), (7, "u", long_page)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archive", chunk=1000)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = sorted(((r["page_id"] or 0, r["payload_digest"], r["record_type"], r["refers_to"]) for r in read_archives(spark, f"{scratch}/archive").collect()), key=str)
+    expected = [(1, digest(long_page), "response", None)] * 2 + [(1, digest(long_page + "x"), "response", None), (0, digest(long_page), "revisit", 1)]
+    expected += [(0, digest(long_page + "y"), "response", None)] * 2 + [(7, digest(long_page), "revisit", 1)]
+    assert found == sorted(expected, key=str)
+    records = [r["headers"] for r in read_records(spark, f"{scratch}/archive").collect()]
+    ids = [line for h in records for line in h.split("\r\n") if line.startswith("WARC-Record-ID")]
+    assert len(ids) == len(set(ids)) == len(records)
+
+
+def test_no_pages_make_an_empty_archive(spark, scratch):
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/archive")
+    assert read_archives(spark, f"{scratch}/archive").count() == 0
+
+
 def test_chunks_are_bounded_and_carry_digests():
     payload = b"WARC/1.1\r\n" + bytes(5000) + b"\r\n\r\nWARC/1.1\r\n"
     chunks = list(cut_payload(payload, 1000))
@@ -49,6 +69,20 @@ def test_names_of_layout_wrappers_do_not_drop_the_page():
     assert page_blocks(PAGE % "") == []
 
 
+def test_names_made_from_headings_stay():
+    article = """<article><h2 id="related-work">Related work</h2><p class="notice-period">Two months</p><h2 id="subscription-pricing">Prices</h2>
+      <p>So <math><mi>a</mi><mo>=</mo><mi>b</mi></math> holds</p><div class="ad">Buy</div></article>"""
+    assert [text for *_, text in page_blocks(PAGE % article)] == ["Related work", "Two months", "Prices", "So a=b holds"]
+
+
+def test_deeply_nested_pages_take_little_memory():
+    tracemalloc.start()
+    assert [text for *_, text in page_blocks("<div>" * 100_000 + "deep" + "</i>" * 100_000)] == ["deep"]
+    assert [text for *_, text in page_blocks("<div class='a b'><b>" * 50_000 + "deep")] == ["deep"]
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_site_frame_is_removed(spark):
     # The slogan repeats on every page of the site and nothing in its markup gives it away.
     body = '<div class="top"><p>Our slogan</p></div><div class="story"><p>Story %d</p><p>goes on %d</p></div>'
