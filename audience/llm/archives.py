@@ -95,29 +95,31 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     written as a response; others are written as revisits that refer to it and carry no
     payload. A null text is an empty payload. Rows that repeat both key and payload are
     each written like the first. A null key refers to others but is referred to by none.
+    Every record has an id of its own, made of its key and a number.
     """
     payload = F.encode(F.coalesce(text, F.lit("")), "UTF-8")
+    digest = F.sha2(payload, 256)
+    # which rows are revisits follows from keys and digests; payloads don't meet their copies
+    keys = pages.select(F.col(key).alias("copy"), digest.alias("copy_digest"), F.octet_length(payload).alias("bytes")).where(F.col("bytes") >= SHARED_FROM)
+    copies = keys.select("copy_digest", "copy").distinct()
+    firsts = copies.groupBy("copy_digest").agg(F.min("copy").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = copies.join(firsts, "copy_digest").where(~F.col("copy").eqNullSafe(F.col("refers_to")))
     rows = pages.select(
         F.col(key).alias("page"), F.regexp_replace(F.coalesce(url, F.lit("")), r"[\r\n]", " ").alias("url"),
-        payload.alias("payload"), F.octet_length(payload).cast("long").alias("bytes"), F.sha2(payload, 256).alias("digest"),
+        payload.alias("payload"), F.octet_length(payload).cast("long").alias("bytes"), digest.alias("digest"),
     )
-    shared = (
-        rows.where(F.col("bytes") >= SHARED_FROM).groupBy("digest")
-        .agg(F.min("page").alias("first_page"), F.count("*").alias("n")).where("n > 1").drop("n")
-    )
-    revisit = F.col("first_page").isNotNull() & ~F.col("page").eqNullSafe(F.col("first_page"))
-    records = rows.join(shared, "digest", "left").select(
-        "page", "url", "bytes", "digest",
-        F.when(revisit, F.col("first_page")).alias("refers_to"),
-        F.when(~revisit, F.col("payload")).alias("payload"),
+    same = F.col("page").eqNullSafe(F.col("copy")) & (F.col("digest") == F.col("copy_digest"))
+    records = rows.join(revisits, same, "left").select(
+        "page", "url", "bytes", "digest", "refers_to", F.monotonically_increasing_id().alias("number"),
+        F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"),
     )
     chunks = record_chunks(records, chunk)
-    record = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit(">"))
+    record = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit("#"), "number", F.lit(">"))
     first, cut = F.col("chunk_no") == 1, ~F.col("last") | (F.col("chunk_no") > 1)
     head = F.concat_ws(
         "\r\n",
         _header("WARC-Type", F.when(F.col("refers_to").isNotNull(), "revisit").when(first, "response").otherwise("continuation")),
-        _header("WARC-Record-ID", F.when(first, record).otherwise(F.concat(F.lit("<urn:chunk:"), F.col("page").cast("string"), F.lit(":"), "chunk_no", F.lit(">")))),
+        _header("WARC-Record-ID", F.when(first, record).otherwise(F.concat(F.lit("<urn:chunk:"), "number", F.lit(":"), "chunk_no", F.lit(">")))),
         _header("WARC-Date", F.lit(F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"))),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Refers-To", F.when(F.col("refers_to").isNotNull(), F.concat(F.lit("<urn:page:"), "refers_to", F.lit(">")))),
@@ -154,25 +156,26 @@ def _field(name: str) -> Column:
 
 
 def _page(name: str) -> Column:
-    return F.regexp_extract(_field(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    return F.regexp_extract(_field(name), r"^<urn:page:(-?\d+)(?:#\d+)?>$", 1).try_cast("long")
 
 
 def _joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Length and digest of each payload whose chunks follow one another; none is held whole."""
-    page = digest = None
+    columns = ["page_id", "stated", "payload_bytes", "payload_digest"]
+    record = digest = None
     size = 0
     for frame in frames:
         done = []
-        for own, number, data in zip(frame["page_id"], frame["number"], frame["data"]):
+        for page, stated, number, data in zip(frame["page_id"], frame["stated"], frame["number"], frame["data"]):
             if number == 1:
                 if digest:
-                    done.append((page, size, digest.hexdigest()))
-                page, size, digest = own, 0, hashlib.sha256()
+                    done.append((*record, size, digest.hexdigest()))
+                record, size, digest = (page, stated), 0, hashlib.sha256()
             digest.update(data)
             size += len(data)
-        yield pd.DataFrame(done, columns=["page_id", "payload_bytes", "payload_digest"])
+        yield pd.DataFrame(done, columns=columns).astype({"page_id": "Int64"})
     if digest:
-        yield pd.DataFrame([(page, size, digest.hexdigest())], columns=["page_id", "payload_bytes", "payload_digest"])
+        yield pd.DataFrame([(*record, size, digest.hexdigest())], columns=columns).astype({"page_id": "Int64"})
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,10 +198,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         origin.alias("origin"), number.alias("number"), _page("WARC-Record-ID").alias("page_id"), stated.alias("stated"), "data"
     )
     cut = (
-        pieces.repartition("origin").sortWithinPartitions("origin", "number").select("page_id", "number", "data")
-        .mapInPandas(_joined, "page_id long, payload_bytes long, payload_digest string")
-        .join(pieces.where("number = 1").select("page_id", "stated"), "page_id", "left")
-        .select("page_id", "payload_bytes", "payload_digest", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"), "stated")
+        pieces.repartition("origin").sortWithinPartitions("origin", "number").select("page_id", "stated", "number", "data")
+        .mapInPandas(_joined, "page_id long, stated string, payload_bytes long, payload_digest string")
+        .withColumns({"record_type": F.lit("response"), "refers_to": F.lit(None).cast("long")})
     )
     return whole.unionByName(cut).withColumn(
         "payload_digest",
