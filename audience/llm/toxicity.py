@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,6 @@ from audience.session import checkpoint_folder
 
 #: The most labelled texts that the lexicon and the curve are learned from.
 SAMPLE_TEXTS = 20_000
-MAX_TERMS = 2_000
 STEM_LENGTHS = range(4, 9)
 LEAST_TEXTS = 4
 BROADCAST_FORMS = 500_000
@@ -38,6 +38,8 @@ CONTEXT_WORDS = 4
 
 WORD = re.compile(r"\w+")
 _QUOTES = {'"': '"', "“": "”", "„": "“", "«": "»", "‘": "’"}
+_MARKS = frozenset("".join(_QUOTES) + "".join(_QUOTES.values()))
+_WORD_OR_MARK = re.compile(rf"\w+|[{''.join(sorted(_MARKS))}]")
 _REPORTING = frozenset("said says wrote writes called calls quote quoted quotes word term slur insult dit écrit mot sagte schrieb wort dijo escribió palabra".split())
 
 #: Different words of a text that begin with a term are counted up to this number.
@@ -115,26 +117,40 @@ class TermAutomaton:
         return found
 
 
-def _quoted(text: str, start: int, end: int) -> bool:
-    """Whether the line around a find quotes it, or a reporting word shortly precedes it."""
-    line = text[text.rfind("\n", 0, start) + 1 : start]
-    rest = text[end : (text.find("\n", end) + 1 or len(text) + 1) - 1]
-    for opening, closing in _QUOTES.items():
-        inside = line.count(opening) % 2 == 1 if opening == closing else line.rfind(opening) > line.rfind(closing)
-        if inside and closing in rest:
-            return True
-    return not _REPORTING.isdisjoint(WORD.findall(line[-80:])[-CONTEXT_WORDS:])
+def _uses(line: str, wanted: dict) -> Iterator[tuple[str, bool]]:
+    """Each use of a ``wanted`` word in a line, and whether the line quotes it there.
+
+    A word is quoted inside quotation marks, or where a reporting word is among the few
+    before it. One walk keeps the last place of each mark, so long lines cost no more.
+    """
+    final = {mark: line.rfind(mark) for mark in _MARKS}
+    last, inside = dict.fromkeys(_MARKS, -1), False
+    before: deque[str] = deque(maxlen=CONTEXT_WORDS)
+    for found in _WORD_OR_MARK.finditer(line):
+        item, at = found[0], found.start()
+        if item in last:
+            last[item] = at
+            inside ^= item == '"'
+            continue
+        if item in wanted:
+            marked = any((inside if a == b else last[a] > last[b]) and final[b] > at for a, b in _QUOTES.items())
+            yield item, marked or not _REPORTING.isdisjoint(before)
+        before.append(item)
 
 
 def find_terms(text: str | None, automaton: TermAutomaton) -> dict[Find, float]:
     """Terms found in the whole text, with 1, or less if only ever quoted."""
     low = (text or "").lower()
     matches = {word: terms for word in set(WORD.findall(low)) if (terms := automaton.find(word))}
+    if not matches:
+        return {}
+    open_words: set[str] = set()
+    for line in low.split("\n"):
+        open_words.update(word for word, quoted in _uses(line, matches) if not quoted)
     uses: dict[tuple[str, int], list[float]] = {}
     for word, terms in matches.items():
-        open_use = any(not _quoted(low, m.start(), m.end()) for m in re.finditer(rf"\b{re.escape(word)}\b", low))
         for term in terms.items():
-            uses.setdefault(term, []).append(1 if open_use else QUOTED)
+            uses.setdefault(term, []).append(1 if word in open_words else QUOTED)
     return {(term, edits, min(len(found), MOST_WORDS)): max(found) for (term, edits), found in uses.items()}
 
 
@@ -196,7 +212,10 @@ def _form_counts(texts: DataFrame, only: DataFrame | None = None) -> DataFrame:
 
 
 def _terms(sample: DataFrame, totals: tuple[int, int]) -> Lexicon:
-    """Words and beginnings whose surplus in toxic texts is significant among all tested."""
+    """Words and beginnings whose surplus in toxic texts is significant among all tested.
+
+    They come from the labelled sample, which bounds their number.
+    """
     # forms that are rare in toxic texts can't be terms; they go before clean texts are counted
     toxic = _form_counts(sample.where("toxic")).withColumnRenamed("n", "t").where(f"t >= {LEAST_TEXTS}").persist()
     forms = toxic.select("form").distinct()
@@ -215,18 +234,19 @@ def _terms(sample: DataFrame, totals: tuple[int, int]) -> Lexicon:
     surplus = 2 * (F.col("t") * F.log(F.col("t") / (n * share)) + clean_part)
     best = (
         counted.withColumn("surplus", surplus).where((F.col("t") > 3 * n * share) & (F.col("surplus") > 2 * math.log(max(tested, 2)) + 4))
-        .orderBy(F.desc("surplus"), F.desc(F.length("term")), F.desc("stem"), "term", "words").limit(20 * MAX_TERMS).collect()
+        .orderBy(F.desc("surplus"), F.desc(F.length("term")), F.desc("stem"), "term", "words").collect()
     )
     counted.unpersist()
     toxic.unpersist()
     chosen: Lexicon = {}
+    beginnings: set[str] = set()  # of the chosen terms
     for row in best:
+        term = row["term"]
         # words shorter than any stem only match themselves, so longer terms don't repeat them
-        related = row["term"] in chosen or len(row["term"]) >= min(STEM_LENGTHS) and any(
-            len(t) >= min(STEM_LENGTHS) and (row["term"].startswith(t) or t.startswith(row["term"])) for t in chosen
-        )
-        if not related and len(chosen) < MAX_TERMS:
-            chosen[row["term"]] = (row["stem"], {})
+        parts = {term[:n] for n in range(min(STEM_LENGTHS), len(term) + 1)}
+        if term not in chosen and term not in beginnings and parts.isdisjoint(chosen):
+            chosen[term] = (row["stem"], {})
+            beginnings |= parts
     return chosen
 
 
