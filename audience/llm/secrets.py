@@ -4,8 +4,8 @@ A first pass gathers the values assigned to names like ``password``. A second on
 candidates: those assignments, access key ids, long hexadecimal strings, and bare copies of
 the assigned values. Their hashes are then counted over the whole corpus by distinct
 repositories and owners. A
-value that several owners or very many repositories have is a copied example. Any other is
-live if some text names it or it is an access key; a hexadecimal string without a name
+value that several owners have is a copied example, as is one that two owners or more have
+all over their repositories. Any other is live if some text names it or it is an access key; a hexadecimal string without a name
 must look random too. Bare copies of live assigned values are reported as well.
 Values themselves never leave the scan.
 """
@@ -28,8 +28,11 @@ from audience.session import checkpoint_folder
 
 KINDS = ("assign", "access", "hex", "value")
 EXAMPLE_OWNERS = 5
-#: Few owners can still copy an example all over their repositories; a credential in use isn't spread so far.
-EXAMPLE_REPOSITORIES = 50
+#: Few owners can still copy an example all over their repositories: into this share of them on
+#: average. What only one owner has counts as its own however often it is repeated.
+EXAMPLE_SHARE = 0.1
+#: An owner counts as having so many more repositories without the value, so that a few copies prove nothing.
+DOUBT = 20
 MASK = "[SECRET]"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -156,7 +159,7 @@ def _scan(frames: Iterator[pd.DataFrame], assigned: AssignedValues) -> Iterator[
 
 def find_secrets(
     docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source",
-    example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES,
+    example_owners: int = EXAMPLE_OWNERS, example_share: float = EXAMPLE_SHARE,
 ) -> DataFrame:
     """Secrets of every row of ``docs``, with their verdict over the whole corpus.
 
@@ -165,7 +168,8 @@ def find_secrets(
     kind:start:end; ``owners`` and ``repositories``, how many have the value of each span;
     ``n_live`` and ``n_example``; ``live``, the (start, end) of each live
     one; and ``text_hash``. Spans are in code points, the end excluded. A value found with
-    ``example_owners`` owners or in ``example_repositories`` repositories is an example. Any
+    ``example_owners`` owners is an example, and so is one found with two or more in
+    ``example_share`` of their repositories, a share that doesn't grow with the corpus. Any
     other is live if it is assigned to a name somewhere, is an access key or looks random.
     Null texts have no secrets; a null owner or repository counts as one of its own.
     Rows that repeat a key are judged separately.
@@ -183,12 +187,17 @@ def find_secrets(
         .checkpoint()
     )
     single = found.where(F.size("candidates") > 0).select("row", "repository", "owner", F.inline("candidates"))
+    own_repositories = found.groupBy(F.col("owner").alias("holder")).agg(F.approx_count_distinct("repository").alias("all_repositories"))
     verdicts = (
         single.groupBy("value", "owner", "repository").agg(F.min("kind").alias("kind"))
         .groupBy("value", "owner").agg(F.min("kind").alias("kind"), F.count("*").alias("repositories"))
-        .groupBy("value").agg(F.min("kind").alias("first_kind"), F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+        .join(own_repositories, F.col("owner").eqNullSafe(F.col("holder")))
+        .groupBy("value").agg(
+            F.min("kind").alias("first_kind"), F.count("*").alias("owners"), F.sum("repositories").alias("repositories"),
+            F.avg(F.col("repositories") / (F.col("all_repositories") + DOUBT)).alias("share"),
+        )
         .where("first_kind < 3")  # bare values count only where some text gives them a name
-        .withColumn("example", (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories))
+        .withColumn("example", (F.col("owners") >= example_owners) | ((F.col("owners") > 1) & (F.col("share") >= example_share)))
     )
     live = ((F.col("first_kind") < 2) | F.col("random")) & ~F.col("example")
     spelled = F.concat_ws(":", F.element_at(F.lit(list(KINDS)), F.col("kind") + 1), "start", "end")
