@@ -11,15 +11,17 @@ blocks are removed from every page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 #: Elements whose content is never article text.
-DROPPED = frozenset("script style template noscript nav aside form button select option textarea iframe object svg math canvas audio video head title dialog menu".split())
+DROPPED = frozenset("script style template noscript nav aside form button select option textarea iframe object svg annotation canvas audio video head title dialog menu".split())
 #: Elements that are dropped outside an article only; inside they hold its title or notes.
 FRAME = frozenset(("header", "footer"))
 #: Words of class and id names that mark parts other than the article.
@@ -34,8 +36,9 @@ ALL_NAMES = DROPPED_NAMES | FRAME_NAMES
 COMMENT_NAMES = frozenset(("comment", "comments", "reply"))
 #: Names with these words tell how a page is laid out (has-sidebar), not what an element is.
 STATE_WORDS = frozenset("has no not with without layout free open closed show hide enabled disabled".split())
-#: Elements that are never dropped for such names.
 MAIN = frozenset(("article", "main"))
+#: Elements whose names never count: site generators make them from a heading's own words.
+TEXT = frozenset("html body h1 h2 h3 h4 h5 h6 p".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -52,7 +55,7 @@ LEAST_IMPORTANCE = 0.3
 #: ... if at least this many pages of the host show it.
 LEAST_PAGES = 10
 BROADCAST_PATHS = 100_000
-NO_ELEMENT = ("", "", False, False, None, None)
+NO_ELEMENT = ("", 0, False, False, False, None, None)
 
 
 class _Named:
@@ -77,15 +80,18 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # tag, path, dropped, inside an article, innermost named element, the one around the article
-        self.open: list[tuple[str, str, bool, bool, _Named | None, _Named | None]] = []
-        self.found: list[tuple[str, bool, _Named | None, list[tuple[_Named | None, str]]]] = []
+        # tag, path, dropped, inside an article, inside a block with a class there, innermost
+        # named element, the one around the article; a path is a hash of its elements, so deep
+        # nesting takes no more memory than its tags
+        self.open: list[tuple[str, int, bool, bool, bool, _Named | None, _Named | None]] = []
+        self.number = Counter()  # open elements of each tag
+        self.found: list[tuple[int, bool, bool, _Named | None, list[tuple[_Named | None, str]]]] = []
         self.text: list[tuple[_Named | None, str]] = []
 
     def end_block(self) -> None:
         if self.text:
-            _, path, _, article, _, around = self.open[-1] if self.open else NO_ELEMENT
-            self.found.append((path, article, around, self.text))
+            _, path, _, article, classed, _, around = self.open[-1] if self.open else NO_ELEMENT
+            self.found.append((path, article, classed, around, self.text))
         self.text = []
 
     def layout(self) -> set[_Named | None]:
@@ -96,7 +102,7 @@ class _Page(HTMLParser):
         """
         sizes: dict[_Named | None, int] = {}
         free = 0
-        for _, article, around, text in self.found:
+        for _, article, _, around, text in self.found:
             for named, data in text:
                 size = len(data.strip())
                 free += size if named is None else 0
@@ -111,10 +117,13 @@ class _Page(HTMLParser):
                     outer = outer.outer
         return held
 
-    def blocks(self) -> list[tuple[str, bool, str]]:
+    def blocks(self) -> list[tuple[int, bool, bool, str]]:
         held = self.layout()
-        joined = ((path, article, " ".join("".join(data for named, data in text if named in held).split())) for path, article, _, text in self.found)
-        return [block for block in joined if block[2]]
+        joined = (
+            (path, article, classed, " ".join("".join(data for named, data in text if named in held).split()))
+            for path, article, classed, _, text in self.found
+        )
+        return [block for block in joined if block[-1]]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -124,7 +133,7 @@ class _Page(HTMLParser):
             self.text.append((None, " "))
         if tag in VOID:
             return
-        _, path, dropped, article, named, around = self.open[-1] if self.open else NO_ELEMENT
+        _, path, dropped, article, classed, named, around = self.open[-1] if self.open else NO_ELEMENT
         given = {name: value or "" for name, value in attrs}
         names, role = f"{given.get('class', '')} {given.get('id', '')}".lower(), given.get("role", "").lower()
         main = tag in MAIN or role in MAIN
@@ -132,13 +141,16 @@ class _Page(HTMLParser):
             dropped or tag in DROPPED or "hidden" in given or role in DROPPED_ROLES or not article and tag in FRAME
             or "article" in (tag, role) and _is_named(names, COMMENT_NAMES)
         )
-        if not main and tag not in ("html", "body") and names != " " and _is_named(names, DROPPED_NAMES if article else ALL_NAMES):
+        if not main and tag not in TEXT and names != " " and _is_named(names, DROPPED_NAMES if article else ALL_NAMES):
             named = _Named(named)
         if main and not article:
             article, around = True, named
         if tag in BLOCKS:
-            path = f"{path}/{tag}" + "".join(f".{n}" for n in sorted(given.get("class", "").split()))
-        self.open.append((tag, path, dropped, article, named, around))
+            classes = sorted(given.get("class", "").split())
+            path = xxh3_64_intdigest(".".join([tag, *classes]), seed=path) >> 1
+            classed = tag not in MAIN and (classed or bool(classes))
+        self.open.append((tag, path, dropped, article, classed, named, around))
+        self.number[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing on other than void elements
@@ -146,7 +158,7 @@ class _Page(HTMLParser):
     def close_implied(self, tags: tuple[str, ...]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
-                del self.open[i]
+                self.number[self.open.pop(i)[0]] -= 1
                 if len(tags) == 1:
                     return
             elif self.open[i][0] in SCOPES:
@@ -155,21 +167,25 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
+        if not self.number[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                del self.open[i if tag not in BLOCKS else slice(i, None)]
+                end = len(self.open) if tag in BLOCKS else i + 1
+                self.number.subtract(element[0] for element in self.open[i:end])
+                del self.open[i:end]
                 return
             if tag not in BLOCKS and self.open[i][0] in BLOCKS and self.open[i][0] != "p":
                 return
 
     def handle_data(self, data: str) -> None:
-        _, _, dropped, _, named, _ = self.open[-1] if self.open else NO_ELEMENT
+        _, _, dropped, _, _, named, _ = self.open[-1] if self.open else NO_ELEMENT
         if not dropped:
             self.text.append((named, data))
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
-    """(path, in an article, text) of every block that its elements don't rule out.
+def page_blocks(html: str | None) -> list[tuple[int, bool, bool, str]]:
+    """(path, in an article, in a block with a class there, text) of every block that its elements don't rule out.
 
     Where a page marks an article or its main part, blocks outside it are left out.
     """
@@ -198,9 +214,9 @@ def site_frames(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, le
         for frame in frames:
             rows = []
             for url, html, page in zip(frame["url"], frame["html"], frame["page"]):
-                merged: dict[str, list[str]] = {}
-                for path, article, text in page_blocks(html):
-                    if not article or "." in re.split(r"/(?:article|main)\b[^/]*", path)[-1]:
+                merged: dict[int, list[str]] = {}
+                for path, article, classed, text in page_blocks(html):
+                    if classed or not article:
                         merged.setdefault(path, []).append(text)
                 rows += [(_host(url), path, page, len(texts), "\n".join(texts)) for path, texts in merged.items()]
             yield pd.DataFrame(rows, columns=["host", "path", "page", "blocks", "text"])
@@ -209,7 +225,7 @@ def site_frames(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, le
     values = F.array(F.struct(F.lit("look").alias("of"), F.col("blocks").cast("long").alias("value")), F.struct(F.lit("content").alias("of"), F.col("content").alias("value")))
     both = (
         pages.select("url", "html", F.xxhash64("html").alias("page"))
-        .mapInPandas(described, "host string, path string, page long, blocks int, text string")
+        .mapInPandas(described, "host string, path long, page long, blocks int, text string")
         .groupBy("host", "path", "page").agg(F.first("blocks").alias("blocks"), F.first(F.xxhash64("text")).alias("content"))
         .select("host", "path", F.inline(values))
         .groupBy("host", "path", "of", "value").agg(F.count("*").alias("n"))
@@ -228,6 +244,9 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     White space inside a block becomes one space; blocks are joined by line feeds in page
     order. Null or empty pages, and pages without an article's text, give an empty text.
     A null url belongs to a site without a name. Repeated rows are pages of their own.
+    Entropies over a few pages say little, so a site's frame is learned only from blocks that
+    at least ``LEAST_PAGES`` different pages of a host have; smaller sites lose what their
+    elements give away, and nothing else.
     """
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"))
     frames = site_frames(rows).groupBy("host").agg(F.collect_set("path").alias("frame")).persist()
@@ -240,7 +259,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
             texts = []
             for page, frame in zip(batch["html"], batch["frame"]):
                 dull = set() if frame is None else set(frame)
-                texts.append("\n".join(text for path, _, text in page_blocks(page) if path not in dull))
+                texts.append("\n".join(text for path, *_, text in page_blocks(page) if path not in dull))
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     return (
