@@ -1,9 +1,9 @@
 """Near-duplicate vectors by spherical-cap filters.
 
 Filter directions form a structured random product code: after a fixed random rotation
-a vector is cut in two halves, each half is compared with a few hundred random
-codewords, and every pair of codewords is one direction. Decoding the two sorted score
-lists finds all directions whose cap holds the vector without scoring each pair.
+a vector is cut in two halves, each half is compared with random codewords, whose number
+grows with the table, and every pair of codewords is one direction. Decoding the two
+sorted score lists finds all directions whose cap holds the vector without scoring each pair.
 Vectors that share a cap meet, and their cosine is verified in double precision. A pair
 that shares several caps counts in the first only. Equal vectors are searched once, and
 caps with very many vectors are cut into blocks, so links are counted but never listed.
@@ -25,9 +25,14 @@ from audience.llm.grouping import key_groups, link_labels, overlaps
 from audience.session import checkpoint_folder
 
 COSINE = 0.9
-CODEWORDS = 256
-CAPS_PER_VECTOR = 24
+#: Fewest codewords of a half, and the vectors that a cap should hold on average.
+LEAST_CODEWORDS = 256
+VECTORS_PER_CAP = 512
+#: Caps that two vectors at the least cosine share on average: 0.5% of such pairs share none.
+SHARED_CAPS = 5.3
 BLOCK_VECTORS = 1024
+#: Tables of caps up to this size, some tens of megabytes, are sent to all executors.
+BROADCAST_CAPS = 1 << 20
 
 
 @cache
@@ -53,7 +58,28 @@ def _leading_pairs(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.array(p) for p in zip(*pairs))
 
 
-def cap_filters(vectors: np.ndarray, codewords: int = CODEWORDS, expected: int = CAPS_PER_VECTOR) -> list[np.ndarray]:
+def code_plan(vectors: int, cosine: float) -> tuple[int, int]:
+    """(codewords, caps per vector) for so many vectors.
+
+    Directions grow with the vectors, so that a cap holds about as many at every size. More
+    directions have smaller caps, which two near vectors share less often; the caps per
+    vector make up for that.
+    """
+    normal, codewords = NormalDist(), LEAST_CODEWORDS
+    while True:
+        caps = 1
+        while True:
+            height = normal.inv_cdf(1 - caps / codewords**2)
+            together = 1 - normal.cdf(height * ((1 - cosine) / (1 + cosine)) ** 0.5)
+            if caps * together >= SHARED_CAPS or 2 * caps >= codewords**2:
+                break
+            caps += 1
+        if vectors * caps <= VECTORS_PER_CAP * codewords**2:
+            return codewords, caps
+        codewords *= 2
+
+
+def cap_filters(vectors: np.ndarray, codewords: int, expected: int) -> list[np.ndarray]:
     """For each unit vector the sorted numbers of all caps that hold it.
 
     The caps' height is set so that a random vector lies in ``expected`` of them. Where
@@ -89,7 +115,7 @@ def _unit(vector) -> np.ndarray | None:
     return values / np.linalg.norm(values)
 
 
-def _filtered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _filtered(frames: Iterator[pd.DataFrame], codewords: int, expected: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         units = [_unit(v) for v in frame["vector"]]
         caps: list = [None] * len(units)
@@ -97,8 +123,8 @@ def _filtered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for length in np.unique(lengths[lengths > 0]):
             rows = np.flatnonzero(lengths == length)
             # vectors of different lengths never meet: the cap's number also holds the length
-            for row, own in zip(rows, cap_filters(np.stack([units[r] for r in rows]))):
-                caps[row] = own + int(length) * CODEWORDS**2
+            for row, own in zip(rows, cap_filters(np.stack([units[r] for r in rows]), codewords, expected)):
+                caps[row] = own + int(length) * codewords**2
         yield pd.DataFrame({"id": frame["id"], "copies": frame["copies"], "vector": frame["vector"], "caps": caps})
 
 
@@ -138,6 +164,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     read.
     """
     checkpoint_folder(vectors.sparkSession)
+    codewords, expected = code_plan(vectors.count(), cosine)
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector")).select(
         "id", "vector", F.xxhash64("vector").alias("same_a"), F.xxhash64(F.lit(1), "vector").alias("same_b")
     )
@@ -146,7 +173,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     )
     items = (
         distinct.select(F.col("first.id").alias("id"), "copies", F.col("first.vector").alias("vector"))
-        .mapInPandas(_filtered, f"id long, copies long, vector {vectors.schema[vector].dataType.simpleString()}, caps array<long>")
+        .mapInPandas(lambda frames: _filtered(frames, codewords, expected), f"id long, copies long, vector {vectors.schema[vector].dataType.simpleString()}, caps array<long>")
         .where("caps is not null")
         .checkpoint()
     )
@@ -155,9 +182,11 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         items.select(F.explode("caps").alias("cap")).groupBy("cap").agg(F.count("*").alias("n")).where("n > 1")
         .select("cap", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks"))
     )
+    if codewords**2 <= BROADCAST_CAPS:
+        shared = F.broadcast(shared)
     meetings = (
         items.withColumn("cap", F.explode("caps"))
-        .join(F.broadcast(shared), "cap")
+        .join(shared, "cap")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(

@@ -9,7 +9,7 @@ import pytest
 
 from audience.llm.components import connected_components
 from audience.llm.ngram_join import band_plan, similar_texts
-from audience.llm.vector_join import cap_filters, similar_vectors
+from audience.llm.vector_join import cap_filters, code_plan, similar_vectors
 from tests.llm.conftest import sentence
 
 
@@ -70,13 +70,16 @@ def test_vectors_match_all_pairs(spark):
     assert found == {i: (len(links[i]), least[i]) for i in links}
 
 
-def test_caps_find_most_pairs_at_the_bound():
+@pytest.mark.parametrize("vectors", [1000, 5_000_000, 10**8])
+def test_caps_find_most_pairs_at_the_bound(vectors):
+    plan = code_plan(vectors, 0.9)
+    assert vectors * plan[1] / plan[0] ** 2 <= 512
     random = np.random.default_rng(1)
     x, y = random.normal(size=(2, 1000, 64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     y -= (x * y).sum(axis=1, keepdims=True) * x
     y = 0.9 * x + (1 - 0.81) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
-    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(cap_filters(x), cap_filters(y))]) > 0.98
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(cap_filters(x, *plan), cap_filters(y, *plan))]) > 0.98
 
 
 def test_odd_vectors(spark):
