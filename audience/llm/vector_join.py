@@ -28,8 +28,8 @@ COSINE = 0.9
 #: Fewest codewords of a half, and the vectors that a cap should hold on average.
 LEAST_CODEWORDS = 256
 VECTORS_PER_CAP = 512
-#: Caps that two vectors at the least cosine share on average: 0.5% of such pairs share none.
-SHARED_CAPS = 5.3
+#: Caps that two vectors at the least cosine should share on average; one in a hundred such pairs or fewer share none.
+SHARED_CAPS = 6.5
 BLOCK_VECTORS = 1024
 #: Tables of caps up to this size, some tens of megabytes, are sent to all executors.
 BROADCAST_CAPS = 1 << 20
