@@ -53,12 +53,16 @@ def link_labels(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         labels = lower
 
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of common members of every two sets of hashes."""
-    members, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    common = np.zeros((len(sets), len(sets)), dtype=np.float64)
+def overlaps(sets: list[np.ndarray], others: list[np.ndarray] | None = None) -> np.ndarray:
+    """The number of common members of every two sets of hashes, or of each of ``sets``
+    with each of ``others``."""
+    every = sets + (others or [])
+    members, column, counts = np.unique(np.concatenate(every), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(every)), [len(s) for s in every])
+    common = np.zeros((len(sets), len(others or sets)), dtype=np.float64)
     shared = counts > 1
+    if others:  # members of one side only can't be common
+        shared &= np.bincount(column[row < len(sets)], minlength=len(members)) % counts > 0
     if not shared.any():
         return common
     place = np.cumsum(shared) - 1
@@ -68,7 +72,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     row, column = row[order], column[order]
     for start in range(0, int(column[-1]) + 1, COLUMNS_AT_ONCE):
         low, high = np.searchsorted(column, (start, start + COLUMNS_AT_ONCE))
-        present = np.zeros((len(sets), COLUMNS_AT_ONCE), dtype=np.float32)
+        present = np.zeros((len(every), COLUMNS_AT_ONCE), dtype=np.float32)
         present[row[low:high], column[low:high] - start] = 1
-        common += present @ present.T
+        common += present[: len(sets)] @ present[len(sets) if others else 0 :].T
     return common

@@ -3,8 +3,9 @@
 Each text is reduced to MinHash values in bands; texts that agree on a whole band are
 candidates. The number of bands and rows follows from the similarity and the recall
 wanted. Only band hashes are shuffled for the search. The candidate graph is split into
-groups, the texts of each group meet in blocks of bounded size, and every pair of
-different texts in a group is compared on its full n-gram sets. Equal texts are compared
+groups, whose texts meet in blocks of bounded size and are compared on their full n-gram
+sets. A group that holds together by chains of loosely alike texts meets band by band
+instead, wherever that sends fewer texts than meeting as a whole. Equal texts are compared
 once and counted by their number, and links are counted, never listed, so a large group
 of copies makes no more rows than it has texts.
 """
@@ -16,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience.llm.components import connected_components, linked_classes
-from audience.llm.grouping import key_groups, link_labels, overlaps
+from audience.llm.grouping import key_groups, overlaps
 from audience.llm.words import mixed, ngram_hashes, word_hashes
 from audience.session import checkpoint_folder
 
@@ -28,8 +29,9 @@ NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 HASHES = 256
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 1024
 BLOCK_WORDS = 1_000_000
+MEETING = ["number", "place", "low", "high"]
 
 
 def band_plan(similarity: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -87,28 +89,88 @@ def signatures(docs: DataFrame, key: str, text: str, ngram: int, plan: tuple[int
     )
 
 
+def _least_linked(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least id that each row and each column of a link matrix reaches through links."""
+    none = np.iinfo(np.int64).max
+    while True:
+        lower_left = np.minimum(left, np.where(linked, right, none).min(axis=1))
+        lower_right = np.minimum(right, np.where(linked, lower_left[:, None], none).min(axis=0))
+        if np.array_equal(lower_left, left) and np.array_equal(lower_right, right):
+            return left, right
+        left, right = lower_left, lower_right
+
+
 def _compared(ngram: int, similarity: float):
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in key_groups(frames, ["component", "low", "high"]):
-            ids = rows["id"]
-            if len(ids) < 2:
+        for rows in key_groups(frames, MEETING):
+            number, low, high = rows["number"][0], rows["low"][0], rows["high"][0]
+            first = np.flatnonzero(rows["block"] == low)
+            second = first if low == high else np.flatnonzero(rows["block"] == high)
+            if not len(first) or not len(second):
                 continue
             sets = [np.unique(ngram_hashes(word_hashes(t), ngram)) for t in rows["text"]]
             sizes = np.array([len(s) for s in sets], dtype=np.float64)
-            common = overlaps(sets)
-            linked = common / np.maximum(sizes[:, None] + sizes - common, 1) >= similarity
-            linked &= ids[:, None] != ids
-            if rows["low"][0] != rows["high"][0]:
-                linked &= rows["block"][:, None] != rows["block"]
-            found = linked.any(axis=1)
-            if found.any():
-                yield pd.DataFrame(
-                    {"id": ids, "links": linked @ rows["copies"].astype(np.int64), "hook": link_labels(linked, ids)}
-                )[found]
+            common = overlaps([sets[i] for i in first], None if low == high else [sets[i] for i in second])
+            linked = common / np.maximum(sizes[first, None] + sizes[second] - common, 1) >= similarity
+            ids, copies = rows["id"], rows["copies"].astype(np.int64)
+            linked &= ids[first, None] != ids[second]
+            if number > 0:  # texts that share an earlier band have met there
+                bands = np.stack(rows["bands"])
+                for earlier in range(number):
+                    linked &= bands[first, earlier, None] != bands[second, earlier]
+            if not linked.any():
+                continue
+            hooks = _least_linked(linked, ids[first], ids[second])
+            sides = [(first, linked, copies[second], hooks[0])]
+            if low != high:
+                sides.append((second, linked.T, copies[first], hooks[1]))
+            for side, links, others, hook in sides:
+                found = links.any(axis=1)
+                yield pd.DataFrame({"id": ids[side], "links": links @ others, "hook": hook})[found]
 
     return compare
 
 
+def _blocks(texts: int) -> Column:
+    """Into how many blocks a group of rows with ``words`` is split.
+
+    Up to 8 blocks spread the work of a group; beyond those, blocks are as large as
+    memory allows, since every text is sent once per block.
+    """
+    spread = F.least(F.count("*") * 4 / texts, F.lit(8.0))
+    return F.ceil(F.greatest(spread, F.count("*") / texts, F.sum("words") / BLOCK_WORDS)).cast("int")
+
+
+def _meetings(members: DataFrame, texts: int) -> DataFrame:
+    """Where each text meets others: ``(id, copies, number, place, blocks, bands)``.
+
+    ``members`` are candidate texts with the ``component`` they belong to. A component
+    meets as a whole (``number`` -1, ``bands`` null), or in each of its shared bands if
+    that sends fewer texts.
+    """
+    sizes = members.groupBy("component").agg(F.count("*").alias("n"), _blocks(texts).alias("blocks"))
+    split = members.join(sizes.where("blocks > 1").select("component"), "component").select(
+        "component", "id", "copies", "words", "bands", F.posexplode("bands").alias("number", "place")
+    )
+    shared = (
+        split.groupBy("component", "number", "place")
+        .agg(F.count("*").alias("n"), _blocks(texts).alias("blocks"))
+        .where("n > 1")
+    )
+    by_band = shared.groupBy("component").agg(F.sum(F.col("n") * F.col("blocks")).alias("sent"))
+    chosen = sizes.join(by_band, "component", "left").select(
+        "component", "blocks", F.coalesce(F.col("sent") < F.col("n") * F.col("blocks"), F.lit(False)).alias("in_bands")
+    ).checkpoint()
+    whole = members.join(chosen.where("not in_bands"), "component").select(
+        "id", "copies", F.lit(-1).alias("number"), F.col("component").alias("place"), "blocks",
+        F.lit(None).cast("array<long>").alias("bands"),
+    )
+    in_bands = split.join(
+        shared.join(chosen.where("in_bands").select("component"), "component").drop("n"), ["component", "number", "place"]
+    )
+    return whole.unionByName(in_bands.select("id", "copies", "number", "place", "blocks", "bands"))
+
+
 def similar_texts(
     docs: DataFrame,
     key: str = "doc_id",
@@ -117,6 +179,7 @@ def similar_texts(
     ngram: int = NGRAM,
     recall: float = RECALL,
     hashes: int = HASHES,
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """``(key, n_links, class_id, kept)`` per row of ``docs``.
 
@@ -126,7 +189,8 @@ def similar_texts(
     none, is one n-gram. Null texts and texts without words link with nothing. Keys
     should be unique: rows that repeat a key count as copies of one document, whose
     links are those of all its texts; rows with a null key link with nothing and are
-    kept. Other columns of ``docs`` are not read.
+    kept. Other columns of ``docs`` are not read. At most about ``block_texts`` texts are
+    compared with as many others at a time.
     """
     checkpoint_folder(docs.sparkSession)
     signed = signatures(docs, key, text, ngram, band_plan(similarity, recall, hashes)).checkpoint()
@@ -141,23 +205,18 @@ def similar_texts(
     shared = banded.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = banded.join(shared, "band").where("id <> least").select("id", "least")
     groups = connected_components(candidates, "id", "least")
-    members = texts.select("id", "words", "copies").join(groups, F.col("id") == F.col("node"))
-    sizes = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("words") / BLOCK_WORDS)).cast("int").alias("blocks")
-    )
-    placed = members.join(sizes, "component").select(
-        "id", "copies", "component", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
-    )
+    members = texts.join(groups, F.col("id") == F.col("node")).select("id", "words", "copies", "bands", "component")
     blocks = (
         docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-        .join(placed, "id")
+        .join(_meetings(members, block_texts), "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "id", "copies", "component", "block", "text",
+            "id", "copies", "number", "place", "block", "bands", "text",
             F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         )
-        .repartition("component", "low", "high")
-        .sortWithinPartitions("component", "low", "high")
+        .repartition(*MEETING)
+        .sortWithinPartitions(*MEETING)
     )
     found = blocks.mapInPandas(_compared(ngram, similarity), "id long, links long, hook long").checkpoint()
     # one row per different text, then one per document

@@ -6,9 +6,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from audience.llm.components import connected_components
-from audience.llm.ngram_join import band_plan, similar_texts
+from audience.llm.ngram_join import _meetings, band_plan, similar_texts
 from audience.llm.vector_join import cap_filters, code_plan, similar_vectors
 from tests.llm.conftest import sentence
 
@@ -43,6 +44,29 @@ def test_texts_match_all_pairs(spark):
     assert found == {i: (len(links[i]), least[i], least[i] == i) for i in links}
 
 
+def test_large_groups_in_blocks_match_all_pairs(spark):
+    """A tight group meets as a whole, a chain of texts that drift apart band by band."""
+    base = sentence(40, 80).split()
+    tight = [" ".join("new%d" % n if i == n % 80 else w for i, w in enumerate(base)) for n in range(60)]
+    words = sentence(41, 700).split()
+    chain = [" ".join(words[n : n + 60]) for n in range(0, 600, 3)]
+    texts = tight + chain + chain[:5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [grams(t) for t in texts]
+    links = {i: {j for j in range(len(texts)) if i != j and len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8} for i in range(len(texts))}
+    least = reached(links)
+    found = {r["doc_id"]: (r["n_links"], r["class_id"]) for r in similar_texts(docs, block_texts=16).collect()}
+    assert found == {i: (len(links[i]), least[i]) for i in links}
+
+
+def test_a_chain_meets_band_by_band(spark):
+    rows = [(i, 10, 1, [i // 2, 1000 + (i + 1) // 2], 0) for i in range(200)]
+    rows += [(i, 10, 1, [-1, -2], 500) for i in range(500, 700)]
+    members = spark.createDataFrame(rows, "id long, words long, copies long, bands array<long>, component long")
+    met = _meetings(members, 16).groupBy("number").agg(F.min("id"), F.max("id"), F.count("*")).collect()
+    assert sorted(map(tuple, met)) == [(-1, 500, 699, 200), (0, 0, 199, 200), (1, 1, 198, 198)]
+
+
 def test_odd_texts(spark, odd_documents):
     found = {r["doc_id"]: (r["n_links"], r["class_id"]) for r in similar_texts(odd_documents).collect()}
     assert found == {0: (0, 0), 1: (0, 1), 2: (0, 2), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7), 8: (1, 8), 9: (1, 8), 10: (0, 10)}
