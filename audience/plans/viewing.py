@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audience.functions.dates import compact_date
+from audience.functions.genre import genre_levels
 from audience.operators import rows
 from audience.plans import gender
 from audience.plans.age import train_age_model
@@ -20,6 +21,8 @@ from audience.schema import LOG_COLUMNS
 from audience.sources.tables import age_log, gender_log
 from audience.tasks import AGE_TASK, GENDER_TASK
 
+CUBE_COLUMNS = ("region", "gender", "genre1")
+AGE_BANDS = 10
 QUARTERS_PER_DAY = 96
 DAY = 24 * 60
 
@@ -44,6 +47,36 @@ def programme_audience_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cube_of_views(views: DataFrame) -> DataFrame:
+    """Views, minutes and minutes per ten-year age band for every subset of region, gender
+    and top genre; ``grouped_by`` names the subset.
+
+    A missing region and an empty one are the same region, NULL. Views are added up once,
+    by all three columns; the subtotals come from those few rows.
+    """
+    band = F.greatest(F.lit(0), F.least(F.floor(F.col("age") / 10), F.lit(AGE_BANDS - 1)))
+    finest = (
+        views.select(F.nullif("region", F.lit("")).alias("region"), "gender", genre_levels("genre")[0].alias("genre1"), "viewtime", band.alias("band"))
+        .groupBy(*CUBE_COLUMNS)
+        .agg(
+            F.count("*").alias("views"),
+            F.sum("viewtime").alias("minutes"),
+            *[F.sum(F.when(F.col("band") == i, F.col("viewtime")).otherwise(0.0)).alias(f"band_{i}") for i in range(AGE_BANDS)],
+        )
+    )
+    return finest.cube(*CUBE_COLUMNS).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS]).alias("grouped_by"),
+        F.sum("views").alias("views"),
+        F.sum("minutes").alias("minutes"),
+        F.array(*[F.sum(f"band_{i}") for i in range(AGE_BANDS)]).alias("minutes_by_age"),
+    ).select("grouped_by", *CUBE_COLUMNS, "views", "minutes", "minutes_by_age")
+
+
+def audience_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Who watches what: ``cube_of_views`` over both completed logs."""
+    return cube_of_views(_gender_views(spark, folder).unionByName(train_age_model(spark, folder).completed_log().distinct()))
+
+
 def minute_of_day(clock: str) -> Column:
     """Minutes since midnight of a clock time written ``hhmm``; NULL if it is none."""
     time = F.col(clock)

@@ -43,6 +43,24 @@ def test_views_past_midnight_and_bad_clock_times(spark):
     assert found == [("2016-03-01", 5, 95, 10, 3), ("2016-03-02", 5, 0, 10, 0)]
 
 
+def test_cube_adds_up_every_subset(spark):
+    ages = [5, 10, 47, 99, 120, 30]
+    regions = ["n", "", None, "n", "s", " n"]
+    rows_ = [_row(i, region=regions[i], gender=1 + i % 2, age=ages[i], genre=(1 + i % 3) * 100000000, viewtime=float(2**i)) for i in range(6)]
+    expected = {}
+    for i in range(6):
+        values = {"region": regions[i] or None, "gender": 1 + i % 2, "genre1": 1 + i % 3}
+        for subset in range(8):
+            kept = [c for k, c in enumerate(values) if subset >> k & 1]
+            total = expected.setdefault((",".join(kept), *[values[c] if c in kept else None for c in values]), [0, 0.0, [0.0] * 10])
+            total[0] += 1
+            total[1] += 2**i
+            total[2][min(ages[i] // 10, 9)] += 2**i
+    found = viewing.cube_of_views(_log(spark, rows_)).collect()
+    assert len(found) == len(expected)
+    assert {tuple(r[:4]): list(r[4:]) for r in found} == expected
+
+
 VIEWING_CASES = [
     (viewing.peak_audience_minute, viewing.PEAK_AUDIENCE_MINUTE_SQL),
     (viewing.programme_minutes_watched, viewing.PROGRAMME_MINUTES_WATCHED_SQL),
