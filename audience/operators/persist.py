@@ -8,19 +8,26 @@ from pyspark.sql import DataFrame
 from audience.session import checkpoint_folder
 
 
-def reusable(df: DataFrame, checkpoint: bool = False) -> DataFrame:
+#: Rows that a task goes over, where the number of all rows is known.
+TASK_ROWS = 250_000
+
+
+def reusable(df: DataFrame, checkpoint: bool = False, rows: int | None = None) -> DataFrame:
     """Cache ``df``; with ``checkpoint`` first write it to the shared checkpoint folder.
 
     A reliable checkpoint cuts the lineage, so a lost executor recomputes its cached
     blocks from the checkpoint files rather than from the source scan and joins. Rows that
     came in fewer partitions than there are cores are then dealt out to all of them, since
-    trainers go over them up to hundreds of times.
+    trainers go over them up to hundreds of times. Given the number of ``rows``, they are
+    dealt out before the checkpoint, so that no task has to hold much of a large log.
     """
     if checkpoint:
         spark = df.sparkSession
         checkpoint_folder(spark)
-        df = df.checkpoint(eager=True)
         cores = spark.sparkContext.defaultParallelism
+        if rows is not None:
+            df = df.repartition(max(cores, -(-rows // TASK_ROWS)))
+        df = df.checkpoint(eager=True)
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -2,9 +2,7 @@
 
 The model is fitted over the ages seen on training rows (never more than the 100
 allowed ages), with no penalty and no separate intercept: the constant slot and
-the full indicator blocks carry the bias. Labels are the positions of the ages in
-ascending order, so ``pyspark.ml``'s first-maximum rule makes the lower age win
-ties. ``run_age_imputation`` is the complete job: quarantine rejected rows,
+the full indicator blocks carry the bias. The lower age wins ties. ``run_age_imputation`` is the complete job: quarantine rejected rows,
 report the training error, write predictions as CSV headed ``INDEX,AGE``.
 """
 
@@ -12,15 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.functions.literals import long_array
 from audience.operators import rows
 from audience.operators.encoding import Encoding, fit_encoding
-from audience.operators.logistic import fit_logistic_lbfgs, ml_vectors
 from audience.operators.metrics import error_by_decade, error_summary, misclassified
+from audience.operators.multinomial import fit_multinomial, predicted_class
 from audience.operators.persist import reusable
 from audience.schema import LOG_COLUMNS
 from audience.session import job_folder
@@ -33,24 +30,22 @@ LBFGS_ITERATIONS = 500
 
 @dataclass
 class AgeModel:
-    """The age task's encoding, the ages seen in training, the fitted model and the
-    checkpointed vectors it was fitted on."""
+    """The age task's encoding, the ages seen in training, a weight per slot and age, and the
+    checkpointed vectors the weights were fitted on."""
 
     encoding: Encoding
     ages: tuple[int, ...]
-    model: LogisticRegressionModel
+    weights: np.ndarray
     log: DataFrame
     training: DataFrame
 
     def _scored(self, vectors: DataFrame) -> DataFrame:
-        return self.model.transform(vectors).withColumn(
-            "predicted_age", F.get(long_array(self.ages), F.col("prediction").cast("int")).cast("int")
-        )
+        return vectors.withColumn("predicted_age", predicted_class(self.encoding, self.weights, self.ages))
 
     def predictions(self) -> DataFrame:
         """``(record_id, age)`` for every valid row whose age is missing."""
         scoring = self.encoding.slot_vectors(rows.unlabeled_rows(self.log, AGE_TASK), label=False)
-        return self._scored(ml_vectors(scoring, self.encoding, keep=("record_id",))).select("record_id", F.col("predicted_age").alias("age"))
+        return self._scored(scoring).select("record_id", F.col("predicted_age").alias("age"))
 
     def training_pairs(self) -> DataFrame:
         """``(record_id, age, predicted_age)`` for every training row."""
@@ -63,29 +58,24 @@ class AgeModel:
         """
         known = rows.labeled_rows(self.log, AGE_TASK).select(*LOG_COLUMNS, F.lit(False).alias("imputed"))
         missing = self.encoding.encode(rows.unlabeled_rows(self.log, AGE_TASK))
-        filled = self._scored(ml_vectors(missing, self.encoding, keep=tuple(LOG_COLUMNS))).select(
+        filled = self._scored(missing).select(
             *[F.col("predicted_age").alias("age") if c == "age" else F.col(c) for c in LOG_COLUMNS],
             F.lit(True).alias("imputed"),
         )
         return known.unionByName(filled)
 
 
-def _label_index(ages: tuple[int, ...]) -> Column:
-    return (F.array_position(long_array(ages), F.col("label").cast("bigint")) - F.lit(1)).cast("double")
-
-
 def train_age_model(spark: SparkSession, folder: str, max_iter: int = LBFGS_ITERATIONS) -> AgeModel:
     log = age_log(spark, folder)
     training = rows.prepared_rows(rows.labeled_rows(log, AGE_TASK))
     enc = fit_encoding(training, AGE_TASK)
-    prepared = reusable(ml_vectors(enc.slot_vectors(training, label=True), enc), checkpoint=True)
+    prepared = reusable(enc.slot_vectors(training, label=True), checkpoint=True, rows=enc.training_rows)
     try:
         ages = tuple(sorted(int(r[0]) for r in prepared.select("label").distinct().collect()))
-        classes = prepared.select(_label_index(ages).alias("label"), "features")
-        model = fit_logistic_lbfgs(classes, family="multinomial", max_iter=max_iter)
+        weights = fit_multinomial(prepared, enc, ages, max_iter=max_iter)
     finally:
         prepared.unpersist()
-    return AgeModel(encoding=enc, ages=ages, model=model, log=log, training=prepared)
+    return AgeModel(encoding=enc, ages=ages, weights=weights, log=log, training=prepared)
 
 
 # ----- jobs -------------------------------------------------------------------------
@@ -94,8 +84,7 @@ def train_age_model(spark: SparkSession, folder: str, max_iter: int = LBFGS_ITER
 def fit_age_multinomial(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients per age class and slot of the multinomial age model."""
     fitted = train_age_model(spark, folder)
-    matrix = fitted.model.coefficientMatrix.toArray().tolist()
-    weights = [(age, slot, weight) for age, row in zip(fitted.ages, matrix) for slot, weight in enumerate(row)]
+    weights = [(age, slot, weight) for age, row in zip(fitted.ages, fitted.weights.T.tolist()) for slot, weight in enumerate(row)]
     return spark.createDataFrame(weights, "age int, slot int, weight double")
 
 

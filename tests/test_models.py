@@ -184,3 +184,35 @@ def test_no_training_rows_is_an_error(spark, tmp_path):
     _log(spark, [_row(1, gender=None), _row(2, gender=3)]).write.parquet(table_path(folder, "gender_log"))
     with pytest.raises(ValueError, match="no training rows"):
         G.training_accuracy(spark, folder)
+
+
+def test_multinomial_fit_reaches_the_best_loss_in_few_passes(spark):
+    """Made-up rows whose best fit is known: each region's classes as often as they occur."""
+    from audience.operators import rows as R
+    from audience.operators.encoding import fit_encoding
+    from audience.operators.multinomial import fit_multinomial
+    from audience.tasks import AGE_TASK
+    from tests.test_log_quality import _log, _row
+
+    counts = {"1": {20: 6, 50: 3, 70: 1}, "2": {20: 2, 50: 5, 70: 5}}
+    found = [(region, age) for region, ages in counts.items() for age, n in ages.items() for _ in range(n)]
+    training = R.prepared_rows(_log(spark, [_row(i, gender=1, age=age, region=region) for i, (region, age) in enumerate(found)]))
+    encoding = fit_encoding(training, AGE_TASK)
+    weights = fit_multinomial(encoding.slot_vectors(training, label=True), encoding, (20, 50, 70), max_iter=25)
+    table = encoding.slot_vectors(training, label=True).select("label", encoding.dense_features().alias("f")).collect()
+    for (region, age), row in zip(sorted(set(found)), sorted({(tuple(r["f"]), r["label"]) for r in table}, key=lambda r: (-r[0][encoding.offset("region")], r[1]))):
+        score = np.exp(np.array(row[0]) @ weights)
+        assert row[1] == age
+        assert score[(20, 50, 70).index(age)] / score.sum() == pytest.approx(counts[region][age] / sum(counts[region].values()), abs=0.01)
+
+
+def test_rows_of_one_large_partition_are_dealt_out_before_the_checkpoint(spark, monkeypatch):
+    from audience.operators import persist
+
+    monkeypatch.setattr(persist, "TASK_ROWS", 10)
+    dealt = persist.reusable(spark.range(200, numPartitions=1), checkpoint=True, rows=200)
+    try:
+        sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        dealt.unpersist()
+    assert len(sizes) == 20 and max(sizes) <= 15 and sum(sizes) == 200
