@@ -8,23 +8,24 @@ second step, stop after the update once ``||w' - w|| < tol * max(||w'||, 1)``.
 * logistic loss: per-row gradient ``(sigmoid(w.x) - y) x``
 * hinge loss: per-row gradient ``-z x`` where ``z (w.x) < 1`` (``z = 2y - 1``), else 0
 
-One step is one Spark job over the cached slot-form vectors: the margin is a
-projection against the current weights, and the gradient is a
-grouped sum by slot with map-side partial aggregation, so only ``width`` partial
-sums per task cross the network. Each step's plan starts again from the same
-cached frame, so the plan does not grow with the step count.
+One step is one Spark job over the rows packed into blocks of numbers: each task sums
+its own rows' gradients, and only ``width`` sums per task leave it. Models trained
+together share every pass.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audience.functions.literals import double_array
 from audience.operators.encoding import Encoding
+from audience.operators.packed import Block, packed, summed
 
 LOGISTIC = "logistic"
 HINGE = "hinge"
@@ -50,36 +51,36 @@ def _norm(values) -> float:
     return math.sqrt(sum(v * v for v in values))
 
 
-def residual(loss: str, margin: Column, label: Column) -> Column:
+def residual(loss: str, margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     """The per-row gradient multiplier of ``x`` for a loss."""
     if loss == LOGISTIC:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - label
+        with np.errstate(over="ignore"):
+            return 1.0 / (1.0 + np.exp(-margin)) - label
     if loss == HINGE:
-        z = F.lit(2.0) * label - F.lit(1.0)
-        return F.when(z * margin < F.lit(1.0), -z).otherwise(F.lit(0.0))
+        z = 2.0 * label - 1.0
+        return np.where(z * margin < 1.0, -z, 0.0)
     raise ValueError(f"unknown loss {loss!r}")
 
 
-def gradient_sums(vectors: DataFrame, encoding: Encoding, weights, loss: str) -> dict[int, float]:
-    """Sum over rows of each slot's gradient contribution at ``weights``."""
-    return gradient_sums_many(vectors, encoding, [(weights, loss)])[0]
+def gradient_sums(blocks: RDD, models: list[tuple[list[float], str]]) -> np.ndarray:
+    """Sum over rows of each slot's gradient contribution, for several ``(weights, loss)`` models in one pass."""
+    # unseen levels have a slot of their own, whose weight is 0
+    shared = blocks.context.broadcast([(np.append(weights, 0.0), loss) for weights, loss in models])
 
+    def sums(own: Iterator[Block]) -> np.ndarray:
+        totals = np.zeros((len(shared.value), len(shared.value[0][0])))
+        for slots, values, labels in own:
+            numbers = slice(1, 1 + values.shape[1])
+            for (weights, loss), total in zip(shared.value, totals):
+                margin = weights[slots].sum(axis=1) + values @ weights[numbers]
+                factor = residual(loss, margin, labels)
+                np.add.at(total, slots.ravel(), np.repeat(factor, slots.shape[1]))
+                total[numbers] += factor @ values
+        return totals
 
-def gradient_sums_many(vectors: DataFrame, encoding: Encoding, models) -> list[dict[int, float]]:
-    """Gradient sums of several ``(weights, loss)`` models in one pass over ``vectors``."""
-    weights = [double_array(vectors.sparkSession, w).alias(f"__w{i}") for i, (w, _) in enumerate(models)]
-    with_weights = vectors.select("*", *weights)
-    residuals = [
-        residual(loss, encoding.margin_by_name(f"__w{i}"), F.col("label")) for i, (_, loss) in enumerate(models)
-    ]
-    names = [f"value_{i}" for i in range(len(models))]
-    sums = (
-        encoding.exploded_slots(with_weights, scales=residuals)
-        .groupBy("slot")
-        .agg(*[F.sum(n).alias(n) for n in names])
-        .collect()
-    )
-    return [{row["slot"]: float(row[n]) for row in sums} for n in names]
+    found = summed(blocks, sums)
+    shared.destroy()
+    return found[:, :-1]
 
 
 def fit_descent(
@@ -92,7 +93,7 @@ def fit_descent(
     tol: float = 0.001,
     rows: int | None = None,
 ) -> LinearModel:
-    """Train on slot-form ``vectors`` (with ``label`` 0/1); cache them beforehand."""
+    """Train on slot-form ``vectors`` (with ``label`` 0/1)."""
     return fit_descents(vectors, encoding, [loss], max_steps, step_size, reg, tol, rows)[0]
 
 
@@ -114,16 +115,17 @@ def fit_descents(
     width = encoding.width
     weights = [[0.0] * width for _ in losses]
     done = [0] * len(losses)
+    blocks = packed(vectors, encoding)
     for step in range(1, max_steps + 1):
         active = [i for i, finished in enumerate(done) if not finished]
         if not active:
             break
         eta = step_size / math.sqrt(step)
         shrink = 1.0 - reg * eta
-        all_sums = gradient_sums_many(vectors, encoding, [(weights[i], losses[i]) for i in active])
+        all_sums = gradient_sums(blocks, [(weights[i], losses[i]) for i in active]).tolist()
         for i, sums in zip(active, all_sums):
             w = weights[i]
-            new = [shrink * w[j] - eta * (sums.get(j, 0.0) / n) for j in range(width)]
+            new = [shrink * w[j] - eta * (sums[j] / n) for j in range(width)]
             change = _norm([a - b for a, b in zip(new, w)])
             weights[i] = new
             if step >= 2 and change < tol * max(_norm(new), 1.0):
@@ -131,4 +133,5 @@ def fit_descents(
         for i in active:
             if not done[i] and step == max_steps:
                 done[i] = step
+    blocks.unpersist()
     return [LinearModel(loss=loss, weights=tuple(w), steps=done[i] or max_steps) for i, (loss, w) in enumerate(zip(losses, weights))]

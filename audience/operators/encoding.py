@@ -201,13 +201,6 @@ class Encoding:
         terms += [F.coalesce(F.get(weights, F.col(c)), F.lit(0.0)) for c in self.slot_columns]
         return reduce(lambda a, b: a + b, terms)
 
-    def margin_by_name(self, column: str) -> Column:
-        """``margin_of`` a named weight-array column, built once and reused."""
-        key = ("margin", column)
-        if key not in self._columns:
-            self._columns[key] = self.margin_of(F.col(column))
-        return self._columns[key]
-
     def _entries(self, factors: int) -> Column:
         """Array of ``(slot, value...)`` structs per row, values multiplied by the
         ``__scale_i`` columns when ``factors`` > 0; built once per factor count."""
