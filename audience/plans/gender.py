@@ -114,7 +114,7 @@ def train(data: GenderData, trainer: str, vectors: DataFrame | None = None) -> G
     if vectors is None:
         vectors = data.training_vectors()
     if own:
-        vectors = reusable(vectors, checkpoint=True)
+        vectors = reusable(vectors, checkpoint=True, rows=enc.training_rows)
     try:
         if trainer == NAIVE_BAYES:
             return GenderModel(trainer, enc, nb=fit_nb_model(vectors, enc))
@@ -264,7 +264,7 @@ def _correct(vectors: DataFrame, models: dict[str, GenderModel]) -> dict[str, in
 def compare_gender_models(spark: SparkSession, folder: str) -> DataFrame:
     """Training accuracy of the four trainers on the same training rows."""
     data = load_gender(spark, folder)
-    vectors = reusable(data.training_vectors(), checkpoint=True)
+    vectors = reusable(data.training_vectors(), checkpoint=True, rows=data.encoding.training_rows)
     try:
         counts = _correct(vectors, train_all(data, vectors))
     finally:
@@ -294,7 +294,7 @@ def holdout_gender_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     is NULL when no row is held out.
     """
     data, heldout = split_gender(spark, folder)
-    vectors = reusable(data.training_vectors(), checkpoint=True)
+    vectors = reusable(data.training_vectors(), checkpoint=True, rows=data.encoding.training_rows)
     try:
         models = train_all(data, vectors)
     finally:
@@ -390,7 +390,7 @@ def run_gender_imputation(spark: SparkSession, folder: str, output: str, trainer
     """
     data = load_gender(spark, folder)
     rows.rejected_rows(data.log, GENDER_TASK).write.mode("overwrite").parquet(f"{output}/quarantine")
-    vectors = reusable(data.training_vectors(), checkpoint=trainer != NAIVE_BAYES)
+    vectors = reusable(data.training_vectors(), checkpoint=trainer != NAIVE_BAYES, rows=data.encoding.training_rows)
     try:
         model = train(data, trainer, vectors=vectors)
         fit = accuracy(vectors.select("label", model.predicted_label().alias("p")), "label", "p").first()
