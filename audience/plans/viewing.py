@@ -18,6 +18,7 @@ from audience.plans.age import train_age_model
 from audience.plans.gender import FILL_GENDER_IN_LOG_SQL
 from audience.plans.log_quality import VALID_AGE_ROWS_SQL, VALID_GENDER_ROWS_SQL
 from audience.schema import LOG_COLUMNS
+from audience.session import job_folder
 from audience.sources.tables import age_log, gender_log
 from audience.tasks import AGE_TASK, GENDER_TASK
 
@@ -208,8 +209,15 @@ def peak_audience_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def programme_minutes_watched(spark: SparkSession, folder: str) -> DataFrame:
-    """Each broadcast's audience: all minutes watched on its channel while it was on air."""
-    return minutes_by_broadcast(valid_views(spark, folder))
+    """Each broadcast's audience: all minutes watched on its channel while it was on air.
+
+    Both the broadcasts and the channels' audiences come from the views, whose repeats take a
+    shuffle of whole rows to remove. That is done once, and the few columns needed are stored.
+    """
+    views = valid_views(spark, folder).select("view_date", "channel", "channel_start", "channel_end", "prog_code", "prog_start", "prog_end")
+    target = job_folder(spark, "distinct-views")
+    views.write.parquet(target)
+    return minutes_by_broadcast(spark.read.schema(views.schema).parquet(target))
 
 
 def audience_by_quarter_hour(spark: SparkSession, folder: str) -> DataFrame:
