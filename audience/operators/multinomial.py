@@ -24,7 +24,7 @@ MEMORY = 10
 #: Part of the share expected of a pair by chance that is added to its own, which may be 0.
 CHANCE = 0.02
 #: The fit ends when so many steps together lower the loss by less than the tolerance.
-WINDOW = 5
+WINDOW = 20
 
 
 def _scores(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
