@@ -108,7 +108,8 @@ def fit_multinomial(
         shares = _shares(blocks, encoding.width, labels, rows)
         # the constant slot has the share of each class
         curvature = shares + CHANCE * shares.sum(axis=1, keepdims=True) * shares[0]
-        curvature[-1] = 1.0
+        # viewing-time bins between the least and the greatest time may have no rows: their weights stay 0
+        curvature[curvature == 0] = 1.0
         weights = np.zeros_like(shares)
         loss, gradient = _loss(blocks, weights, shares, rows)
         losses, steps = [loss], []

@@ -206,6 +206,21 @@ def test_multinomial_fit_reaches_the_best_loss_in_few_passes(spark):
         assert score[(20, 50, 70).index(age)] / score.sum() == pytest.approx(counts[region][age] / sum(counts[region].values()), abs=0.01)
 
 
+def test_multinomial_fit_ends_where_viewing_time_bins_are_empty(spark):
+    from audience.operators import rows as R
+    from audience.operators.encoding import fit_encoding
+    from audience.operators.multinomial import fit_multinomial
+    from audience.tasks import AGE_TASK
+    from tests.test_log_quality import _log, _row
+
+    training = R.prepared_rows(_log(spark, [_row(i, gender=1, age=20 + 30 * (i % 3 == 0), viewtime=[1.0, 500.0][i % 2]) for i in range(12)]))
+    encoding = fit_encoding(training, AGE_TASK)
+    weights = fit_multinomial(encoding.slot_vectors(training, label=True), encoding, (20, 50))
+    first = encoding.offset("viewtime")
+    assert np.isfinite(weights).all()
+    assert not weights[first + 1 : first + 23].any() and weights[0, 0] > weights[0, 1]
+
+
 def test_rows_of_one_large_partition_are_dealt_out_before_the_checkpoint(spark, monkeypatch):
     from audience.operators import persist
 
