@@ -8,7 +8,9 @@ features scaled by their deviation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,65 +23,144 @@ from audience.operators.packed import BLOCK_ROWS, Block, packed, summed
 
 #: Steps whose changes of gradient are remembered.
 MEMORY = 10
+#: Columns of slots are looked up together while they have at most so many combinations of levels.
+COMBINATIONS = 1024
 #: Part of the share expected of a pair by chance that is added to its own, which may be 0.
 CHANCE = 0.02
 #: The fit ends when so many steps together lower the loss by less than the tolerance.
 WINDOW = 20
 
 
-def _scores(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each row's sum of weights per class; the last row of ``weights`` is for unseen levels."""
-    found = weights.take(slots[:, 0], axis=0)
-    for column in slots.T[1:]:
-        found += weights.take(column, axis=0)
+class SlotColumn(NamedTuple):
+    """A column of slots: its place in a block, its first slot and its number of levels."""
+
+    place: int
+    first: int
+    levels: int
+
+
+class Ordered(NamedTuple):
+    """One group's combination of levels per row, the rows in order of it, where each
+    combination starts in that order, and which it is."""
+
+    codes: np.ndarray
+    order: np.ndarray
+    starts: np.ndarray
+    found: np.ndarray
+
+
+def _groups(encoding: Encoding) -> list[list[SlotColumn]]:
+    """The columns of slots, those with few levels put together, so that a row needs fewer look-ups."""
+    layout = {name: (first, levels) for name, first, levels in encoding.layout()}
+    columns = [SlotColumn(i, *layout[name.removeprefix("slot_")]) for i, name in enumerate(encoding.slot_columns, start=1)]
+    groups: list[list[SlotColumn]] = []
+    for column in sorted(columns, key=lambda c: c.levels):
+        room = (g for g in groups if math.prod(c.levels + 1 for c in [*g, column]) <= COMBINATIONS)
+        group = next(room, None)
+        if group is None:
+            groups.append([column])
+        else:
+            group.append(column)
+    return groups
+
+
+def _codes(slots: np.ndarray, group: list[SlotColumn], width: int) -> np.ndarray:
+    """Number of each row's combination of levels; an unseen level, in slot ``width``, counts as a column's last."""
+    codes = np.zeros(len(slots), np.int32)
+    for place, first, levels in group:
+        own = slots[:, place]
+        codes = codes * (levels + 1) + np.where(own == width, levels, own - first)
+    return codes
+
+
+def _tables(weights: np.ndarray, groups: list[list[SlotColumn]]) -> list[np.ndarray]:
+    """Per group, the sum of the weights of every combination; the first has the constant's too."""
+    tables, unseen = [], np.zeros((1, weights.shape[1]), weights.dtype)
+    for group in groups:
+        table = unseen if tables else weights[:1]
+        for _, first, levels in group:
+            table = (table[:, None] + np.vstack([weights[first : first + levels], unseen])).reshape(-1, weights.shape[1])
+        tables.append(table)
+    return tables
+
+
+def _by_slot(totals: list[np.ndarray], groups: list[list[SlotColumn]], width: int) -> np.ndarray:
+    """Sums per slot from sums per combination."""
+    found = np.zeros((width, totals[0].shape[1]))
+    found[0] = totals[0].sum(axis=0)
+    for total, group in zip(totals, groups):
+        split = total.reshape(*[c.levels + 1 for c in group], -1)
+        for axis, (_, first, levels) in enumerate(group):
+            found[first : first + levels] = split.sum(axis=tuple(i for i in range(len(group)) if i != axis))[:levels]
     return found
 
 
-def _add_by_slot(total: np.ndarray, slots: np.ndarray, values: np.ndarray) -> None:
-    """Add each row of ``values`` to the rows of ``total`` that its slots name."""
-    for column in slots.T:
-        order = np.argsort(column, kind="stable")
-        placed = column[order]
-        first = np.flatnonzero(np.diff(placed, prepend=-1))
-        total[placed[first]] += np.add.reduceat(values.take(order, axis=0), first, axis=0)
+def _scores(codes: Iterable[np.ndarray], tables: list[np.ndarray]) -> np.ndarray:
+    """Each row's sum of weights per class."""
+    found = None
+    for own, table in zip(codes, tables):
+        part = table.take(own, axis=0)
+        found = part if found is None else np.add(found, part, out=found)
+    return found
+
+
+def _ordered(vectors: DataFrame, encoding: Encoding, groups: list[list[SlotColumn]], classes: np.ndarray) -> RDD:
+    """Cached blocks: an ``Ordered`` per group, and each row's place in ``classes``."""
+    width = encoding.width
 
+    def form(block: Block) -> tuple[list[Ordered], np.ndarray]:
+        parts = []
+        for group in groups:
+            codes = _codes(block.slots, group, width)
+            order = np.argsort(codes, kind="stable")
+            placed = codes[order]
+            starts = np.flatnonzero(np.diff(placed, prepend=-1))
+            parts.append(Ordered(codes, order.astype(np.int32), starts.astype(np.int32), placed[starts]))
+        return parts, np.searchsorted(classes, block.labels).astype(np.int32)
 
-def _shares(blocks: RDD, width: int, classes: np.ndarray, rows: int) -> np.ndarray:
+    return packed(vectors, encoding, form)
+
+
+def _shares(blocks: RDD, groups: list[list[SlotColumn]], width: int, classes: int, rows: int) -> np.ndarray:
     """Share of the rows that have each slot and class."""
 
-    def sums(own: Iterator[Block]) -> np.ndarray:
-        total = np.zeros((width + 1) * len(classes))
-        for block in own:
-            pairs = block.slots * len(classes) + np.searchsorted(classes, block.labels)[:, None]
-            np.add.at(total, pairs.ravel(), 1.0)
-        return total
+    def sums(own: Iterator[tuple[list[Ordered], np.ndarray]]) -> np.ndarray:
+        totals = [np.zeros((math.prod(c.levels + 1 for c in group), classes)) for group in groups]
+        for parts, labels in own:
+            for total, part in zip(totals, parts):
+                np.add.at(total, (part.codes, labels), 1.0)
+        return _by_slot(totals, groups, width)
+
+    return summed(blocks, sums) / rows
 
-    return summed(blocks, sums).reshape(width + 1, -1) / rows
 
+def _loss(blocks: RDD, groups: list[list[SlotColumn]], weights: np.ndarray, shares: np.ndarray, rows: int) -> tuple[float, np.ndarray]:
+    """Mean loss over the rows and its gradient.
 
-def _loss(blocks: RDD, weights: np.ndarray, shares: np.ndarray, rows: int) -> tuple[float, np.ndarray]:
-    """Mean loss over the rows and its gradient."""
-    shared = blocks.context.broadcast(weights)
+    Rows are scored in single precision and added up in double, with ``weights`` that
+    single precision holds exactly.
+    """
+    shared = blocks.context.broadcast(weights.astype(np.float32))
 
-    def sums(own: Iterator[Block]) -> np.ndarray:
-        current = shared.value
-        total = np.zeros((len(current) + 1, current.shape[1]))
-        for block in own:
-            score = _scores(block.slots, current)
+    def sums(own: Iterator[tuple[list[Ordered], np.ndarray]]) -> np.ndarray:
+        tables, loss = _tables(shared.value, groups), 0.0
+        totals = [np.zeros(table.shape) for table in tables]
+        for parts, _ in own:
+            score = _scores((part.codes for part in parts), tables)
             highest = score.max(axis=1, keepdims=True)
             score -= highest
             np.exp(score, out=score)
             norm = score.sum(axis=1, keepdims=True)
-            total[-1, 0] += (np.log(norm) + highest).sum()
+            loss += (np.log(norm) + highest).sum(dtype=np.float64)
             score /= norm
-            _add_by_slot(total, block.slots, score)
-        return total
+            for total, part in zip(totals, parts):
+                total[part.found] += np.add.reduceat(score.take(part.order, axis=0), part.starts, axis=0)
+        found = _by_slot(totals, groups, len(shared.value))
+        return np.vstack([found, np.full((1, found.shape[1]), loss)])
 
     total = summed(blocks, sums) / rows
     shared.destroy()
-    gradient = total[:-1] - shares
-    gradient[-1] = 0.0
-    return float(total[-1, 0] - (weights * shares).sum()), gradient
+    return float(total[-1, 0] - (weights * shares).sum()), total[:-1] - shares
 
 
 def _direction(gradient: np.ndarray, curvature: np.ndarray, steps: list, features: int) -> np.ndarray:
@@ -102,16 +183,17 @@ def fit_multinomial(
     vectors: DataFrame, encoding: Encoding, classes: Sequence[int], max_iter: int = 500, tol: float = 1e-6
 ) -> np.ndarray:
     """Weights per slot and class for slot-form ``vectors`` whose labels are ``classes``, in ascending order."""
-    blocks, labels = packed(vectors, encoding), np.array(classes, float)
+    groups = _groups(encoding)
+    blocks = _ordered(vectors, encoding, groups, np.array(classes, float))
     rows, features = encoding.training_rows, len(encoding.slot_columns) + 1
     try:
-        shares = _shares(blocks, encoding.width, labels, rows)
+        shares = _shares(blocks, groups, encoding.width, len(classes), rows)
         # the constant slot has the share of each class
         curvature = shares + CHANCE * shares.sum(axis=1, keepdims=True) * shares[0]
         # viewing-time bins between the least and the greatest time may have no rows: their weights stay 0
         curvature[curvature == 0] = 1.0
         weights = np.zeros_like(shares)
-        loss, gradient = _loss(blocks, weights, shares, rows)
+        loss, gradient = _loss(blocks, groups, weights, shares, rows)
         losses, steps = [loss], []
         for _ in range(max_iter):
             direction = _direction(gradient, curvature, steps, features)
@@ -119,39 +201,40 @@ def fit_multinomial(
             if -slope <= 1e-12 * losses[0]:
                 break
             while True:
-                moved = length * direction
-                found, new_gradient = _loss(blocks, weights + moved, shares, rows)
+                # as single precision holds them
+                tried = (weights + length * direction).astype(np.float32).astype(float)
+                found, new_gradient = _loss(blocks, groups, tried, shares, rows)
                 if found <= loss + 1e-4 * length * slope or length < 1e-9:
                     break
                 # the lowest point of the parabola through both losses and the slope
                 length = float(np.clip(-slope * length**2 / 2 / (found - loss - length * slope), 0.1 * length, 0.5 * length))
             if found >= loss:
                 break
-            change = new_gradient - gradient
+            moved, change = tried - weights, new_gradient - gradient
             product = float((moved * change).sum())
             if product > 0:
                 steps = [*steps, (moved, change, product)][-MEMORY:]
-            weights, loss, gradient = weights + moved, found, new_gradient
+            weights, loss, gradient = tried, found, new_gradient
             losses.append(loss)
             if len(losses) > WINDOW and losses[-1 - WINDOW] - loss <= tol * losses[0]:
                 break
     finally:
         blocks.unpersist()
-    return weights[:-1] - weights[:-1].mean(axis=1, keepdims=True)
+    return weights - weights.mean(axis=1, keepdims=True)
 
 
 def predicted_class(encoding: Encoding, weights: np.ndarray, classes: Sequence[int]) -> Column:
     """The class with the highest score for a slot-form row; the lower one wins ties."""
-    width, labels = encoding.width, np.array(classes, np.int32)
-    shared = encoding.levels.sparkSession.sparkContext.broadcast(np.vstack([weights, np.zeros(len(labels))]))
+    width, groups, labels = encoding.width, _groups(encoding), np.array(classes, np.int32)
+    shared = encoding.levels.sparkSession.sparkContext.broadcast(_tables(weights, groups))
 
     @F.pandas_udf("int")
     def best(slots: pd.DataFrame) -> pd.Series:
         table = slots.fillna(width).to_numpy(np.int32)
         found = np.empty(len(table), np.int32)
         for first in range(0, len(table), BLOCK_ROWS):
-            part = slice(first, first + BLOCK_ROWS)
-            found[part] = labels[_scores(table[part], shared.value).argmax(axis=1)]
+            part = table[first : first + BLOCK_ROWS]
+            found[first : first + BLOCK_ROWS] = labels[_scores((_codes(part, g, width) for g in groups), shared.value).argmax(axis=1)]
         return pd.Series(found)
 
     return best(F.struct(F.lit(0).alias("constant"), *encoding.slot_columns))

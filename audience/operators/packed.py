@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from operator import add
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,11 @@ class Block(NamedTuple):
     labels: np.ndarray
 
 
-def packed(vectors: DataFrame, encoding: Encoding) -> RDD:
-    """Labelled slot-form rows as cached blocks; rows without a value or label are left out."""
+def packed(vectors: DataFrame, encoding: Encoding, form: Callable[[Block], Any] = lambda block: block) -> RDD:
+    """Labelled slot-form rows as cached blocks; rows without a value or label are left out.
+
+    ``form`` turns each block into what the trainer goes over.
+    """
     names, values = encoding.slot_columns, list(encoding.task.value_columns)
     width = encoding.width
 
@@ -52,10 +55,10 @@ def packed(vectors: DataFrame, encoding: Encoding) -> RDD:
     plain = vectors.dropna(subset=[*values, "label"]).select(
         *[F.coalesce(name, F.lit(width)).alias(name) for name in names], *values, "label"
     )
-    return plain.mapInArrow(pack, "slots binary, numbers binary").rdd.map(block).persist(StorageLevel.MEMORY_AND_DISK)
+    return plain.mapInArrow(pack, "slots binary, numbers binary").rdd.map(lambda row: form(block(row))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def summed(blocks: RDD, sums: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
+def summed(blocks: RDD, sums: Callable[[Iterator], np.ndarray]) -> np.ndarray:
     """The total of the arrays that ``sums`` gives for the blocks of each partition."""
     parts = blocks.mapPartitions(lambda own: [sums(own)])
     return parts.treeReduce(add) if parts.getNumPartitions() > MANY_SUMS else parts.reduce(add)

@@ -221,6 +221,29 @@ def test_multinomial_fit_ends_where_viewing_time_bins_are_empty(spark):
     assert not weights[first + 1 : first + 23].any() and weights[0, 0] > weights[0, 1]
 
 
+def test_columns_looked_up_together_score_and_add_up_like_single_ones():
+    from audience.operators import multinomial as M
+    from audience.operators.encoding import Encoding
+    from audience.tasks import AGE_TASK
+
+    widths = {block.name: levels for block, levels in zip(AGE_TASK.blocks, (2, 7, 7, 37, 19, 8, 30, 2000, 5, 52))}
+    encoding = Encoding(task=AGE_TASK, lo=0, hi=1, edges=(), widths=widths, training_rows=500, levels=None)
+    groups, width, random = M._groups(encoding), encoding.width, np.random.default_rng(3)
+    assert len(groups) <= 7 < len(encoding.slot_columns)
+    firsts = [(0, 1), *[encoding.layout()[i][1:] for i in range(1, 12)]]
+    slots = np.column_stack([random.integers(first, first + levels, 500) for first, levels in firsts])
+    slots[::7, 5] = width  # levels that training rows don't have
+    weights, values = random.normal(size=(width, 3)), random.normal(size=(500, 3))
+    codes = [M._codes(slots, group, width) for group in groups]
+    tables = M._tables(weights, groups)
+    assert np.allclose(M._scores(codes, tables), np.vstack([weights, np.zeros((1, 3))])[slots].sum(axis=1))
+    totals, expected = [np.zeros(table.shape) for table in tables], np.zeros((width + 1, 3))
+    for total, own in zip(totals, codes):
+        np.add.at(total, own, values)
+    np.add.at(expected, slots, values[:, None])
+    assert np.allclose(M._by_slot(totals, groups, width), expected[:-1])
+
+
 def test_rows_of_one_large_partition_are_dealt_out_before_the_checkpoint(spark, monkeypatch):
     from audience.operators import persist
 
