@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from audience.session import checkpoint_folder
 
@@ -12,6 +13,19 @@ from audience.session import checkpoint_folder
 TASK_ROWS = 250_000
 
 
+def dealt_out(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` of so many ``rows`` in tasks of about ``TASK_ROWS``.
+
+    A compressed log file has millions of rows in a part that Spark reads as one, too many
+    for a task that holds them in memory. Copies of a row go to different tasks, so each
+    can combine its own before the next shuffle.
+    """
+    if rows <= TASK_ROWS:
+        return df
+    place = "__place"
+    return df.withColumn(place, F.monotonically_increasing_id()).repartition(-(-rows // TASK_ROWS), place).drop(place)
+
+
 def reusable(df: DataFrame, checkpoint: bool = False, rows: int | None = None) -> DataFrame:
     """Cache ``df``; with ``checkpoint`` first write it to the shared checkpoint folder.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from audience.functions.dates import compact_date
 from audience.functions.rules import known_age, known_gender
+from audience.operators.persist import dealt_out
 from audience.schema import LOG_COLUMNS, TEXT_CATEGORY_COLUMNS
 
 
@@ -66,8 +67,11 @@ def age_profile_by_occupation(training: DataFrame) -> DataFrame:
 
 
 def distinct_log_rows(log: DataFrame) -> DataFrame:
-    """One row per distinct log row (NULL equal to NULL), with its number of copies."""
-    return log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct log row (NULL equal to NULL), with its number of copies.
+
+    Most rows differ, so each task holds nearly all it reads until they are combined.
+    """
+    return dealt_out(log, log.count()).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def conflicting_record_ids(log: DataFrame) -> DataFrame:

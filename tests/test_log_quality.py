@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from audience.plans import log_quality as Q
 from tests.compare import assert_same_rows
@@ -125,3 +126,16 @@ def test_age_rules_on_edge_rows(spark):
     assert reasons == {3: "bad_age", 4: "bad_age", 5: "bad_gender", 6: "bad_gender"}
     assert sorted(r["record_id"] for r in rows.labeled_rows(log, AGE_TASK).collect()) == [1, 7, 8]
     assert [r["record_id"] for r in rows.unlabeled_rows(log, AGE_TASK).collect()] == [2]
+
+
+def test_distinct_rows_of_one_large_file_are_combined_in_small_tasks(spark, monkeypatch):
+    from audience.operators import persist, profiles
+
+    monkeypatch.setattr(persist, "TASK_ROWS", 10)
+    dealt = persist.dealt_out(spark.range(200, numPartitions=1), 200)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert dealt.columns == ["id"] and len(sizes) > 15 and max(sizes) <= 25 and sum(sizes) == 200
+    log = _log(spark, [_row(i % 30, gender=1) for i in range(90)])
+    found = profiles.distinct_log_rows(log)
+    assert "__place" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["record_id"], r["copies"]) for r in found.collect()) == [(i, 3) for i in range(30)]
