@@ -25,6 +25,8 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -37,6 +39,8 @@ from audience.tasks import FEATURE_BLOCKS, NUMBER, TEXT, Block, Task
 
 VIEWTIME = "viewtime"
 CONSTANT = "const"
+#: Dense vectors up to this width are filled in batches of 10,000 rows, 80 MB each.
+BATCH_WIDTH = 1000
 
 def bin_edges(lo: int, hi: int, bins: int = VIEWTIME_BINS) -> tuple[float, ...]:
     """Inner edges of equal-width bins over ``[lo, hi]``, ``k * step + lo`` for k = 1..bins-1.
@@ -173,10 +177,12 @@ class Encoding:
     def dense_features(self) -> Column:
         """The full feature vector as ``array<double>`` of width ``self.width``.
 
-        Built as the concatenation of the value slots and one one-hot array per
-        block (zeros, a one, zeros; all zeros for an unseen level), with no
-        per-element lambda, so it stays inside generated code.
+        Vectors are filled a batch of rows at a time. Very wide ones, of which a batch
+        would not fit in memory, are put together row by row from the value slots and
+        one one-hot array per block (all zeros for an unseen level).
         """
+        if self.width <= BATCH_WIDTH:
+            return self._batch_features()
         parts = [F.array(*[value for _, value in self.value_terms()])]
         for name, first, size in self.layout():
             if name == CONSTANT or name in self.task.value_columns:
@@ -184,6 +190,28 @@ class Encoding:
             parts.append(one_hot_array(F.col(f"slot_{name}") - F.lit(first), size))
         return F.concat(*parts)
 
+    def _batch_features(self) -> Column:
+        width, numbers = self.width, len(self.value_terms())
+
+        @F.arrow_udf("array<double>")
+        def filled(entries: pa.Array) -> pa.Array:
+            columns, rows = entries.flatten(), len(entries)
+            vectors, missing = np.zeros((rows, width)), None
+            for place, column in enumerate(columns[:numbers]):
+                vectors[:, place] = column.fill_null(0.0).to_numpy(zero_copy_only=False)
+                if column.null_count:
+                    missing = np.zeros((rows, width), bool) if missing is None else missing
+                    missing[:, place] = column.is_null().to_numpy(zero_copy_only=False)
+            for column in columns[numbers:]:
+                slots = column.fill_null(-1).to_numpy(zero_copy_only=False)
+                seen = np.flatnonzero(slots >= 0)
+                vectors[seen, slots[seen]] = 1.0
+            values = pa.array(vectors.ravel(), mask=None if missing is None else missing.ravel())
+            return pa.ListArray.from_arrays(np.arange(0, rows * width + 1, width, dtype=np.int32), values)
+
+        entries = [value.alias(f"value_{slot}") for slot, value in self.value_terms()]
+        return filled(F.struct(*entries, *self.slot_columns))
+
     def margin(self, weights: Sequence[float]) -> Column:
         """``w · x`` of a slot-form row."""
         w = [float(x) for x in weights]

@@ -144,3 +144,19 @@ def test_wide_table_with_levels_that_differ_in_case_can_be_saved(spark, tmp_path
     wide = spark.read.parquet(f"{tmp_path}/wide")
     assert [c for c in wide.columns if c.startswith("region#")] == ["region#A~0", "region#a~1", "region#b"]
     assert {r["record_id"]: r["region#a~1"] for r in wide.collect()} == {1: 1, 2: 0, 3: 0}
+
+
+def test_vectors_filled_in_batches_equal_those_put_together_row_by_row(spark, monkeypatch):
+    from audience.operators import encoding as E
+    from audience.tasks import GENDER_TASK
+
+    widths = {block.name: 3 for block in GENDER_TASK.blocks}
+    fitted = E.Encoding(task=GENDER_TASK, lo=0, hi=1, edges=(), widths=widths, training_rows=3, levels=None)
+    firsts = {f"slot_{name}": first for name, first, _ in fitted.layout()}
+    # a missing age and levels that training rows don't have
+    found = [(age, *[None if i == k else firsts[c] + i % 3 for k, c in enumerate(fitted.slot_columns)]) for i, age in enumerate((30, None, 51))]
+    rows = spark.createDataFrame(found, ", ".join(f"{c} int" for c in ("age", *fitted.slot_columns)))
+    batches = [r[0] for r in rows.select(fitted.dense_features()).collect()]
+    monkeypatch.setattr(E, "BATCH_WIDTH", 0)
+    assert batches == [r[0] for r in rows.select(fitted.dense_features()).collect()]
+    assert [v[1] for v in batches] == [30.0, None, 51.0] and {len(v) for v in batches} == {fitted.width}
