@@ -149,15 +149,16 @@ def training_pairs(data: GenderData, model: GenderModel) -> DataFrame:
 def completed_log(data: GenderData, model: GenderModel) -> DataFrame:
     """Every valid row; a missing gender replaced by the prediction and flagged ``imputed``.
 
-    The prediction is a function of the row's own fields, so the merge is a
-    projection of the stored rows: no join on record_id, whose values may repeat.
+    Only rows without a gender are encoded and scored. The prediction is a function of the
+    row's own fields, so nothing is joined on record_id, whose values may repeat.
     """
-    encoded = data.valid_vectors()
-    filled = F.coalesce(F.col("gender"), model.predicted_gender())
-    return encoded.select(
-        *[filled.alias(c) if c == "gender" else F.col(c) for c in LOG_COLUMNS],
-        F.col("gender").isNull().alias("imputed"),
+    known = rows.labeled_rows(data.log, GENDER_TASK).select(*LOG_COLUMNS, F.lit(False).alias("imputed"))
+    missing = data.encoding.encode(rows.unlabeled_rows(data.log, GENDER_TASK))
+    filled = missing.select(
+        *[model.predicted_gender().alias(c) if c == "gender" else F.col(c) for c in LOG_COLUMNS],
+        F.lit(True).alias("imputed"),
     )
+    return known.unionByName(filled)
 
 
 # ----- jobs -------------------------------------------------------------------------

@@ -254,3 +254,14 @@ def test_rows_of_one_large_partition_are_dealt_out_before_the_checkpoint(spark,
     finally:
         dealt.unpersist()
     assert len(sizes) == 20 and max(sizes) <= 15 and sum(sizes) == 200
+
+
+def test_only_rows_without_gender_are_encoded_to_complete_the_log(spark, small_folder, monkeypatch):
+    from audience.operators.encoding import Encoding
+
+    data = G.load_gender(spark, small_folder)
+    model = G.train(data, G.NAIVE_BAYES)
+    encode, encoded = Encoding.encode, []
+    monkeypatch.setattr(Encoding, "encode", lambda self, log: encoded.append(log) or encode(self, log))
+    G.completed_log(data, model)
+    assert encoded and all(log.where("gender IS NOT NULL").isEmpty() for log in encoded)
