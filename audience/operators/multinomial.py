@@ -19,26 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience.operators.encoding import Encoding
-from audience.operators.packed import BLOCK_ROWS, Block, packed, summed
+from audience.operators.packed import BLOCK_ROWS, Block, SlotColumn, packed, summed
+from audience.operators.packed import combination_codes as _codes
+from audience.operators.packed import combination_tables as _tables
+from audience.operators.packed import slot_groups as _groups
+from audience.operators.packed import sums_by_slot as _by_slot
 
 #: Steps whose changes of gradient are remembered.
 MEMORY = 10
-#: Columns of slots are looked up together while they have at most so many combinations of levels.
-COMBINATIONS = 1024
 #: Part of the share expected of a pair by chance that is added to its own, which may be 0.
 CHANCE = 0.02
 #: The fit ends when so many steps together lower the loss by less than the tolerance.
 WINDOW = 20
 
 
-class SlotColumn(NamedTuple):
-    """A column of slots: its place in a block, its first slot and its number of levels."""
-
-    place: int
-    first: int
-    levels: int
-
-
 class Ordered(NamedTuple):
     """One group's combination of levels per row, the rows in order of it, where each
     combination starts in that order, and which it is."""
@@ -49,52 +43,6 @@ class Ordered(NamedTuple):
     found: np.ndarray
 
 
-def _groups(encoding: Encoding) -> list[list[SlotColumn]]:
-    """The columns of slots, those with few levels put together, so that a row needs fewer look-ups."""
-    layout = {name: (first, levels) for name, first, levels in encoding.layout()}
-    columns = [SlotColumn(i, *layout[name.removeprefix("slot_")]) for i, name in enumerate(encoding.slot_columns, start=1)]
-    groups: list[list[SlotColumn]] = []
-    for column in sorted(columns, key=lambda c: c.levels):
-        room = (g for g in groups if math.prod(c.levels + 1 for c in [*g, column]) <= COMBINATIONS)
-        group = next(room, None)
-        if group is None:
-            groups.append([column])
-        else:
-            group.append(column)
-    return groups
-
-
-def _codes(slots: np.ndarray, group: list[SlotColumn], width: int) -> np.ndarray:
-    """Number of each row's combination of levels; an unseen level, in slot ``width``, counts as a column's last."""
-    codes = np.zeros(len(slots), np.int32)
-    for place, first, levels in group:
-        own = slots[:, place]
-        codes = codes * (levels + 1) + np.where(own == width, levels, own - first)
-    return codes
-
-
-def _tables(weights: np.ndarray, groups: list[list[SlotColumn]]) -> list[np.ndarray]:
-    """Per group, the sum of the weights of every combination; the first has the constant's too."""
-    tables, unseen = [], np.zeros((1, weights.shape[1]), weights.dtype)
-    for group in groups:
-        table = unseen if tables else weights[:1]
-        for _, first, levels in group:
-            table = (table[:, None] + np.vstack([weights[first : first + levels], unseen])).reshape(-1, weights.shape[1])
-        tables.append(table)
-    return tables
-
-
-def _by_slot(totals: list[np.ndarray], groups: list[list[SlotColumn]], width: int) -> np.ndarray:
-    """Sums per slot from sums per combination."""
-    found = np.zeros((width, totals[0].shape[1]))
-    found[0] = totals[0].sum(axis=0)
-    for total, group in zip(totals, groups):
-        split = total.reshape(*[c.levels + 1 for c in group], -1)
-        for axis, (_, first, levels) in enumerate(group):
-            found[first : first + levels] = split.sum(axis=tuple(i for i in range(len(group)) if i != axis))[:levels]
-    return found
-
-
 def _scores(codes: Iterable[np.ndarray], tables: list[np.ndarray]) -> np.ndarray:
     """Each row's sum of weights per class."""
     found = None

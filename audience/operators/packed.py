@@ -6,6 +6,7 @@ every task adds up its own blocks, and only those sums leave the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from operator import add
 from typing import Any, NamedTuple
@@ -21,6 +22,8 @@ from audience.operators.encoding import Encoding
 BLOCK_ROWS = 2048
 #: From so many partial sums on, executors add them up before the last ones are collected.
 MANY_SUMS = 64
+#: Columns of slots are looked up together while they have at most so many combinations of levels.
+COMBINATIONS = 1024
 
 
 class Block(NamedTuple):
@@ -31,6 +34,63 @@ class Block(NamedTuple):
     labels: np.ndarray
 
 
+class SlotColumn(NamedTuple):
+    """A column of slots: its place in a block, its first slot and its number of levels."""
+
+    place: int
+    first: int
+    levels: int
+
+
+def slot_groups(encoding: Encoding) -> list[list[SlotColumn]]:
+    """The columns of slots, put together while their levels have few combinations, so that a row needs fewer look-ups.
+
+    Columns with many levels come first; those with few then fill up the groups.
+    """
+    layout = {name: (first, levels) for name, first, levels in encoding.layout()}
+    columns = [SlotColumn(i, *layout[name.removeprefix("slot_")]) for i, name in enumerate(encoding.slot_columns, start=1)]
+    groups: list[list[SlotColumn]] = []
+    for column in sorted(columns, key=lambda c: -c.levels):
+        room = (g for g in groups if math.prod(c.levels + 1 for c in [*g, column]) <= COMBINATIONS)
+        group = next(room, None)
+        if group is None:
+            groups.append([column])
+        else:
+            group.append(column)
+    return groups
+
+
+def combination_codes(slots: np.ndarray, group: list[SlotColumn], width: int) -> np.ndarray:
+    """Number of each row's combination of levels; an unseen level, in slot ``width``, counts as a column's last."""
+    codes = np.zeros(len(slots), np.int32)
+    for place, first, levels in group:
+        own = slots[:, place]
+        codes = codes * (levels + 1) + np.where(own == width, levels, own - first)
+    return codes
+
+
+def combination_tables(weights: np.ndarray, groups: list[list[SlotColumn]]) -> list[np.ndarray]:
+    """Per group, the sum of the weights of every combination; the first has the constant's too."""
+    tables, unseen = [], np.zeros((1, weights.shape[1]), weights.dtype)
+    for group in groups:
+        table = unseen if tables else weights[:1]
+        for _, first, levels in group:
+            table = (table[:, None] + np.vstack([weights[first : first + levels], unseen])).reshape(-1, weights.shape[1])
+        tables.append(table)
+    return tables
+
+
+def sums_by_slot(totals: list[np.ndarray], groups: list[list[SlotColumn]], width: int) -> np.ndarray:
+    """Sums per slot from sums per combination."""
+    found = np.zeros((width, totals[0].shape[1]))
+    found[0] = totals[0].sum(axis=0)
+    for total, group in zip(totals, groups):
+        split = total.reshape(*[c.levels + 1 for c in group], -1)
+        for axis, (_, first, levels) in enumerate(group):
+            found[first : first + levels] = split.sum(axis=tuple(i for i in range(len(group)) if i != axis))[:levels]
+    return found
+
+
 def packed(vectors: DataFrame, encoding: Encoding, form: Callable[[Block], Any] = lambda block: block) -> RDD:
     """Labelled slot-form rows as cached blocks; rows without a value or label are left out.
 

@@ -265,3 +265,18 @@ def test_only_rows_without_gender_are_encoded_to_complete_the_log(spark, small_f
     monkeypatch.setattr(Encoding, "encode", lambda self, log: encoded.append(log) or encode(self, log))
     G.completed_log(data, model)
     assert encoded and all(log.where("gender IS NOT NULL").isEmpty() for log in encoded)
+
+
+def _age_encoding():
+    from audience.operators.encoding import Encoding
+    from audience.tasks import AGE_TASK
+
+    widths = {block.name: levels for block, levels in zip(AGE_TASK.blocks, (2, 7, 7, 36, 19, 8, 30, 180, 5, 51))}
+    return Encoding(task=AGE_TASK, lo=0, hi=1, edges=(), widths=widths, training_rows=500, levels=None)
+
+
+def test_columns_with_few_levels_fill_up_the_groups_of_those_with_many():
+    from audience.operators import multinomial as M
+
+    groups = M._groups(_age_encoding())
+    assert len(groups) == 5 and sorted(column.place for group in groups for column in group) == list(range(1, 12))
