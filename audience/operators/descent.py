@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
@@ -25,7 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience.operators.encoding import Encoding
-from audience.operators.packed import Block, packed, summed
+from audience.operators.packed import (
+    Block,
+    SlotColumn,
+    combination_codes,
+    combination_tables,
+    packed,
+    slot_groups,
+    summed,
+    sums_by_slot,
+)
 
 LOGISTIC = "logistic"
 HINGE = "hinge"
@@ -62,25 +72,52 @@ def residual(loss: str, margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     raise ValueError(f"unknown loss {loss!r}")
 
 
-def gradient_sums(blocks: RDD, models: list[tuple[list[float], str]]) -> np.ndarray:
-    """Sum over rows of each slot's gradient contribution, for several ``(weights, loss)`` models in one pass."""
-    # unseen levels have a slot of their own, whose weight is 0
-    shared = blocks.context.broadcast([(np.append(weights, 0.0), loss) for weights, loss in models])
+class Rows(NamedTuple):
+    """A block's combination of levels per group of slot columns, its value columns and labels."""
+
+    codes: list[np.ndarray]
+    values: np.ndarray
+    labels: np.ndarray
+
+
+def _rows(vectors: DataFrame, encoding: Encoding, groups: list[list[SlotColumn]]) -> RDD:
+    """Labelled slot-form rows as cached blocks of ``Rows``."""
+    width = encoding.width
 
-    def sums(own: Iterator[Block]) -> np.ndarray:
-        totals = np.zeros((len(shared.value), len(shared.value[0][0])))
-        for slots, values, labels in own:
+    def form(block: Block) -> Rows:
+        return Rows([combination_codes(block.slots, group, width) for group in groups], block.values, block.labels)
+
+    return packed(vectors, encoding, form)
+
+
+def gradient_sums(blocks: RDD, groups: list[list[SlotColumn]], models: list[tuple[list[float], str]]) -> np.ndarray:
+    """Sum over rows of each slot's gradient contribution, for several ``(weights, loss)`` models in one pass."""
+    shared = blocks.context.broadcast((np.array([weights for weights, _ in models]), [loss for _, loss in models]))
+
+    def sums(own: Iterator[Rows]) -> np.ndarray:
+        weights, losses = shared.value
+        tables = [combination_tables(w[:, None], groups) for w in weights]
+        totals = [[np.zeros(len(table)) for table in each] for each in tables]
+        of_values = 0.0
+        for codes, values, labels in own:
             numbers = slice(1, 1 + values.shape[1])
-            for (weights, loss), total in zip(shared.value, totals):
-                margin = weights[slots].sum(axis=1) + values @ weights[numbers]
-                factor = residual(loss, margin, labels)
-                np.add.at(total, slots.ravel(), np.repeat(factor, slots.shape[1]))
-                total[numbers] += factor @ values
-        return totals
+            factors = []
+            for w, loss, each, total in zip(weights, losses, tables, totals):
+                margin = values @ w[numbers]
+                for table, code in zip(each, codes):
+                    margin += table[:, 0].take(code)
+                factors.append(residual(loss, margin, labels))
+                for part, code in zip(total, codes):
+                    np.add.at(part, code, factors[-1])
+            of_values = of_values + np.array(factors) @ values
+        found = np.array([sums_by_slot([part[:, None] for part in total], groups, weights.shape[1])[:, 0] for total in totals])
+        if np.ndim(of_values):
+            found[:, 1 : 1 + of_values.shape[1]] += of_values
+        return found
 
     found = summed(blocks, sums)
     shared.destroy()
-    return found[:, :-1]
+    return found
 
 
 def fit_descent(
@@ -115,14 +152,15 @@ def fit_descents(
     width = encoding.width
     weights = [[0.0] * width for _ in losses]
     done = [0] * len(losses)
-    blocks = packed(vectors, encoding)
+    groups = slot_groups(encoding)
+    blocks = _rows(vectors, encoding, groups)
     for step in range(1, max_steps + 1):
         active = [i for i, finished in enumerate(done) if not finished]
         if not active:
             break
         eta = step_size / math.sqrt(step)
         shrink = 1.0 - reg * eta
-        all_sums = gradient_sums(blocks, [(weights[i], losses[i]) for i in active]).tolist()
+        all_sums = gradient_sums(blocks, groups, [(weights[i], losses[i]) for i in active]).tolist()
         for i, sums in zip(active, all_sums):
             w = weights[i]
             new = [shrink * w[j] - eta * (sums[j] / n) for j in range(width)]

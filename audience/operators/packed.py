@@ -22,6 +22,8 @@ from audience.operators.encoding import Encoding
 BLOCK_ROWS = 2048
 #: From so many partial sums on, executors add them up before the last ones are collected.
 MANY_SUMS = 64
+#: Partitions whose packed rows one task goes over, where there are more than cores.
+TASK_PARTS = 8
 #: Columns of slots are looked up together while they have at most so many combinations of levels.
 COMBINATIONS = 1024
 
@@ -115,7 +117,11 @@ def packed(vectors: DataFrame, encoding: Encoding, form: Callable[[Block], Any]
     plain = vectors.dropna(subset=[*values, "label"]).select(
         *[F.coalesce(name, F.lit(width)).alias(name) for name in names], *values, "label"
     )
-    return plain.mapInArrow(pack, "slots binary, numbers binary").rdd.map(lambda row: form(block(row))).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = plain.mapInArrow(pack, "slots binary, numbers binary").rdd
+    parts, cores = rows.getNumPartitions(), rows.context.defaultParallelism
+    # packed rows are small, and starting a task takes longer than going over those of one partition
+    rows = rows.coalesce(max(cores, -(-parts // TASK_PARTS)))
+    return rows.map(lambda row: form(block(row))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def summed(blocks: RDD, sums: Callable[[Iterator], np.ndarray]) -> np.ndarray:

@@ -280,3 +280,42 @@ def test_columns_with_few_levels_fill_up_the_groups_of_those_with_many():
 
     groups = M._groups(_age_encoding())
     assert len(groups) == 5 and sorted(column.place for group in groups for column in group) == list(range(1, 12))
+
+
+def test_gradients_by_combination_of_levels_equal_those_of_dense_vectors(spark):
+    from audience.operators import descent as D
+    from audience.operators.encoding import Encoding
+    from audience.operators.packed import combination_codes, slot_groups
+    from audience.tasks import GENDER_TASK
+
+    widths = {block.name: levels for block, levels in zip(GENDER_TASK.blocks, (7, 7, 36, 19, 8, 30, 2000, 5, 51))}
+    encoding = Encoding(task=GENDER_TASK, lo=0, hi=1, edges=(), widths=widths, training_rows=300, levels=None)
+    groups, width, random = slot_groups(encoding), encoding.width, np.random.default_rng(5)
+    indicators = [part[1:] for part in encoding.layout() if part[0] not in ("const", "age")]
+    slots = np.column_stack([np.zeros(300, int), *[random.integers(first, first + levels, 300) for first, levels in indicators]])
+    slots[::7, 4] = width  # levels that training rows don't have
+    ages, labels = random.integers(0, 99, (300, 1)).astype(float), random.integers(0, 2, 300).astype(float)
+    dense = np.zeros((300, width + 1))
+    np.put_along_axis(dense, slots, 1.0, axis=1)
+    dense = dense[:, :-1]
+    dense[:, 1:2] = ages
+    models = [((random.normal(size=width) / 50).tolist(), loss) for loss in (LOGISTIC, HINGE)]
+    parts = [slice(0, 200), slice(200, 300)]
+    blocks = [D.Rows([combination_codes(slots[p], group, width) for group in groups], ages[p], labels[p]) for p in parts]
+    found = D.gradient_sums(spark.sparkContext.parallelize(blocks, 3), groups, models)
+    for sums, (weights, loss) in zip(found, models):
+        assert np.allclose(sums, D.residual(loss, dense @ np.array(weights), labels) @ dense)
+
+
+def test_packed_rows_of_many_partitions_take_few_tasks(spark):
+    from audience.operators.packed import TASK_PARTS, packed
+
+    encoding = _age_encoding()
+    slots = [F.lit(encoding.offset(c.removeprefix("slot_"))).alias(c) for c in encoding.slot_columns]
+    cores = spark.sparkContext.defaultParallelism
+    blocks = packed(spark.range(1000, numPartitions=cores * TASK_PARTS).select(*slots, F.lit(20.0).alias("label")), encoding)
+    try:
+        assert blocks.getNumPartitions() == cores
+        assert blocks.map(lambda block: len(block.labels)).sum() == 1000
+    finally:
+        blocks.unpersist()
