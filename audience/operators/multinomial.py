@@ -31,18 +31,41 @@ MEMORY = 10
 CHANCE = 0.02
 #: The fit ends when so many steps together lower the loss by less than the tolerance.
 WINDOW = 20
+#: Rows of a block. The more there are, the more of them share a combination of levels.
+FIT_ROWS = 10_000
+#: Rows of one combination that are added up together.
+RUN = 16
+#: Rows that are scored or added up at a time, a multiple of ``RUN``.
+PIECE = 1024
 
 
 class Ordered(NamedTuple):
-    """One group's combination of levels per row, the rows in order of it, where each
-    combination starts in that order, and which it is."""
+    """A block's combination of levels per group and row, and its rows in order of them.
 
-    codes: np.ndarray
+    ``order`` has the rows of each combination, one group after the other, in runs of ``RUN``;
+    the last run of a combination is filled up with ``FIT_ROWS``, which is no row. ``starts``
+    has the first run of each combination and ``found`` its place among those of all groups.
+    """
+
+    codes: list[np.ndarray]
     order: np.ndarray
     starts: np.ndarray
     found: np.ndarray
 
 
+def in_order(codes: list[np.ndarray], sizes: Sequence[int]) -> Ordered:
+    """Rows with these ``codes`` per group, of which there are ``sizes``."""
+    firsts = np.cumsum([0, *sizes[:-1]])
+    places = np.concatenate([own + first for own, first in zip(codes, firsts)])
+    found, counts = np.unique(places, return_counts=True)
+    runs = -(-counts // RUN)
+    starts = np.cumsum(runs) - runs
+    order = np.full(runs.sum() * RUN, FIT_ROWS, np.int32)
+    filled = np.arange(len(places)) + np.repeat(starts * RUN - (np.cumsum(counts) - counts), counts)
+    order[filled] = np.argsort(places, kind="stable") % len(codes[0])
+    return Ordered(codes, order, starts, found)
+
+
 def _scores(codes: Iterable[np.ndarray], tables: list[np.ndarray]) -> np.ndarray:
     """Each row's sum of weights per class."""
     found = None
@@ -53,35 +76,61 @@ def _scores(codes: Iterable[np.ndarray], tables: list[np.ndarray]) -> np.ndarray
 
 
 def _ordered(vectors: DataFrame, encoding: Encoding, groups: list[list[SlotColumn]], classes: np.ndarray) -> RDD:
-    """Cached blocks: an ``Ordered`` per group, and each row's place in ``classes``."""
-    width = encoding.width
+    """Cached blocks: their rows as ``Ordered``, and each row's place in ``classes``."""
+    width, sizes = encoding.width, [_combinations(group) for group in groups]
+
+    def form(block: Block) -> tuple[Ordered, np.ndarray]:
+        codes = [_codes(block.slots, group, width) for group in groups]
+        return in_order(codes, sizes), np.searchsorted(classes, block.labels).astype(np.int32)
 
-    def form(block: Block) -> tuple[list[Ordered], np.ndarray]:
-        parts = []
-        for group in groups:
-            codes = _codes(block.slots, group, width)
-            order = np.argsort(codes, kind="stable")
-            placed = codes[order]
-            starts = np.flatnonzero(np.diff(placed, prepend=-1))
-            parts.append(Ordered(codes, order.astype(np.int32), starts.astype(np.int32), placed[starts]))
-        return parts, np.searchsorted(classes, block.labels).astype(np.int32)
+    return packed(vectors, encoding, form, FIT_ROWS)
 
-    return packed(vectors, encoding, form)
+
+def _combinations(group: list[SlotColumn]) -> int:
+    return math.prod(c.levels + 1 for c in group)
 
 
 def _shares(blocks: RDD, groups: list[list[SlotColumn]], width: int, classes: int, rows: int) -> np.ndarray:
     """Share of the rows that have each slot and class."""
 
-    def sums(own: Iterator[tuple[list[Ordered], np.ndarray]]) -> np.ndarray:
-        totals = [np.zeros((math.prod(c.levels + 1 for c in group), classes)) for group in groups]
-        for parts, labels in own:
-            for total, part in zip(totals, parts):
-                np.add.at(total, (part.codes, labels), 1.0)
+    def sums(own: Iterator[tuple[Ordered, np.ndarray]]) -> np.ndarray:
+        totals = [np.zeros((_combinations(group), classes)) for group in groups]
+        for block, labels in own:
+            for total, codes in zip(totals, block.codes):
+                np.add.at(total, (codes, labels), 1.0)
         return _by_slot(totals, groups, width)
 
     return summed(blocks, sums) / rows
 
 
+def loss_sums(blocks: Iterable[Ordered], tables: list[np.ndarray]) -> tuple[float, list[np.ndarray]]:
+    """Sum over rows of the log of their classes' total odds, and per group the sum of the
+    classes' probabilities over the rows of each combination.
+
+    ``tables`` has each combination's weights per class. Work on some rows at a time stays
+    in the processor's cache.
+    """
+    classes, loss = tables[0].shape[1], 0.0
+    total = np.zeros((sum(map(len, tables)), classes))
+    # the last row stays 0: it fills up runs
+    chances = np.zeros((FIT_ROWS + 1, classes), np.float32)
+    for codes, order, starts, found in blocks:
+        for first in range(0, len(codes[0]), PIECE):
+            score = _scores((own[first : first + PIECE] for own in codes), tables)
+            highest = score.max(axis=1, keepdims=True)
+            score -= highest
+            np.exp(score, out=score)
+            norm = score.sum(axis=1, keepdims=True)
+            loss += float((np.log(norm) + highest).sum(dtype=np.float64))
+            np.divide(score, norm, out=chances[first : first + len(score)])
+        runs = np.empty((len(order) // RUN, classes), np.float32)
+        for first in range(0, len(order), PIECE):
+            part = chances.take(order[first : first + PIECE], axis=0).reshape(-1, RUN, classes)
+            np.add.reduce(part, axis=1, out=runs[first // RUN : first // RUN + len(part)])
+        total[found] += np.add.reduceat(runs, starts, axis=0)
+    return loss, np.split(total, np.cumsum([len(table) for table in tables])[:-1])
+
+
 def _loss(blocks: RDD, groups: list[list[SlotColumn]], weights: np.ndarray, shares: np.ndarray, rows: int) -> tuple[float, np.ndarray]:
     """Mean loss over the rows and its gradient.
 
@@ -90,19 +139,8 @@ def _loss(blocks: RDD, groups: list[list[SlotColumn]], weights: np.ndarray, shar
     """
     shared = blocks.context.broadcast(weights.astype(np.float32))
 
-    def sums(own: Iterator[tuple[list[Ordered], np.ndarray]]) -> np.ndarray:
-        tables, loss = _tables(shared.value, groups), 0.0
-        totals = [np.zeros(table.shape) for table in tables]
-        for parts, _ in own:
-            score = _scores((part.codes for part in parts), tables)
-            highest = score.max(axis=1, keepdims=True)
-            score -= highest
-            np.exp(score, out=score)
-            norm = score.sum(axis=1, keepdims=True)
-            loss += (np.log(norm) + highest).sum(dtype=np.float64)
-            score /= norm
-            for total, part in zip(totals, parts):
-                total[part.found] += np.add.reduceat(score.take(part.order, axis=0), part.starts, axis=0)
+    def sums(own: Iterator[tuple[Ordered, np.ndarray]]) -> np.ndarray:
+        loss, totals = loss_sums((block for block, _ in own), _tables(shared.value, groups))
         found = _by_slot(totals, groups, len(shared.value))
         return np.vstack([found, np.full((1, found.shape[1]), loss)])
 

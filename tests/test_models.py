@@ -319,3 +319,23 @@ def test_packed_rows_of_many_partitions_take_few_tasks(spark):
         assert blocks.map(lambda block: len(block.labels)).sum() == 1000
     finally:
         blocks.unpersist()
+
+
+def test_age_model_adds_up_runs_of_rows_with_one_combination_of_levels():
+    from audience.operators import multinomial as M
+
+    encoding, random, rows = _age_encoding(), np.random.default_rng(7), 6000
+    groups, width = M._groups(encoding), encoding.width
+    indicators = [part[1:] for part in encoding.layout() if part[0] != "const"]
+    slots = np.column_stack([np.zeros(rows, int), *[random.integers(first, first + levels, rows) for first, levels in indicators]])
+    slots[::7, 5] = width  # levels that training rows don't have
+    dense = np.zeros((rows, width + 1))
+    np.put_along_axis(dense, slots, 1.0, axis=1)
+    dense, weights = dense[:, :-1], random.normal(size=(width, 3)).astype(np.float32)
+    tables = M._tables(weights, groups)
+    blocks = [M.in_order([M._codes(part, group, width) for group in groups], [len(t) for t in tables]) for part in (slots[:5000], slots[5000:])]
+    assert len(blocks[0].order) / M.RUN < 5000  # fewer sums than rows, for all groups together
+    loss, totals = M.loss_sums(blocks, tables)
+    odds = np.exp(dense @ weights)
+    assert loss == pytest.approx(np.log(odds.sum(axis=1)).sum(), rel=1e-6)
+    assert np.allclose(M._by_slot(totals, groups, width), dense.T @ (odds / odds.sum(axis=1, keepdims=True)), atol=1e-2)
