@@ -31,8 +31,6 @@ MEMORY = 10
 CHANCE = 0.02
 #: The fit ends when so many steps together lower the loss by less than the tolerance.
 WINDOW = 20
-#: Rows of a block. The more there are, the more of them share a combination of levels.
-FIT_ROWS = 10_000
 #: Rows of one combination that are added up together.
 RUN = 16
 #: Rows that are scored or added up at a time, a multiple of ``RUN``.
@@ -43,7 +41,7 @@ class Ordered(NamedTuple):
     """A block's combination of levels per group and row, and its rows in order of them.
 
     ``order`` has the rows of each combination, one group after the other, in runs of ``RUN``;
-    the last run of a combination is filled up with ``FIT_ROWS``, which is no row. ``starts``
+    the last run of a combination is filled up with ``BLOCK_ROWS``, which is no row. ``starts``
     has the first run of each combination and ``found`` its place among those of all groups.
     """
 
@@ -60,7 +58,7 @@ def in_order(codes: list[np.ndarray], sizes: Sequence[int]) -> Ordered:
     found, counts = np.unique(places, return_counts=True)
     runs = -(-counts // RUN)
     starts = np.cumsum(runs) - runs
-    order = np.full(runs.sum() * RUN, FIT_ROWS, np.int32)
+    order = np.full(runs.sum() * RUN, BLOCK_ROWS, np.int32)
     filled = np.arange(len(places)) + np.repeat(starts * RUN - (np.cumsum(counts) - counts), counts)
     order[filled] = np.argsort(places, kind="stable") % len(codes[0])
     return Ordered(codes, order, starts, found)
@@ -83,7 +81,7 @@ def _ordered(vectors: DataFrame, encoding: Encoding, groups: list[list[SlotColum
         codes = [_codes(block.slots, group, width) for group in groups]
         return in_order(codes, sizes), np.searchsorted(classes, block.labels).astype(np.int32)
 
-    return packed(vectors, encoding, form, FIT_ROWS)
+    return packed(vectors, encoding, form)
 
 
 def _combinations(group: list[SlotColumn]) -> int:
@@ -113,7 +111,7 @@ def loss_sums(blocks: Iterable[Ordered], tables: list[np.ndarray]) -> tuple[floa
     classes, loss = tables[0].shape[1], 0.0
     total = np.zeros((sum(map(len, tables)), classes))
     # the last row stays 0: it fills up runs
-    chances = np.zeros((FIT_ROWS + 1, classes), np.float32)
+    chances = np.zeros((BLOCK_ROWS + 1, classes), np.float32)
     for codes, order, starts, found in blocks:
         for first in range(0, len(codes[0]), PIECE):
             score = _scores((own[first : first + PIECE] for own in codes), tables)
@@ -218,9 +216,9 @@ def predicted_class(encoding: Encoding, weights: np.ndarray, classes: Sequence[i
     def best(slots: pd.DataFrame) -> pd.Series:
         table = slots.fillna(width).to_numpy(np.int32)
         found = np.empty(len(table), np.int32)
-        for first in range(0, len(table), BLOCK_ROWS):
-            part = table[first : first + BLOCK_ROWS]
-            found[first : first + BLOCK_ROWS] = labels[_scores((_codes(part, g, width) for g in groups), shared.value).argmax(axis=1)]
+        for first in range(0, len(table), PIECE):
+            part = table[first : first + PIECE]
+            found[first : first + PIECE] = labels[_scores((_codes(part, g, width) for g in groups), shared.value).argmax(axis=1)]
         return pd.Series(found)
 
     return best(F.struct(F.lit(0).alias("constant"), *encoding.slot_columns))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from audience.operators.encoding import Encoding
 
-BLOCK_ROWS = 2048
+#: Rows of a block at most. Small blocks take longer: each costs some time besides that of its rows.
+BLOCK_ROWS = 10_000
 #: From so many partial sums on, executors add them up before the last ones are collected.
 MANY_SUMS = 64
 #: Partitions whose packed rows one task goes over, where there are more than cores.
@@ -93,10 +94,8 @@ def sums_by_slot(totals: list[np.ndarray], groups: list[list[SlotColumn]], width
     return found
 
 
-def packed(
-    vectors: DataFrame, encoding: Encoding, form: Callable[[Block], Any] = lambda block: block, block_rows: int = BLOCK_ROWS
-) -> RDD:
-    """Labelled slot-form rows as cached blocks of at most ``block_rows``; rows without a value or label are left out.
+def packed(vectors: DataFrame, encoding: Encoding, form: Callable[[Block], Any] = lambda block: block) -> RDD:
+    """Labelled slot-form rows as cached blocks; rows without a value or label are left out.
 
     ``form`` turns each block into what the trainer goes over.
     """
@@ -106,8 +105,8 @@ def packed(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            for first in range(0, batch.num_rows, block_rows):
-                part = [column[first : first + block_rows] for column in columns]
+            for first in range(0, batch.num_rows, BLOCK_ROWS):
+                part = [column[first : first + BLOCK_ROWS] for column in columns]
                 slots = np.column_stack([np.zeros(len(part[0])), *part[: len(names)]]).astype(np.int32)
                 numbers = np.column_stack(part[len(names) :]).astype(np.float64)
                 yield pa.RecordBatch.from_pydict({"slots": [slots.tobytes()], "numbers": [numbers.tobytes()]})

@@ -339,3 +339,15 @@ def test_age_model_adds_up_runs_of_rows_with_one_combination_of_levels():
     odds = np.exp(dense @ weights)
     assert loss == pytest.approx(np.log(odds.sum(axis=1)).sum(), rel=1e-6)
     assert np.allclose(M._by_slot(totals, groups, width), dense.T @ (odds / odds.sum(axis=1, keepdims=True)), atol=1e-2)
+
+
+def test_rows_of_a_batch_are_packed_into_one_block(spark):
+    from audience.operators.packed import packed
+
+    encoding = _age_encoding()
+    slots = [F.lit(encoding.offset(c.removeprefix("slot_"))).alias(c) for c in encoding.slot_columns]
+    blocks = packed(spark.range(9000, numPartitions=1).select(*slots, F.lit(20.0).alias("label")), encoding)
+    try:
+        assert blocks.map(lambda block: len(block.labels)).collect() == [9000]
+    finally:
+        blocks.unpersist()
